@@ -1,0 +1,71 @@
+"""Per-group ordered metrics: running totals, row numbers, dense ranks.
+
+Each function adds one column computed over
+``Window.partitionBy(by).orderBy(order_by)``.  Ascending order puts NULL
+first and descending puts it last.  Running totals use a ROWS frame, so
+tied rows receive separate totals; pass a tie-breaker for a deterministic
+result.  For groups that may hold a large share of all rows, see
+:mod:`eventweave.operators.prefix`, which splits hot groups across tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _window(by: Sequence[str], order_by: Sequence[Column]):
+    return Window.partitionBy(*by).orderBy(*order_by)
+
+
+def running_total(
+    df: DataFrame,
+    by: Sequence[str],
+    order_by: Sequence[Column],
+    value: str,
+    name: str = "running_total",
+) -> DataFrame:
+    """Sum of non-NULL ``value`` from the group's first row to this one."""
+    w = _window(by, order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(name, F.sum(value).over(w))
+
+
+def number_rows(
+    df: DataFrame, by: Sequence[str], order_by: Sequence[Column], name: str = "row_number"
+) -> DataFrame:
+    """Position 1, 2, ... within the group."""
+    return df.withColumn(name, F.row_number().over(_window(by, order_by)))
+
+
+def dense_rank_within(
+    df: DataFrame, by: Sequence[str], order_by: Sequence[Column], name: str = "dense_rank"
+) -> DataFrame:
+    """Dense rank within the group: ties share a rank, with no gaps."""
+    return df.withColumn(name, F.dense_rank().over(_window(by, order_by)))
+
+
+def ordered_metrics(
+    df: DataFrame,
+    by: Sequence[str],
+    order_by: Sequence[Column],
+    value: str,
+    rank_by: Sequence[Column],
+    running_name: str = "running_total",
+    number_name: str = "row_number",
+    rank_name: str = "dense_rank",
+) -> DataFrame:
+    """Running total and row number in one order, dense rank in another.
+
+    The two windows share the partitioning, so Spark shuffles once and
+    only re-sorts within partitions for the second order.
+    """
+    w = _window(by, order_by)
+    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumns(
+        {
+            running_name: F.sum(value).over(frame),
+            number_name: F.row_number().over(w),
+        }
+    ).withColumn(rank_name, F.dense_rank().over(_window(by, rank_by)))
