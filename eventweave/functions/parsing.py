@@ -24,8 +24,6 @@ TIMESTAMP_TEXT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 )
 
-_SIGN_AND_DIGITS = r"^([+-]?)([0-9]*)"
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -35,17 +33,19 @@ def parse_int(c: str | Column, trim: bool = True) -> Column:
     """Read text as a 32-bit integer, truncating any fraction toward zero.
 
     Surrounding U+0020 spaces are removed first (when ``trim``).  The rest
-    must match :data:`DECIMAL_TEXT_PATTERN`; its integer part (``0`` when
-    absent, as in ``.5``) is then cast with ``try_cast``, which yields NULL
-    for values outside the 32-bit range.  Exponents, hex, underscores,
-    commas, tabs, no-break spaces, empty text and NULL all give NULL.
-    Truncating the text instead of casting through a decimal keeps very
-    long fractions exact.
+    must match :data:`DECIMAL_TEXT_PATTERN`; the text before the point
+    (with ``0`` appended when no digit precedes it, as in ``.5`` or ``-.5``)
+    is then cast with ``try_cast``, which yields NULL for values outside the
+    32-bit range.  Exponents, hex, underscores, commas, tabs, no-break
+    spaces, empty text and NULL all give NULL.  Truncating the text instead
+    of casting through a decimal keeps very long fractions exact, and one
+    pattern match per value keeps the cost to a single regular expression.
     """
     text = trim_spaces(c) if trim else _col(c)
-    sign = F.regexp_extract(text, _SIGN_AND_DIGITS, 1)
-    digits = F.regexp_extract(text, _SIGN_AND_DIGITS, 2)
-    integer_text = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
+    before_point = F.substring_index(text, ".", 1)
+    integer_text = F.when(
+        before_point.isin("", "+", "-"), F.concat(before_point, F.lit("0"))
+    ).otherwise(before_point)
     return F.when(
         text.rlike(DECIMAL_TEXT_PATTERN), integer_text.try_cast("int")
     ).cast("int")
