@@ -1,6 +1,35 @@
-"""Running totals and row numbers per group in a given order.
+"""Running totals, row numbers and dense ranks per group, safe under skew.
 
-Initial version: one window per group.
+A window partitioned by group puts every row of a group in one task.  When
+one group holds a large share of all rows (a load-test account, anonymous
+traffic under a NULL user), that task sorts and scans a large share of the
+data alone.  ``ordered_running`` avoids this by splitting hot groups:
+
+1. **Find hot groups.**  A frequent-items summary over a hash of the group
+   key (a fixed-size counter table per task, merged by tree aggregation)
+   names at most ``1/support`` candidates.  Their exact row counts and the
+   range of the first order column are computed by one aggregate over the
+   candidate rows, reached through a broadcast semi-join of that bounded
+   candidate list.  A group is hot when it has more than ``split_rows``
+   rows.
+2. **Cut hot groups into ordered chunks.**  Each hot group's range of the
+   first order column is cut into ``ceil(rows / split_rows)`` equal-width
+   slices; a row's chunk is its slice.  The chunk number never decreases
+   along the order, so the chunks of a group follow each other.  Rows of
+   other groups are chunk 0.  The number of chunks is capped in total by
+   ``max_chunks``, which bounds every table that is broadcast below.
+3. **Window within chunks.**  Running values are computed over
+   ``Window.partitionBy(group, chunk)``, so a hot group spreads over as
+   many tasks as it has chunks.
+4. **Add the chunks' prefixes.**  Per hot chunk, the row count and value
+   total are aggregated (one small row per chunk); a window over that small
+   table gives each chunk the totals of the chunks before it, and a
+   broadcast join adds them to the rows.
+
+Without hot groups the plan is the plain window plus the cheap detection
+aggregates.  Orders are ascending with NULL first, or descending with NULL
+last; the first order column must be numeric, a date or a timestamp for
+splitting to apply (other groups run as one chunk).
 """
 
 from __future__ import annotations
@@ -9,27 +38,173 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DateType,
+    NumericType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+# Groups with more rows than this are split into chunks of about this size.
+DEFAULT_SPLIT_ROWS = 4_000_000
+# Frequent-items support: groups above this share of rows are candidates.
+DEFAULT_SUPPORT = 1e-4
+# Upper bound on the number of chunks over all hot groups.
+DEFAULT_MAX_CHUNKS = 100_000
+
+_HASH, _CHUNK, _KEY = "_pfx_hash", "_pfx_chunk", "_pfx_key"
+_ROWS, _LO, _HI, _SLICES = "_pfx_rows", "_pfx_lo", "_pfx_hi", "_pfx_slices"
+_LSUM, _LNUM, _OSUM, _ONUM = "_pfx_lsum", "_pfx_lnum", "_pfx_osum", "_pfx_onum"
+
+
+def _order_cols(order_by: Sequence[str], descending: bool) -> list[Column]:
+    if descending:
+        return [F.col(c).desc_nulls_last() for c in order_by]
+    return [F.col(c).asc_nulls_first() for c in order_by]
+
+
+def _numeric_key(df: DataFrame, column: str) -> Column | None:
+    """A number that never decreases along ``column``'s ascending order."""
+    dtype = df.schema[column].dataType
+    col = F.col(column)
+    if isinstance(dtype, NumericType):
+        return col.cast("double")
+    if isinstance(dtype, TimestampNTZType):
+        start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.timestamp_diff("MICROSECOND", start, col).cast("double")
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(col).cast("double")
+    if isinstance(dtype, DateType):
+        return F.unix_date(col).cast("double")
+    return None
+
 
+def _match(pairs: Sequence[tuple[str, str]]) -> Column:
+    """Null-safe equality of uniquely named column pairs (NULL matches NULL)."""
+    cond = F.lit(True)
+    for a, b in pairs:
+        cond = cond & F.col(a).eqNullSafe(F.col(b))
+    return cond
 
-def _cols(cols: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
+
+def _hot_groups(
+    keyed: DataFrame,
+    by: Sequence[str],
+    key: Column,
+    split_rows: int,
+    support: float,
+    max_chunks: int,
+) -> DataFrame:
+    """Hot groups with their key range and number of slices (bounded)."""
+    candidates = (
+        keyed.select(_HASH)
+        .stat.freqItems([_HASH], support)
+        .select(F.explode(f"{_HASH}_freqItems").alias(_HASH))
+    )
+    stats = (
+        keyed.join(F.broadcast(candidates), _HASH, "left_semi")
+        .groupBy(*by)
+        .agg(
+            F.count(F.lit(1)).alias(_ROWS),
+            F.min(key).alias(_LO),
+            F.max(key).alias(_HI),
+        )
+        .filter(F.col(_ROWS) > split_rows)
+    )
+    # Rows per chunk grow when the hot rows would need more than max_chunks.
+    hot_rows = F.sum(_ROWS).over(Window.partitionBy())
+    per_chunk = F.greatest(F.lit(float(split_rows)), hot_rows / F.lit(float(max_chunks)))
+    return stats.withColumn(_SLICES, F.ceil(F.col(_ROWS) / per_chunk).cast("long"))
 
 
 def ordered_running(
     df: DataFrame,
     by: Sequence[str],
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     value: str | None = None,
     running_name: str = "running_total",
     number_name: str | None = "row_number",
+    descending: bool = False,
+    split_rows: int = DEFAULT_SPLIT_ROWS,
+    support: float = DEFAULT_SUPPORT,
+    max_chunks: int = DEFAULT_MAX_CHUNKS,
 ) -> DataFrame:
-    """Add a running sum of ``value`` and a row number within ``by``.
+    """Add a running sum of ``value`` and/or a row number within ``by``.
 
-    Rows are ordered by ``order_by`` ascending with NULL first.  The sum
-    covers non-NULL values from the group's first row to the current one
-    and is NULL while all of them are NULL.
+    Rows are ordered by ``order_by`` (ascending with NULL first, or
+    descending with NULL last).  The sum covers the non-NULL values from
+    the group's first row through the current row and is NULL while all of
+    them are NULL.  Give a total order for reproducible results.
     """
-    w = Window.partitionBy(*by).orderBy(*_cols(order_by))
+    columns = df.columns
+    key = _numeric_key(df, order_by[0])
+    order = _order_cols(order_by, descending)
+    if key is None:
+        return _plain(df, by, order, value, running_name, number_name)
+    if descending:
+        key = -key
+
+    keyed = df.withColumn(_HASH, F.xxhash64(*[F.col(c) for c in by]))
+    hot = _hot_groups(keyed, by, key, split_rows, support, max_chunks)
+    hot = hot.select(*[F.col(c).alias(f"_pfx_by_{c}") for c in by], _LO, _HI, _SLICES)
+    hot_keys = [f"_pfx_by_{c}" for c in by]
+
+    tagged = keyed.join(F.broadcast(hot), _match(list(zip(by, hot_keys))), "left")
+    width = (F.col(_HI) - F.col(_LO) + F.lit(1.0)) / F.col(_SLICES)
+    # NULL keys sort first ascending and last descending.
+    null_chunk = F.lit(-1) if not descending else F.col(_SLICES)
+    slice_of = F.least(
+        F.floor((key - F.col(_LO)) / width).cast("long"), F.col(_SLICES) - 1
+    )
+    chunk = (
+        F.when(F.col(_SLICES).isNull(), F.lit(0).cast("long"))
+        .when(key.isNull(), null_chunk.cast("long"))
+        .otherwise(slice_of)
+    )
+    tagged = tagged.withColumn(_CHUNK, chunk).drop(_LO, _HI, *hot_keys)
+
+    w = Window.partitionBy(*by, _CHUNK).orderBy(*order)
+    local = {}
+    if value is not None:
+        local[_LSUM] = F.sum(value).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+    if number_name is not None:
+        local[_LNUM] = F.row_number().over(w)
+    windowed = tagged.withColumns(local)
+
+    chunk_aggs = [F.count(F.lit(1)).alias(_ONUM)]
+    if value is not None:
+        chunk_aggs.append(F.sum(value).alias(_OSUM))
+    totals = (
+        tagged.filter(F.col(_SLICES).isNotNull()).groupBy(*by, _CHUNK).agg(*chunk_aggs)
+    )
+    before = Window.partitionBy(*by).orderBy(_CHUNK).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    off_keys = [f"_pfx_off_{c}" for c in by]
+    offsets = totals.select(
+        *[F.col(c).alias(o) for c, o in zip(by, off_keys)],
+        F.col(_CHUNK).alias("_pfx_off_chunk"),
+        *[F.sum(a).over(before).alias(a) for a in (_ONUM, _OSUM) if a in totals.columns],
+    )
+    off_cond = _match([*zip(by, off_keys), (_CHUNK, "_pfx_off_chunk")])
+    joined = windowed.join(F.broadcast(offsets), off_cond, "left")
+
+    out = {}
+    if value is not None:
+        out[running_name] = (
+            F.when(F.col(_LSUM).isNull(), F.col(_OSUM))
+            .when(F.col(_OSUM).isNull(), F.col(_LSUM))
+            .otherwise(F.col(_LSUM) + F.col(_OSUM))
+        )
+    if number_name is not None:
+        out[number_name] = (F.col(_LNUM) + F.coalesce(F.col(_ONUM), F.lit(0))).cast("int")
+    return joined.withColumns(out).select(*columns, *out.keys())
+
+
+def _plain(df, by, order, value, running_name, number_name) -> DataFrame:
+    w = Window.partitionBy(*by).orderBy(*order)
     cols = {}
     if value is not None:
         cols[running_name] = F.sum(value).over(
@@ -38,3 +213,38 @@ def ordered_running(
     if number_name is not None:
         cols[number_name] = F.row_number().over(w)
     return df.withColumns(cols)
+
+
+def dense_rank_desc(
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    name: str = "dense_rank",
+    split_rows: int = DEFAULT_SPLIT_ROWS,
+    support: float = DEFAULT_SUPPORT,
+    max_chunks: int = DEFAULT_MAX_CHUNKS,
+) -> DataFrame:
+    """Dense rank of ``value`` within ``by``, largest first, NULL last.
+
+    The rank of a value is its position among the group's distinct values,
+    so it is computed on the distinct ``(by, value)`` pairs (a partially
+    aggregated shuffle) with :func:`ordered_running`, then joined back to
+    the rows on the group and value, NULL matching NULL.
+    """
+    distinct = df.select(*by, value).distinct()
+    ranked = ordered_running(
+        distinct,
+        by,
+        [value],
+        value=None,
+        number_name=name,
+        descending=True,
+        split_rows=split_rows,
+        support=support,
+        max_chunks=max_chunks,
+    )
+    ranked = ranked.select(
+        *[F.col(c).alias(f"_pfx_r_{c}") for c in (*by, value)], F.col(name)
+    )
+    cond = _match([(c, f"_pfx_r_{c}") for c in (*by, value)])
+    return df.join(ranked, cond, "inner").select(*df.columns, name)

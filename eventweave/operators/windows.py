@@ -4,7 +4,8 @@ Each function adds one column computed over
 ``Window.partitionBy(by).orderBy(order_by)``.  Ascending order puts NULL
 first and descending puts it last.  Running totals use a ROWS frame, so
 tied rows receive separate totals; pass a tie-breaker for a deterministic
-result.  For groups that may hold a large share of all rows, see
+result.  These are the direct forms, with each group in one task; for
+groups that may hold a large share of all rows use
 :mod:`eventweave.operators.prefix`, which splits hot groups across tasks.
 """
 

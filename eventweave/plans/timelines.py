@@ -2,7 +2,10 @@
 
 Orders are made total with tie-breakers (time, then id, then arrival), so
 row numbers and running totals are reproducible; only exact repeat rows
-can swap, and they are indistinguishable.
+can swap, and they are indistinguishable.  Running values and full dense
+ranks go through :mod:`eventweave.operators.prefix`, which splits a very
+active user over several tasks; top-ranked filters rely on Spark's
+per-task group limit before the shuffle; firsts are aggregates.
 """
 
 from __future__ import annotations
@@ -12,8 +15,7 @@ from pyspark.sql import functions as F
 
 from eventweave.operators.aggregates import top_per_group
 from eventweave.operators.dimensions import earliest_per_key
-from eventweave.operators.prefix import ordered_running
-from eventweave.operators.windows import dense_rank_within
+from eventweave.operators.prefix import dense_rank_desc, ordered_running
 from eventweave.sources.tables import read_table
 
 PAYMENT_COLUMNS = ["payment_id", "user_id", "ts", "amount"]
@@ -37,9 +39,7 @@ def payment_metrics(payments: DataFrame) -> DataFrame:
         running_name="running_amount",
         number_name="row_number",
     )
-    ranked = dense_rank_within(
-        running, ["user_id"], [F.col("amount").desc_nulls_last()], "dense_rank_by_amount"
-    )
+    ranked = dense_rank_desc(running, ["user_id"], "amount", "dense_rank_by_amount")
     return ranked.select(
         *PAYMENT_COLUMNS, "running_amount", "row_number", "dense_rank_by_amount"
     )
