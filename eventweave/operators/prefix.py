@@ -5,13 +5,14 @@ one group holds a large share of all rows (a load-test account, anonymous
 traffic under a NULL user), that task sorts and scans a large share of the
 data alone.  ``ordered_running`` avoids this by splitting hot groups:
 
-1. **Find hot groups.**  A frequent-items summary over a hash of the group
-   key (a fixed-size counter table per task, merged by tree aggregation)
-   names at most ``1/support`` candidates.  Their exact row counts and the
-   range of the first order column are computed by one aggregate over the
-   candidate rows, reached through a broadcast semi-join of that bounded
-   candidate list.  A group is hot when it has more than ``split_rows``
-   rows.
+1. **Find hot groups.**  One aggregate counts the rows of every group and
+   the range of its first order column, partially aggregated before the
+   shuffle, and keeps the largest groups with more than ``split_rows``
+   rows, at most ``MAX_HOT_GROUPS`` of them (smaller groups are cheap enough
+   for one task).  This bounded summary - a count and a key range per group
+   - is the only thing brought to the driver; it returns as a literal table
+   for the broadcast joins below.  When it is empty, the plain window plan
+   is used, so data without hot groups pays only this one aggregate.
 2. **Cut hot groups into ordered chunks.**  Each hot group's range of the
    first order column is cut into ``ceil(rows / split_rows)`` equal-width
    slices; a row's chunk is its slice.  The chunk number never decreases
@@ -26,8 +27,8 @@ data alone.  ``ordered_running`` avoids this by splitting hot groups:
    table gives each chunk the totals of the chunks before it, and a
    broadcast join adds them to the rows.
 
-Without hot groups the plan is the plain window plus the cheap detection
-aggregates.  Orders are ascending with NULL first, or descending with NULL
+Without hot groups the plan is the plain window, after the one detection
+aggregate.  Orders are ascending with NULL first, or descending with NULL
 last; the first order column must be numeric, a date or a timestamp for
 splitting to apply (other groups run as one chunk).
 """
@@ -47,12 +48,12 @@ from pyspark.sql.types import (
 
 # Groups with more rows than this are split into chunks of about this size.
 DEFAULT_SPLIT_ROWS = 4_000_000
-# Frequent-items support: groups above this share of rows are candidates.
-DEFAULT_SUPPORT = 1e-4
 # Upper bound on the number of chunks over all hot groups.
 DEFAULT_MAX_CHUNKS = 100_000
+# At most this many of the largest groups are split.
+MAX_HOT_GROUPS = 10_000
 
-_HASH, _CHUNK, _KEY = "_pfx_hash", "_pfx_chunk", "_pfx_key"
+_CHUNK = "_pfx_chunk"
 _ROWS, _LO, _HI, _SLICES = "_pfx_rows", "_pfx_lo", "_pfx_hi", "_pfx_slices"
 _LSUM, _LNUM, _OSUM, _ONUM = "_pfx_lsum", "_pfx_lnum", "_pfx_osum", "_pfx_onum"
 
@@ -87,29 +88,28 @@ def _match(pairs: Sequence[tuple[str, str]]) -> Column:
     return cond
 
 
-def _hot_groups(
-    keyed: DataFrame,
+def hot_groups(
+    df: DataFrame,
     by: Sequence[str],
     key: Column,
-    split_rows: int,
-    support: float,
-    max_chunks: int,
+    split_rows: int = DEFAULT_SPLIT_ROWS,
+    max_chunks: int = DEFAULT_MAX_CHUNKS,
 ) -> DataFrame:
-    """Hot groups with their key range and number of slices (bounded)."""
-    candidates = (
-        keyed.select(_HASH)
-        .stat.freqItems([_HASH], support)
-        .select(F.explode(f"{_HASH}_freqItems").alias(_HASH))
-    )
+    """The largest groups above ``split_rows`` rows, with key range and slices.
+
+    Bounded by ``MAX_HOT_GROUPS`` rows; ``orderBy`` with ``limit`` plans as
+    a per-task top-k, not a global sort.
+    """
     stats = (
-        keyed.join(F.broadcast(candidates), _HASH, "left_semi")
-        .groupBy(*by)
+        df.groupBy(*by)
         .agg(
             F.count(F.lit(1)).alias(_ROWS),
             F.min(key).alias(_LO),
             F.max(key).alias(_HI),
         )
         .filter(F.col(_ROWS) > split_rows)
+        .orderBy(F.col(_ROWS).desc())
+        .limit(MAX_HOT_GROUPS)
     )
     # Rows per chunk grow when the hot rows would need more than max_chunks.
     hot_rows = F.sum(_ROWS).over(Window.partitionBy())
@@ -126,7 +126,6 @@ def ordered_running(
     number_name: str | None = "row_number",
     descending: bool = False,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    support: float = DEFAULT_SUPPORT,
     max_chunks: int = DEFAULT_MAX_CHUNKS,
 ) -> DataFrame:
     """Add a running sum of ``value`` and/or a row number within ``by``.
@@ -135,8 +134,8 @@ def ordered_running(
     descending with NULL last).  The sum covers the non-NULL values from
     the group's first row through the current row and is NULL while all of
     them are NULL.  Give a total order for reproducible results.
+    Runs one aggregate at call time to find hot groups.
     """
-    columns = df.columns
     key = _numeric_key(df, order_by[0])
     order = _order_cols(order_by, descending)
     if key is None:
@@ -144,12 +143,31 @@ def ordered_running(
     if descending:
         key = -key
 
-    keyed = df.withColumn(_HASH, F.xxhash64(*[F.col(c) for c in by]))
-    hot = _hot_groups(keyed, by, key, split_rows, support, max_chunks)
+    hot = _find_hot(df, by, key, split_rows, max_chunks)
+    if hot is None:
+        return _plain(df, by, order, value, running_name, number_name)
+    return _split_running(
+        df, by, order, key, hot, value, running_name, number_name, descending
+    )
+
+
+def _find_hot(df, by, key, split_rows, max_chunks) -> DataFrame | None:
+    """The hot-group summary as a literal table, or None when there is none."""
+    summary = hot_groups(df, by, key, split_rows, max_chunks)
+    found = summary.collect()
+    if not found:
+        return None
+    return df.sparkSession.createDataFrame(found, summary.schema)
+
+
+def _split_running(
+    df, by, order, key, hot, value, running_name, number_name, descending
+) -> DataFrame:
+    columns = df.columns
     hot = hot.select(*[F.col(c).alias(f"_pfx_by_{c}") for c in by], _LO, _HI, _SLICES)
     hot_keys = [f"_pfx_by_{c}" for c in by]
 
-    tagged = keyed.join(F.broadcast(hot), _match(list(zip(by, hot_keys))), "left")
+    tagged = df.join(F.broadcast(hot), _match(list(zip(by, hot_keys))), "left")
     width = (F.col(_HI) - F.col(_LO) + F.lit(1.0)) / F.col(_SLICES)
     # NULL keys sort first ascending and last descending.
     null_chunk = F.lit(-1) if not descending else F.col(_SLICES)
@@ -203,6 +221,42 @@ def ordered_running(
     return joined.withColumns(out).select(*columns, *out.keys())
 
 
+def ordered_metrics(
+    df: DataFrame,
+    by: Sequence[str],
+    order_by: Sequence[str],
+    value: str,
+    rank_value: str,
+    running_name: str = "running_total",
+    number_name: str = "row_number",
+    rank_name: str = "dense_rank",
+    split_rows: int = DEFAULT_SPLIT_ROWS,
+    max_chunks: int = DEFAULT_MAX_CHUNKS,
+) -> DataFrame:
+    """Running total and row number in ``order_by`` order, plus the dense rank
+    of ``rank_value`` (largest first, NULL last), all within ``by``.
+
+    One hot-group check serves all three: a group can only be large among
+    its distinct values if it is large in rows.  Without hot groups the
+    three windows share one shuffle; otherwise the running values are
+    split as in :func:`ordered_running` and the rank is taken over distinct
+    values as in :func:`dense_rank_desc`.
+    """
+    key = _numeric_key(df, order_by[0])
+    order = _order_cols(order_by, False)
+    hot = _find_hot(df, by, key, split_rows, max_chunks) if key is not None else None
+    if hot is None:
+        running = _plain(df, by, order, value, running_name, number_name)
+        w = Window.partitionBy(*by).orderBy(F.col(rank_value).desc_nulls_last())
+        return running.withColumn(rank_name, F.dense_rank().over(w))
+    running = _split_running(
+        df, by, order, key, hot, value, running_name, number_name, False
+    )
+    return dense_rank_desc(
+        running, by, rank_value, rank_name, split_rows=split_rows, max_chunks=max_chunks
+    )
+
+
 def _plain(df, by, order, value, running_name, number_name) -> DataFrame:
     w = Window.partitionBy(*by).orderBy(*order)
     cols = {}
@@ -221,7 +275,6 @@ def dense_rank_desc(
     value: str,
     name: str = "dense_rank",
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    support: float = DEFAULT_SUPPORT,
     max_chunks: int = DEFAULT_MAX_CHUNKS,
 ) -> DataFrame:
     """Dense rank of ``value`` within ``by``, largest first, NULL last.
@@ -240,7 +293,6 @@ def dense_rank_desc(
         number_name=name,
         descending=True,
         split_rows=split_rows,
-        support=support,
         max_chunks=max_chunks,
     )
     ranked = ranked.select(

@@ -33,7 +33,7 @@ def made_up(spark):
 def test_running_matches_plain_window(spark, split_rows, desc):
     df = made_up(spark)
     got = ordered_running(df, ["g"], ["t", "id"], "v", "run", "rn", descending=desc,
-                          split_rows=split_rows, support=0.01)
+                          split_rows=split_rows)
     want = plain(df, ["g"], ["t", "id"], "v", desc).select(*df.columns, "run", "rn")
     assert rows_of(got.select(*want.columns)) == rows_of(want)
 
@@ -41,7 +41,7 @@ def test_running_matches_plain_window(spark, split_rows, desc):
 @pytest.mark.parametrize("split_rows", [5, 10**9])
 def test_dense_rank_matches_window(spark, split_rows):
     df = made_up(spark)
-    got = dense_rank_desc(df, ["g"], "v", "dr", split_rows=split_rows, support=0.01)
+    got = dense_rank_desc(df, ["g"], "v", "dr", split_rows=split_rows)
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     assert rows_of(got) == rows_of(df.withColumn("dr", F.dense_rank().over(w)))
 
@@ -56,7 +56,18 @@ def test_timestamps_and_real_tables(spark, sf001):
 
 def test_hot_group_spreads_over_tasks(spark):
     df = made_up(spark)
-    out = ordered_running(df, ["g"], ["t", "id"], "v", "run", "rn", split_rows=50, support=0.01)
+    out = ordered_running(df, ["g"], ["t", "id"], "v", "run", "rn", split_rows=50)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "_pfx_chunk" in plan
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("split_rows", [7, 10**9])
+def test_ordered_metrics_matches_windows(spark, split_rows):
+    from eventweave.operators.prefix import ordered_metrics
+
+    df = made_up(spark)
+    got = ordered_metrics(df, ["g"], ["t", "id"], "v", "v", "run", "rn", "dr", split_rows=split_rows)
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    want = plain(df, ["g"], ["t", "id"], "v").withColumn("dr", F.dense_rank().over(w))
+    assert rows_of(got.select(*want.columns)) == rows_of(want)
