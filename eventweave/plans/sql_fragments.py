@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference queries.
+"""SQL building blocks shared by the expected-result queries.
 
 Written for an engine with ``regexp_full_match``, ``try_cast`` and
 ``trim(text, chars)``.  Its ``lower`` uses simple case mapping, so the one

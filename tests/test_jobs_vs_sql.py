@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL.
+"""Every job with expected-result SQL returns the same rows as that SQL.
 
 Jobs are found by name: a function ``job`` in a plans module is compared
 with the module constant ``JOB_SQL``.  Both run over the sf0.01 tables and

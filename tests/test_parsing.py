@@ -16,7 +16,7 @@ INT_PATTERN = re.compile(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)")
 
 
 def model_int(text):
-    """Reference model of the integer rule."""
+    """Plain-Python model of the integer rule."""
     if text is None:
         return None
     t = text.strip(" ")
