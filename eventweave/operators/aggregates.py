@@ -56,3 +56,28 @@ def top_per_group(
     w = Window.partitionBy(*by).orderBy(*order_by)
     out = df.withColumn(name, F.dense_rank().over(w)).filter(F.col(name) <= n)
     return out if rank_name else out.drop(name)
+
+
+def count_through_join(
+    fact: DataFrame,
+    fact_keys: Sequence[str],
+    joins: Sequence[tuple[DataFrame, str, str, bool]],
+    group_keys: Sequence[str],
+    name: str = "cnt",
+) -> DataFrame:
+    """Count joined rows per ``group_keys`` without joining every fact row.
+
+    Equivalent to joining ``fact`` through ``joins`` (each ``(dimension,
+    key, how, broadcast)``) and counting rows per ``group_keys``, but the
+    facts are first counted per join key and ``fact_keys`` (partially
+    aggregated in every task), then the counts are joined and summed.  A
+    fact row joined to n dimension rows contributes n, exactly as in the
+    row-level join.  The join shuffles counts instead of events, and a key
+    with very many facts becomes a single row per fact key.
+    """
+    first_key = joins[0][1]
+    current = fact.groupBy(first_key, *fact_keys).agg(F.count(F.lit(1)).alias("_n"))
+    for dim, key, how, hint in joins:
+        right = F.broadcast(dim) if hint else dim
+        current = current.join(right, key, how)
+    return current.groupBy(*group_keys).agg(F.sum("_n").alias(name))

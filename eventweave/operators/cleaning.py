@@ -115,6 +115,20 @@ def type_and_flag(
     return flag_valid(fill_defaults(typed, {"amount": 0}))
 
 
+def _check_outputs_not_inputs(raw: DataFrame, outputs: Sequence[str]) -> None:
+    """Refuse to overwrite a location the input is read from.
+
+    Spark's own check does not apply here because the writes read the
+    persisted rows, so an overwrite of an input folder would delete the
+    input before it is read.
+    """
+    inputs = raw.inputFiles()
+    for out in outputs:
+        base = out.rstrip("/").split("://", 1)[-1].lstrip("/")
+        if any(f.split("://", 1)[-1].lstrip("/").startswith(base + "/") for f in inputs):
+            raise ValueError(f"output location {out!r} is also an input")
+
+
 @dataclass(frozen=True)
 class CleanResult:
     """The three views of one cleaning run over the same flagged rows."""
@@ -131,14 +145,6 @@ def clean_events(raw: DataFrame, time_format: str | None = None) -> CleanResult:
     return CleanResult(flagged, deduplicate(valid, TYPED_FIELDS), quarantine)
 
 
-def _check_outputs_not_inputs(raw: DataFrame, outputs: Sequence[str]) -> None:
-    inputs = raw.inputFiles()
-    for out in outputs:
-        base = out.rstrip("/").split("://", 1)[-1]
-        if any(base in f for f in inputs):
-            raise ValueError(f"output location {out!r} is also an input")
-
-
 def publish(
     raw: DataFrame,
     valid_uri: str,
@@ -151,7 +157,8 @@ def publish(
 
     The flagged rows are persisted (memory, spilling to disk) so both
     writes see the same reading of the input; the cache is released when
-    both writes are done, even on failure.  When ``quarantine_partition``
+    both writes are done, even on failure.  An output location that the
+    input is read from is refused.  When ``quarantine_partition``
     is given, the quarantine is written under a ``load=<value>``
     sub-partition and only that partition is replaced, which makes a later
     incremental load of the same slice idempotent.

@@ -74,10 +74,16 @@ def profile_bucket(buckets: int):
     return F.pmod(F.xxhash64("user_id"), F.lit(buckets))
 
 
+def _by_bucket(df: DataFrame) -> DataFrame:
+    """Cluster rows by bucket so each bucket folder gets one file per task
+    that holds it, instead of one from every task."""
+    return df.repartition(F.col(BUCKET_COLUMN))
+
+
 def write_profiles(profiles: DataFrame, uri: str, buckets: int = 64) -> None:
     """Write a current-profile table partitioned into hash buckets."""
     (
-        profiles.withColumn(BUCKET_COLUMN, profile_bucket(buckets))
+        _by_bucket(profiles.withColumn(BUCKET_COLUMN, profile_bucket(buckets)))
         .write.mode("overwrite")
         .partitionBy(BUCKET_COLUMN)
         .parquet(uri)
@@ -105,7 +111,8 @@ def upsert_profiles(
         )
     )
     (
-        rebuilt.write.mode("overwrite")
+        _by_bucket(rebuilt)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COLUMN)
         .parquet(current_uri)

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweave.operators import cleaning as C
-from eventweave.operators.aggregates import count_by
-from eventweave.operators.aggregates import top_per_group
+from eventweave.operators.aggregates import count_by, count_through_join, top_per_group
 from eventweave.operators.joins import orphans
 from eventweave.operators.prefix import ordered_running
 from eventweave.plans.sql_fragments import TYPED_RAW_CTE
@@ -220,9 +219,10 @@ def _users_by_numeric_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_country_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean events joined to users by numeric id, counted per market and type."""
     users = _users_by_numeric_id(spark, data_dir).select("_uid", "country_id")
-    clean = _clean(spark, data_dir)
-    joined = clean.join(users, clean["user_id"].cast("bigint") == users["_uid"], "inner")
-    return count_by(joined, ["country_id", "event_type"])
+    clean = _clean(spark, data_dir).withColumn("_uid", F.col("user_id").cast("bigint"))
+    return count_through_join(
+        clean, ["event_type"], [(users, "_uid", "inner", False)], ["country_id", "event_type"]
+    )
 
 
 CLEAN_COUNTRY_TYPE_COUNTS_SQL = f"""WITH {TYPED_RAW_CTE}

@@ -97,19 +97,20 @@ def top5_user_type_order() -> list:
 
 
 def grouped_total_and_top(
-    counts: DataFrame, order_by, k: int = 5
-) -> tuple[int, DataFrame, DataFrame]:
+    counts: DataFrame, order_by, k: int = 5, keep_grouped: bool = False
+) -> tuple[int, DataFrame, DataFrame | None]:
     """Compute a grouped result once; answer its total and its top ``k``.
 
     The grouped result is cached for the two answers and released before
-    returning.  The top rows and the grouped rows are checkpointed while
-    the cache is live, so neither recomputes from the input afterwards.
-    Returns ``(number of groups, top k rows, grouped rows)``.
+    returning.  The top rows (and, with ``keep_grouped``, the grouped rows)
+    are checkpointed while the cache is live, so they do not recompute from
+    the input afterwards.  Returns ``(number of groups, top k rows, grouped
+    rows or None)``.
     """
     with reused(counts) as kept:
         total = kept.count()
         top = cut_lineage(top_k(kept, order_by, k))
-        grouped = cut_lineage(kept)
+        grouped = cut_lineage(kept) if keep_grouped else None
     return total, top, grouped
 
 

@@ -1,5 +1,9 @@
 """Jobs joining events and payments to the user and market dimensions.
 
+Counts over joined rows count the facts per user first and join the
+counts (:func:`eventweave.operators.aggregates.count_through_join`), so the
+join carries one row per user and type rather than one per event.
+
 ``users`` grows with the data, so its joins are left to the planner's
 size-based choice (broadcast while small, shuffle beyond, with adaptive
 skew splitting for the very active account).  ``countries`` is a fixed
@@ -11,7 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweave.operators.aggregates import count_by, top_k, top_per_group
+from eventweave.operators.aggregates import (
+    count_by,
+    count_through_join,
+    top_k,
+    top_per_group,
+)
 from eventweave.operators.dimensions import earliest_per_key, latest_profiles
 from eventweave.operators.joins import enrich, keys_without_facts, orphans
 from eventweave.plans.counts import grouped_total_and_top
@@ -74,8 +83,12 @@ WHERE country = (SELECT country_code FROM countries WHERE country_id = 0)"""
 
 def _country_type_counts(spark, data_dir) -> DataFrame:
     users = _users(spark, data_dir).select("user_id", "country_id")
-    joined = enrich(_events(spark, data_dir), users, "user_id", "inner")
-    return count_by(joined, ["country_id", "event_type"])
+    return count_through_join(
+        _events(spark, data_dir),
+        ["event_type"],
+        [(users, "user_id", "inner", False)],
+        ["country_id", "event_type"],
+    )
 
 
 def country_type_order() -> list:
@@ -90,7 +103,7 @@ def country_type_order() -> list:
 def country_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined events per (market id, type); computed once for total and top five."""
     _, _, grouped = grouped_total_and_top(
-        _country_type_counts(spark, data_dir), country_type_order(), 5
+        _country_type_counts(spark, data_dir), country_type_order(), 5, keep_grouped=True
     )
     return grouped
 
@@ -126,9 +139,12 @@ def events_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events counted per market name and type through users and markets."""
     users = _users(spark, data_dir).select("user_id", "country_id")
     countries = read_table(spark, data_dir, "countries").select("country_id", "country_name")
-    joined = enrich(_events(spark, data_dir), users, "user_id", "inner")
-    joined = enrich(joined, countries, "country_id", "inner", broadcast=True)
-    return count_by(joined, ["country_name", "event_type"])
+    return count_through_join(
+        _events(spark, data_dir),
+        ["event_type"],
+        [(users, "user_id", "inner", False), (countries, "country_id", "inner", True)],
+        ["country_name", "event_type"],
+    )
 
 
 EVENTS_BY_COUNTRY_SQL = """SELECT c.country_name, e.event_type, count(*) AS cnt
@@ -184,8 +200,10 @@ WHERE user_id IS NOT NULL GROUP BY user_id"""
 def payment_counts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments per market id of the payer's current profile."""
     profiles = latest_profiles(_users(spark, data_dir)).select("user_id", "country_id")
-    payments = read_table(spark, data_dir, "payments").select("user_id")
-    return count_by(enrich(payments, profiles, "user_id", "left"), ["country_id"])
+    payments = read_table(spark, data_dir, "payments")
+    return count_through_join(
+        payments, [], [(profiles, "user_id", "left", False)], ["country_id"]
+    )
 
 
 PAYMENT_COUNTS_BY_COUNTRY_SQL = f"""WITH {LATEST_PROFILE_CTE}

@@ -61,3 +61,23 @@ def test_earliest_per_key(spark):
     assert rows_of(earliest_per_key(df, ["k"], ["t"])) == [
         ((1, 1), (1, 3), (1, "a")), ((1, 2), (1, 1), (1, "c"))
     ]
+
+
+def test_count_through_join_equals_row_join(spark):
+    from eventweave.operators.aggregates import count_through_join
+
+    facts = spark.createDataFrame(
+        [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "a"), (3, None), (9, "a")],
+        "u bigint, t string",
+    )
+    dim = spark.createDataFrame([(1, 10), (1, 11), (2, None), (3, 10)], "u bigint, c int")
+    names = spark.createDataFrame([(10, "x"), (11, "y")], "c int, n string")
+    for how in ("inner", "left"):
+        got = count_through_join(facts, ["t"], [(dim, "u", how, False)], ["c", "t"])
+        want = count_by(facts.join(dim, "u", how), ["c", "t"])
+        assert rows_of(got) == rows_of(want)
+    got = count_through_join(
+        facts, ["t"], [(dim, "u", "inner", False), (names, "c", "inner", True)], ["n", "t"]
+    )
+    want = count_by(facts.join(dim, "u").join(names, "c"), ["n", "t"])
+    assert rows_of(got) == rows_of(want)

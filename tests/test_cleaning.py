@@ -103,11 +103,14 @@ def test_publish_rejects_output_that_is_input(spark, scratch):
     raw = spark.createDataFrame(DIRTY, RAW_SCHEMA)
     raw.write.parquet(f"{scratch}/raw")
     landed = spark.read.parquet(f"{scratch}/raw")
-    try:
-        C.publish(landed, f"{scratch}/raw", f"{scratch}/q")
-    except ValueError:
-        return
-    raise AssertionError("expected ValueError")
+    for valid, quarantine in ((f"{scratch}/raw", f"{scratch}/q"), (f"{scratch}/v", scratch)):
+        try:
+            C.publish(landed, valid, quarantine)
+        except ValueError:
+            continue
+        raise AssertionError("expected the overwrite of an input to be refused")
+    assert spark.read.parquet(f"{scratch}/raw").count() == len(DIRTY)
+    C.publish(landed, f"{scratch}/raw2", f"{scratch}/q2")
 
 
 def test_reason_counts(spark):
