@@ -45,28 +45,3 @@ def dense_rank_within(
 ) -> DataFrame:
     """Dense rank within the group: ties share a rank, with no gaps."""
     return df.withColumn(name, F.dense_rank().over(_window(by, order_by)))
-
-
-def ordered_metrics(
-    df: DataFrame,
-    by: Sequence[str],
-    order_by: Sequence[Column],
-    value: str,
-    rank_by: Sequence[Column],
-    running_name: str = "running_total",
-    number_name: str = "row_number",
-    rank_name: str = "dense_rank",
-) -> DataFrame:
-    """Running total and row number in one order, dense rank in another.
-
-    The two windows share the partitioning, so Spark shuffles once and
-    only re-sorts within partitions for the second order.
-    """
-    w = _window(by, order_by)
-    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumns(
-        {
-            running_name: F.sum(value).over(frame),
-            number_name: F.row_number().over(w),
-        }
-    ).withColumn(rank_name, F.dense_rank().over(_window(by, rank_by)))

@@ -7,7 +7,7 @@ and quarantine reason agree across reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweave.operators import cleaning as C
@@ -279,3 +279,73 @@ def clean_top_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_TOP_EVENT_PER_USER_SQL = f"""WITH {TYPED_RAW_CTE}
 SELECT {CLEAN_COLUMNS}, 1 AS dense_rank_by_amount FROM clean c
 WHERE amount = (SELECT max(amount) FROM clean m WHERE m.user_id = c.user_id)"""
+
+
+def late_lines_by_day(
+    spark: SparkSession, data_dir: str, late_after_seconds: int = 3600
+) -> DataFrame:
+    """How late lines land, per event day, for tuning stream watermarks.
+
+    Over raw lines whose event time parses: per calendar day of the event
+    time, the number of lines, how many landed more than
+    ``late_after_seconds`` after their event time, and the largest delay
+    in seconds.  One scan and one partially aggregated group-by.
+    """
+    typed = C.normalize(_raw(spark, data_dir), keep=("ingested_at",)).filter(
+        F.col("event_ts").isNotNull()
+    )
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("ingested_at"))
+    return (
+        typed.withColumn("_delay_us", delay_us)
+        .groupBy(F.to_date("event_ts").alias("event_day"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("_delay_us") > late_after_seconds * 1_000_000).alias("late_lines"),
+            (F.max("_delay_us") / F.lit(1_000_000.0)).alias("max_delay_seconds"),
+        )
+    )
+
+
+LATE_LINES_BY_DAY_SQL = f"""WITH {TYPED_RAW_CTE}
+SELECT CAST(event_ts AS DATE) AS event_day, count(*) AS lines,
+  count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(event_ts) > 3600000000) AS late_lines,
+  max(epoch_us(ingested_at) - epoch_us(event_ts)) / 1000000.0 AS max_delay_seconds
+FROM typed WHERE event_ts IS NOT NULL GROUP BY 1"""
+
+
+def redelivered_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: valid lines, and those another file also delivered.
+
+    A valid line is shared when its typed row (user, type, time, amount)
+    also comes from a different landing file, as happens when a collector
+    redelivers events.  Lines are first counted per typed row and file, a
+    window over each typed row counts its files, and the counts are summed
+    per file; every shuffle carries aggregated rows keyed by event time, so
+    a very active user is spread over all tasks.
+    """
+    typed = C.type_and_flag(_raw(spark, data_dir), keep=("source_file",))
+    valid = typed.filter(F.col(C.FLAG))
+    per_file = valid.groupBy(*C.TYPED_FIELDS, "source_file").agg(
+        F.count(F.lit(1)).alias("_lines")
+    )
+    files = F.count(F.lit(1)).over(Window.partitionBy(*C.TYPED_FIELDS))
+    return (
+        per_file.withColumn("_files", files)
+        .groupBy("source_file")
+        .agg(
+            F.sum("_lines").alias("valid_lines"),
+            F.sum(F.when(F.col("_files") > 1, F.col("_lines")).otherwise(0)).alias(
+                "shared_lines"
+            ),
+        )
+    )
+
+
+REDELIVERED_LINES_BY_FILE_SQL = f"""WITH {TYPED_RAW_CTE}, per_file AS (
+  SELECT {CLEAN_COLUMNS}, source_file, count(*) AS n FROM flagged WHERE is_valid GROUP BY ALL
+), spread AS (
+  SELECT *, count(*) OVER (PARTITION BY {CLEAN_COLUMNS}) AS files FROM per_file
+)
+SELECT source_file, sum(n) AS valid_lines,
+  sum(CASE WHEN files > 1 THEN n ELSE 0 END) AS shared_lines
+FROM spread GROUP BY source_file"""
