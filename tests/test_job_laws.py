@@ -100,3 +100,13 @@ def test_no_python_in_any_plan(spark, sf001):
             plan = plan_of(fn(spark, sf001))
             for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
                 assert node not in plan, (name, node)
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):
+    from eventweave.__main__ import jobs, main
+
+    assert "events_by_country" in jobs() and "clean_events_publish" in jobs()
+    assert main(["events_by_country", sf0001, "--out", f"{scratch}/ebc"]) == 0
+    assert spark.read.parquet(f"{scratch}/ebc").columns == ["country_name", "event_type", "cnt"]
+    assert main(["--list"]) == 0
+    assert "late_lines_by_day" in capsys.readouterr().out
