@@ -65,7 +65,16 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
 
     Uses a reliable checkpoint (written to ``spark.checkpoint.dir``), so
     the result survives the loss of the executors that computed it; later
-    use reads the files instead of recomputing from the input.
+    use reads the files instead of recomputing from the input.  When eager,
+    the rows are kept (memory, spilling to disk) while the checkpoint runs,
+    because writing a checkpoint otherwise recomputes the rows that the
+    triggering action just computed.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    if not eager:
+        return df.checkpoint(eager=False)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

@@ -16,7 +16,6 @@ from eventweave.operators.joins import orphans
 from eventweave.operators.prefix import ordered_running
 from eventweave.plans.sql_fragments import TYPED_RAW_CTE
 from eventweave.sources.object_store import ObjectStore
-from eventweave.sources.sinks import write_parquet_bounded
 from eventweave.sources.tables import read_table
 from eventweave.sources.workspace import new_run_dir, shared_dir
 
@@ -189,10 +188,16 @@ CLEAN_EVENTS_TO_OBJECT_STORE_SQL = CLEAN_EVENTS_PUBLISH_SQL
 def clean_events_layout_write(
     spark: SparkSession, data_dir: str, files: int = 16, uri: str | None = None
 ) -> DataFrame:
-    """Publish the clean valid rows in at most ``files`` files, one user per file."""
+    """Publish the clean valid rows in at most ``files`` files, one user per file.
+
+    Rows are hash-partitioned by user before deduplication: equal rows share
+    a user, so they already share a partition, and the deduplication runs
+    in the same stage as the write, with a single shuffle in total.
+    """
     uri = uri or new_run_dir(spark, "clean_layout")
-    valid = C.clean_events(_raw(spark, data_dir)).valid
-    write_parquet_bounded(valid, uri, files, keys=["user_id"])
+    valid, _ = C.split_valid(C.type_and_flag(_raw(spark, data_dir)))
+    laid_out = valid.repartition(files, "user_id").dropDuplicates(list(C.TYPED_FIELDS))
+    laid_out.write.mode("overwrite").option("maxRecordsPerFile", "0").parquet(uri)
     return spark.read.parquet(uri)
 
 
