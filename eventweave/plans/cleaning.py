@@ -354,3 +354,47 @@ REDELIVERED_LINES_BY_FILE_SQL = f"""WITH {TYPED_RAW_CTE}, per_file AS (
 SELECT source_file, sum(n) AS valid_lines,
   sum(CASE WHEN files > 1 THEN n ELSE 0 END) AS shared_lines
 FROM spread GROUP BY source_file"""
+
+
+SAMPLE_ORDER = (
+    "ingested_at",
+    "source_file",
+    "user_id_raw",
+    "event_type_raw",
+    "event_time_raw",
+    "amount_raw",
+)
+
+
+def quarantine_samples_by_reason(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Up to ``k`` quarantined raw lines per first-broken rule, earliest landed first.
+
+    For inspecting new kinds of bad input: each sample keeps the raw text,
+    the landing file and time, and its reason.  Filtering on the row number
+    lets Spark keep only ``k`` rows per reason in every task before the
+    shuffle, so a reason with billions of lines still moves ``k`` per task.
+    """
+    flagged = C.type_and_flag(
+        _raw(spark, data_dir), keep=(*C.RAW_FIELDS, *C.LANDING_FIELDS)
+    )
+    quarantined = flagged.filter(~F.col(C.FLAG)).withColumn("reason", C.quarantine_reason())
+    order = [F.col(c).asc_nulls_first() for c in SAMPLE_ORDER]
+    w = Window.partitionBy("reason").orderBy(*order)
+    return (
+        quarantined.withColumn("sample", F.row_number().over(w))
+        .filter(F.col("sample") <= k)
+        .select("reason", "sample", *C.RAW_FIELDS, *C.LANDING_FIELDS)
+    )
+
+
+QUARANTINE_SAMPLES_BY_REASON_SQL = f"""WITH {TYPED_RAW_CTE}, q AS (
+  SELECT *, CASE WHEN user_id IS NULL THEN 'missing_user_id'
+                 WHEN event_type IS NULL THEN 'missing_event_type'
+                 ELSE 'bad_event_ts' END AS reason
+  FROM flagged WHERE NOT is_valid
+), numbered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY reason ORDER BY
+    {", ".join(c + " ASC NULLS FIRST" for c in SAMPLE_ORDER)}) AS INTEGER) AS sample FROM q
+)
+SELECT reason, sample, user_id_raw, event_type_raw, event_time_raw, amount_raw, ingested_at, source_file
+FROM numbered WHERE sample <= 20"""

@@ -74,8 +74,12 @@ def test_fixed_tables_are_broadcast(spark, sf001):
 
 
 def test_rank_filters_limit_before_shuffle(spark, sf001):
-    plan = plan_of(timelines.top_three_events_per_user(spark, sf001))
-    assert "WindowGroupLimit" in plan
+    for df in (
+        timelines.top_three_events_per_user(spark, sf001),
+        cleaning.quarantine_samples_by_reason(spark, sf001),
+    ):
+        plan = plan_of(df)
+        assert "WindowGroupLimit" in plan
 
 
 def test_top_k_does_not_sort_globally(spark, sf001):
