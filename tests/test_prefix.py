@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -71,3 +73,21 @@ def test_ordered_metrics_matches_windows(spark, split_rows):
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     want = plain(df, ["g"], ["t", "id"], "v").withColumn("dr", F.dense_rank().over(w))
     assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
+row = st.tuples(
+    st.one_of(st.none(), st.integers(0, 3)),
+    st.one_of(st.none(), st.integers(-5, 5)),
+    st.one_of(st.none(), st.integers(-100, 100)),
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(row, min_size=1, max_size=120), st.integers(1, 30), st.booleans())
+def test_split_running_property(spark, rows, split_rows, desc):
+    data = [(g, t, i, v) for i, (g, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g bigint, t bigint, id bigint, v bigint")
+    got = ordered_running(df, ["g"], ["t", "id"], "v", "run", "rn", descending=desc,
+                          split_rows=split_rows)
+    want = plain(df, ["g"], ["t", "id"], "v", desc).select(*df.columns, "run", "rn")
+    assert rows_of(got.select(*want.columns)) == rows_of(want)
