@@ -187,11 +187,15 @@ def start_enrich_events(
 
 
 def first_copies(batch: DataFrame, emitted: DataFrame | None) -> DataFrame:
-    """The earliest-received copy of each event id not emitted before."""
+    """The earliest-received copy of each event id not emitted before.
+
+    Emitted ids are unique by construction, so they are read as they are
+    (only the ``event_id`` column) without a distinct.
+    """
     firsts = earliest_per_key(batch, ["event_id"], ["received_at"])
     if emitted is None:
         return firsts
-    return firsts.join(emitted.select("event_id").distinct(), "event_id", "left_anti")
+    return firsts.join(emitted.select("event_id"), "event_id", "left_anti")
 
 
 def start_dedupe_events(
