@@ -31,6 +31,7 @@ def test_upsert_profiles(spark, scratch):
     t0 = dt.datetime(2026, 3, 1)
     later = dt.datetime(2026, 3, 20)
     schema = StructType.fromDDL(SCHEMAS["users"])
+    # Made-up profile rows for the test.
     base = spark.createDataFrame([(1, "DE", 3, t0, t0), (2, "PL", 7, t0, t0)], schema)
     incoming = spark.createDataFrame(
         [(1, "FR", 4, t0, later), (3, "IT", 8, t0, later), (2, "AT", 1, t0, t0)], schema

@@ -39,6 +39,7 @@ def model_ts(text):
         return None
 
 
+# Made-up text values for the test, many of them deliberately malformed.
 INT_CASES = [
     (" 7 ", 7), ("+4", 4), ("-1.9", -1), (".5", 0), ("6.", 6), ("1.5", 1), ("-0", 0),
     ("007", 7), ("2147483647", 2147483647), ("-2147483648", -2147483648),
@@ -55,6 +56,7 @@ def test_parse_int_cases(spark):
     assert got == [v for _, v in INT_CASES]
 
 
+# Made-up time texts for the test, many deliberately malformed.
 TS_CASES = [
     ("2026-03-01 10:00:00", dt.datetime(2026, 3, 1, 10, 0, 0)),
     ("2024-02-29 23:59:59", dt.datetime(2024, 2, 29, 23, 59, 59)),
