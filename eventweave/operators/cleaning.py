@@ -35,6 +35,12 @@ LANDING_FIELDS = ("ingested_at", "source_file")
 TYPED_FIELDS = ("user_id", "event_type", "event_ts", "amount")
 REQUIRED_FIELDS = ("user_id", "event_type", "event_ts")
 FLAG = "is_valid"
+DAY = "event_date"
+
+# Declared schemas of the published datasets, used to read them back even
+# when a run wrote no rows.
+TYPED_SCHEMA = "user_id int, event_type string, event_ts timestamp_ntz, amount int"
+QUARANTINE_SCHEMA = TYPED_SCHEMA + ", is_valid boolean"
 
 # Which raw field feeds which typed field.
 RAW_SOURCE = dict(zip(TYPED_FIELDS, RAW_FIELDS))
@@ -152,6 +158,7 @@ def publish(
     options: Mapping[str, str] | None = None,
     time_format: str | None = None,
     quarantine_partition: str | None = None,
+    valid_by_day: bool = False,
 ) -> CleanResult:
     """Clean ``raw`` and write both outputs as Parquet, replacing targets.
 
@@ -161,8 +168,11 @@ def publish(
     input is read from is refused.  When ``quarantine_partition``
     is given, the quarantine is written under a ``load=<value>``
     sub-partition and only that partition is replaced, which makes a later
-    incremental load of the same slice idempotent.
-    Returns the datasets as read back from storage.
+    incremental load of the same slice idempotent.  With ``valid_by_day``
+    the valid rows are partitioned by ``event_date`` (the day of
+    ``event_ts``), so later merges read only the days they touch.
+    Returns the datasets as read back from storage, without those
+    partition columns.
     """
     _check_outputs_not_inputs(raw, [valid_uri, quarantine_uri])
     opts = dict(options or {})
@@ -170,9 +180,13 @@ def publish(
     flagged = result.flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid, quarantine = split_valid(flagged)
-        deduplicate(valid, TYPED_FIELDS).write.mode("overwrite").options(**opts).parquet(
-            valid_uri
-        )
+        deduped = deduplicate(valid, TYPED_FIELDS)
+        vwriter = deduped.write.options(**opts)
+        if valid_by_day:
+            vwriter = deduped.withColumn(DAY, F.to_date("event_ts")).write.options(
+                **opts
+            ).partitionBy(DAY)
+        vwriter.mode("overwrite").parquet(valid_uri)
         qwriter = quarantine.write.options(**opts)
         if quarantine_partition is not None:
             quarantine = quarantine.withColumn("load", F.lit(quarantine_partition))
@@ -185,11 +199,19 @@ def publish(
     finally:
         flagged.unpersist()
     spark = raw.sparkSession
-    valid_back = spark.read.options(**opts).parquet(valid_uri)
-    quarantine_back = spark.read.options(**opts).parquet(quarantine_uri)
-    if quarantine_partition is not None:
-        quarantine_back = quarantine_back.drop("load")
-    return CleanResult(flagged=result.flagged, valid=valid_back, quarantine=quarantine_back)
+    valid_schema = TYPED_SCHEMA + (f", {DAY} date" if valid_by_day else "")
+    quarantine_schema = QUARANTINE_SCHEMA + (
+        ", load string" if quarantine_partition is not None else ""
+    )
+    valid_back = spark.read.options(**opts).schema(valid_schema).parquet(valid_uri)
+    quarantine_back = (
+        spark.read.options(**opts).schema(quarantine_schema).parquet(quarantine_uri)
+    )
+    return CleanResult(
+        flagged=result.flagged,
+        valid=valid_back.drop(DAY),
+        quarantine=quarantine_back.drop("load"),
+    )
 
 
 def quarantine_reason(

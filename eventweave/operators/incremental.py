@@ -3,7 +3,12 @@
 Clean events (``merge_clean_increment``): new raw lines are cleaned; their
 valid rows are inserted into the valid table only when absent (an anti
 join on all four typed columns), and their quarantined rows replace the
-quarantine partition ``load=<load_id>``.  Both steps are idempotent, so
+quarantine partition ``load=<load_id>``.  When the valid table is
+partitioned by event day, only the days present in the increment are
+read for the anti join: the increment is materialised first, its distinct
+days (a short list, at most ``MAX_PRUNED_DAYS``) filter the table's day
+partitions at planning time, and a merge costs in proportion to the
+increment rather than to the whole history.  Both steps are idempotent, so
 rerunning an increment changes nothing, and a run that fails part-way is
 completed by running it again.  The increment's results are materialised
 (checkpointed to shared storage) before either table is touched, so a
@@ -29,6 +34,23 @@ from eventweave.operators.layout import cut_lineage
 
 LOAD_COLUMN = "load"
 BUCKET_COLUMN = "bucket"
+# Increments touching more event days than this read the whole table.
+MAX_PRUNED_DAYS = 1000
+
+
+def touched_days(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Rows of a day-partitioned table on the days ``incoming`` touches.
+
+    The distinct days are collected (bounded by ``MAX_PRUNED_DAYS``) and
+    used as a literal filter, which prunes partitions at planning time.
+    """
+    days = [
+        r[0]
+        for r in incoming.select(C.DAY).distinct().limit(MAX_PRUNED_DAYS + 1).collect()
+    ]
+    if len(days) > MAX_PRUNED_DAYS:
+        return existing
+    return existing.filter(F.col(C.DAY).isin(days))
 
 
 def merge_clean_increment(
@@ -37,20 +59,30 @@ def merge_clean_increment(
     quarantine_uri: str,
     load_id: str,
     options: Mapping[str, str] | None = None,
+    valid_by_day: bool = False,
 ) -> DataFrame:
     """Merge newly landed raw lines into existing valid and quarantine tables.
 
     The quarantine table is partitioned by ``load`` (as written by
     :func:`eventweave.operators.cleaning.publish` with
-    ``quarantine_partition``); ``load_id`` names this increment.  Returns
+    ``quarantine_partition``); ``load_id`` names this increment.  Pass
+    ``valid_by_day`` when the valid table was published with it.  Returns
     the valid table after the merge.
     """
     spark = raw_increment.sparkSession
     opts = dict(options or {})
     result = C.clean_events(raw_increment)
-    existing = spark.read.options(**opts).parquet(valid_uri).select(*C.TYPED_FIELDS)
+    by_day = valid_by_day
+    valid_schema = C.TYPED_SCHEMA + (f", {C.DAY} date" if by_day else "")
+    existing = spark.read.options(**opts).schema(valid_schema).parquet(valid_uri)
+    incoming = result.valid
+    keys = list(C.TYPED_FIELDS)
+    if by_day:
+        incoming = cut_lineage(incoming.withColumn(C.DAY, F.to_date("event_ts")))
+        existing = touched_days(existing, incoming)
+        keys.append(C.DAY)
     new_valid = cut_lineage(
-        result.valid.join(existing, list(C.TYPED_FIELDS), "left_anti")
+        incoming.join(existing.select(*keys), keys, "left_anti")
     )
     quarantine = cut_lineage(result.quarantine.withColumn(LOAD_COLUMN, F.lit(load_id)))
     (
@@ -60,13 +92,17 @@ def merge_clean_increment(
         .partitionBy(LOAD_COLUMN)
         .parquet(quarantine_uri)
     )
-    new_valid.write.mode("append").options(**opts).parquet(valid_uri)
-    return spark.read.options(**opts).parquet(valid_uri)
+    writer = new_valid.write.mode("append").options(**opts)
+    if by_day:
+        writer = writer.partitionBy(C.DAY)
+    writer.parquet(valid_uri)
+    return spark.read.options(**opts).schema(valid_schema).parquet(valid_uri).drop(C.DAY)
 
 
 def read_quarantine(spark, quarantine_uri: str) -> DataFrame:
     """The quarantine table without its load partition column."""
-    return spark.read.parquet(quarantine_uri).drop(LOAD_COLUMN)
+    schema = f"{C.QUARANTINE_SCHEMA}, {LOAD_COLUMN} string"
+    return spark.read.schema(schema).parquet(quarantine_uri).drop(LOAD_COLUMN)
 
 
 def profile_bucket(buckets: int):

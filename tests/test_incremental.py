@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,19 +15,41 @@ from eventweave.sources.tables import SCHEMAS, read_table
 from tests.conftest import rows_of
 
 
-def test_merge_is_idempotent_and_equals_full_run(spark, sf0001, scratch):
+@pytest.mark.parametrize("by_day", [False, True])
+def test_merge_is_idempotent_and_equals_full_run(spark, sf0001, scratch, by_day):
     raw = read_table(spark, sf0001, "raw_events")
     t = F.lit(dt.datetime(2026, 3, 16)).cast("timestamp_ntz")
     v, q = f"{scratch}/v", f"{scratch}/q"
-    C.publish(raw.filter(F.col("ingested_at") < t), v, q, quarantine_partition="base")
+    C.publish(raw.filter(F.col("ingested_at") < t), v, q, quarantine_partition="base",
+              valid_by_day=by_day)
     increment = raw.filter(F.col("ingested_at") >= t)
-    first = sorted(I.merge_clean_increment(increment, v, q, "inc-1").collect())
-    again = sorted(I.merge_clean_increment(increment, v, q, "inc-1").collect())
+    first = sorted(I.merge_clean_increment(increment, v, q, "inc-1", valid_by_day=by_day).collect())
+    again = sorted(I.merge_clean_increment(increment, v, q, "inc-1", valid_by_day=by_day).collect())
     full = C.clean_events(raw)
     assert first == again == sorted(full.valid.collect())
     assert rows_of(I.read_quarantine(spark, q)) == rows_of(full.quarantine)
 
 
+def test_merge_reads_only_touched_days(spark, scratch):
+    # Made-up raw lines for the test: the base covers two days, the increment one.
+    schema = "user_id_raw string, event_type_raw string, event_time_raw string, amount_raw string"
+    base = spark.createDataFrame(
+        [("1", "click", "2026-03-01 10:00:00", "1"), ("2", "view", "2026-03-02 10:00:00", "2")],
+        schema,
+    )
+    C.publish(base, f"{scratch}/v", f"{scratch}/q", quarantine_partition="base", valid_by_day=True)
+    inc = spark.createDataFrame([("3", "click", "2026-03-02 11:00:00", "3")], schema)
+    merged = I.merge_clean_increment(inc, f"{scratch}/v", f"{scratch}/q", "inc", valid_by_day=True)
+    assert merged.count() == 3
+    existing = spark.read.parquet(f"{scratch}/v")
+    incoming = C.clean_events(inc).valid.withColumn("event_date", F.to_date("event_ts"))
+    pruned = I.touched_days(existing, incoming)
+    assert pruned.count() == 2  # the rows of the increment's day only
+    scan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in scan and "event_date" in scan
+    assert "IN (2026-03-02)" in scan or "= 2026-03-02" in scan
+
+
 def test_upsert_profiles(spark, scratch):
     t0 = dt.datetime(2026, 3, 1)
     later = dt.datetime(2026, 3, 20)
