@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventweave.operators.aggregates import count_by, distinct_groups, row_count, top_k
@@ -83,3 +85,20 @@ def test_count_through_join_equals_row_join(spark):
     )
     want = count_by(facts.join(dim, "u").join(names, "c"), ["n", "t"])
     assert rows_of(got) == rows_of(want)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.sampled_from(["a", "b", None])),
+             min_size=0, max_size=40),
+    st.lists(st.tuples(st.integers(0, 6), st.one_of(st.none(), st.integers(0, 2))),
+             min_size=0, max_size=12),
+    st.sampled_from(["inner", "left"]),
+)
+def test_count_through_join_property(spark, facts, dims, how):
+    from eventweave.operators.aggregates import count_through_join
+
+    f = spark.createDataFrame(facts, "u bigint, t string")
+    d = spark.createDataFrame(dims, "u bigint, c int")
+    got = count_through_join(f, ["t"], [(d, "u", how, False)], ["c", "t"])
+    assert rows_of(got) == rows_of(count_by(f.join(d, "u", how), ["c", "t"]))

@@ -102,3 +102,35 @@ def test_count_and_enrich_streams(spark, scratch):
     got = {(r.country_id, r.event_type): r.cnt for r in spark.read.parquet(f"{scratch}/ct").collect()}
     assert got == expected
     assert spark.read.parquet(f"{scratch}/enriched").count() == events.join(users, "user_id", "left").count()
+
+
+def test_clean_stream_stopped_midway_resumes_exactly_once(spark, scratch):
+    import time
+
+    landing = f"{scratch}/landing"
+    all_rows = []
+    for i in range(4):
+        rows = raw_rows(i, 10)
+        all_rows += rows
+        land(spark, rows, "raw_events", landing)
+    out = f"{scratch}/out"
+    queries = jobs.start_clean_events(
+        spark, landing, f"{out}/valid", f"{out}/q", f"{out}/_progress",
+        interval="1 second", max_files_per_trigger=1,
+    )
+    # Stop as soon as every query has committed its first micro-batch.
+    deadline = time.time() + 120
+    while time.time() < deadline and any(
+        q.lastProgress is None or q.lastProgress["numInputRows"] == 0 for q in queries
+    ):
+        time.sleep(0.2)
+    for q in queries:
+        q.stop()
+    partial = spark.read.parquet(f"{out}/valid").count()
+    run(jobs.start_clean_events(spark, landing, f"{out}/valid", f"{out}/q",
+                                f"{out}/_progress", available_now=True))
+    raw = spark.createDataFrame(all_rows, StructType.fromDDL(SCHEMAS["raw_events"]))
+    expected = C.clean_events(raw)
+    assert sorted(spark.read.parquet(f"{out}/valid").collect()) == sorted(expected.valid.collect())
+    assert spark.read.parquet(f"{out}/q").count() == expected.quarantine.count() == 4
+    assert partial <= expected.valid.count()
