@@ -127,6 +127,7 @@ def ordered_running(
     descending: bool = False,
     split_rows: int = DEFAULT_SPLIT_ROWS,
     max_chunks: int = DEFAULT_MAX_CHUNKS,
+    detect_in_plan: bool = False,
 ) -> DataFrame:
     """Add a running sum of ``value`` and/or a row number within ``by``.
 
@@ -134,7 +135,13 @@ def ordered_running(
     descending with NULL last).  The sum covers the non-NULL values from
     the group's first row through the current row and is NULL while all of
     them are NULL.  Give a total order for reproducible results.
-    Runs one aggregate at call time to find hot groups.
+
+    By default one aggregate runs at call time to find hot groups, and the
+    plain window is used when there are none.  With ``detect_in_plan`` the
+    hot-group summary stays inside the returned plan as a bounded
+    broadcast; Spark then computes ``df`` once for both the summary and the
+    windows (the shared shuffle is reused), which suits inputs that are
+    expensive to recompute, such as deduplicated or joined rows.
     """
     key = _numeric_key(df, order_by[0])
     order = _order_cols(order_by, descending)
@@ -143,9 +150,12 @@ def ordered_running(
     if descending:
         key = -key
 
-    hot = _find_hot(df, by, key, split_rows, max_chunks)
-    if hot is None:
-        return _plain(df, by, order, value, running_name, number_name)
+    if detect_in_plan:
+        hot = hot_groups(df, by, key, split_rows, max_chunks)
+    else:
+        hot = _find_hot(df, by, key, split_rows, max_chunks)
+        if hot is None:
+            return _plain(df, by, order, value, running_name, number_name)
     return _split_running(
         df, by, order, key, hot, value, running_name, number_name, descending
     )

@@ -259,6 +259,7 @@ def clean_user_running_amount(spark: SparkSession, data_dir: str) -> DataFrame:
         value="_amount",
         running_name="running_amount",
         number_name="row_number",
+        detect_in_plan=True,
     )
     return out.select(*C.TYPED_FIELDS, "row_number", "running_amount")
 

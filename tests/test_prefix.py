@@ -32,10 +32,11 @@ def made_up(spark):
 
 @pytest.mark.parametrize("split_rows", [7, 50, 10**9])
 @pytest.mark.parametrize("desc", [False, True])
-def test_running_matches_plain_window(spark, split_rows, desc):
+@pytest.mark.parametrize("in_plan", [False, True])
+def test_running_matches_plain_window(spark, split_rows, desc, in_plan):
     df = made_up(spark)
     got = ordered_running(df, ["g"], ["t", "id"], "v", "run", "rn", descending=desc,
-                          split_rows=split_rows)
+                          split_rows=split_rows, detect_in_plan=in_plan)
     want = plain(df, ["g"], ["t", "id"], "v", desc).select(*df.columns, "run", "rn")
     assert rows_of(got.select(*want.columns)) == rows_of(want)
 
@@ -56,6 +57,15 @@ def test_timestamps_and_real_tables(spark, sf001):
     assert rows_of(got) == rows_of(want)
 
 
+def test_in_plan_detection_computes_input_once(spark):
+    df = made_up(spark).dropDuplicates()
+    out = ordered_running(df, ["g"], ["t", "id"], "v", "run", "rn", split_rows=50,
+                          detect_in_plan=True)
+    out.collect()
+    final = out._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in final
+
+
 def test_hot_group_spreads_over_tasks(spark):
     df = made_up(spark)
     out = ordered_running(df, ["g"], ["t", "id"], "v", "run", "rn", split_rows=50)
