@@ -71,8 +71,9 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     triggering action just computed.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    if not eager:
-        return df.checkpoint(eager=False)
+    if not eager or df.is_cached:
+        # Already cached rows are the caller's to release.
+        return df.checkpoint(eager=eager)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return kept.checkpoint(eager=True)

@@ -106,3 +106,12 @@ def test_cut_lineage(spark):
     assert "Range" not in plan
     assert cut.filter("c7 != c0 or c8 != c1 or c9 != c2").count() == 0
     assert cut.count() == 2_000
+
+
+def test_cut_lineage_leaves_a_callers_cache_alone(spark):
+    df = range_source(spark, 1_000, {"k": 7}).groupBy("k").count()
+    with reused(df) as kept:
+        kept.count()
+        cut_lineage(kept)
+        assert kept.is_cached
+    assert not df.is_cached
