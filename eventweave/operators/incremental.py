@@ -81,10 +81,8 @@ def merge_clean_increment(
         incoming = cut_lineage(incoming.withColumn(C.DAY, F.to_date("event_ts")))
         existing = touched_days(existing, incoming)
         keys.append(C.DAY)
-    new_valid = cut_lineage(
-        incoming.join(existing.select(*keys), keys, "left_anti")
-    )
-    quarantine = cut_lineage(result.quarantine.withColumn(LOAD_COLUMN, F.lit(load_id)))
+    new_valid = incoming.join(existing.select(*keys), keys, "left_anti")
+    quarantine = result.quarantine.withColumn(LOAD_COLUMN, F.lit(load_id))
     (
         quarantine.write.mode("overwrite")
         .options(**opts)

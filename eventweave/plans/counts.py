@@ -102,14 +102,17 @@ def grouped_total_and_top(
     """Compute a grouped result once; answer its total and its top ``k``.
 
     The grouped result is cached for the two answers and released before
-    returning.  The top rows (and, with ``keep_grouped``, the grouped rows)
-    are checkpointed while the cache is live, so they do not recompute from
-    the input afterwards.  Returns ``(number of groups, top k rows, grouped
+    returning.  The top ``k`` rows (at most ``k``, a bounded result) come
+    back as a literal table, and with ``keep_grouped`` the grouped rows are
+    checkpointed while the cache is live, so neither recomputes from the
+    input afterwards.  Returns ``(number of groups, top k rows, grouped
     rows or None)``.
     """
+    spark = counts.sparkSession
     with reused(counts) as kept:
         total = kept.count()
-        top = cut_lineage(top_k(kept, order_by, k))
+        top_rows = top_k(kept, order_by, k)
+        top = spark.createDataFrame(top_rows.collect(), top_rows.schema)
         grouped = cut_lineage(kept) if keep_grouped else None
     return total, top, grouped
 
