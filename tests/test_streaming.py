@@ -134,3 +134,19 @@ def test_clean_stream_stopped_midway_resumes_exactly_once(spark, scratch):
     assert sorted(spark.read.parquet(f"{out}/valid").collect()) == sorted(expected.valid.collect())
     assert spark.read.parquet(f"{out}/q").count() == expected.quarantine.count() == 4
     assert partial <= expected.valid.count()
+
+
+def test_dedupe_replayed_batch_replaces_its_partial_output(spark, scratch):
+    landing, out, progress = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/_p"
+    land(spark, event_rows(0), "app_events", landing)
+    run(jobs.start_dedupe_events(spark, landing, out, progress, available_now=True))
+    # A made-up partial output for the next micro-batch, as a crash in the
+    # middle of its write would leave behind.
+    bogus = spark.createDataFrame(event_rows(5)[:2], StructType.fromDDL(SCHEMAS["app_events"]))
+    bogus.write.parquet(f"{out}/batch=1")
+    land(spark, event_rows(1), "app_events", landing)
+    run(jobs.start_dedupe_events(spark, landing, out, progress, available_now=True))
+    got = jobs.read_deduped(spark, out)
+    assert got.count() == got.select("event_id").distinct().count() == 8
+    first = {r.event_id: r.received_at for r in got.collect()}
+    assert first[100] == T0 and first[101] == T0  # not the bogus later copies
