@@ -10,6 +10,8 @@ into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,9 +44,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
-    reader = spark.read
+def read_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    ``options`` are per-read settings, for example
+    ``ObjectStore(...).options()`` for tables kept in an object store.
+    """
+    reader = spark.read.options(**dict(options or {}))
     if name in SCHEMAS:
         reader = reader.schema(StructType.fromDDL(SCHEMAS[name]))
     return reader.parquet(table_path(data_dir, name))

@@ -40,3 +40,13 @@ def test_file_store_roundtrip(spark, scratch):
     for _ in range(2):
         write_parquet(df, uri, options=store.options())
     assert sorted(spark.read.parquet(uri).collect()) == sorted(df.collect())
+
+
+def test_tables_read_from_a_store(spark, scratch, sf0001):
+    from eventweave.sources.tables import read_table
+
+    store = ObjectStore(endpoint=f"file://{scratch}", bucket="tables")
+    source = read_table(spark, sf0001, "countries")
+    write_parquet(source, store.uri("data", "countries.parquet"), options=store.options())
+    back = read_table(spark, store.uri("data"), "countries", options=store.options())
+    assert back.schema == source.schema and back.count() == 50
