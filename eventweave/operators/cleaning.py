@@ -183,9 +183,11 @@ def publish(
         deduped = deduplicate(valid, TYPED_FIELDS)
         vwriter = deduped.write.options(**opts)
         if valid_by_day:
-            vwriter = deduped.withColumn(DAY, F.to_date("event_ts")).write.options(
-                **opts
-            ).partitionBy(DAY)
+            # Rebalance on the day so each day gets a few right-sized files
+            # (large days split over tasks, small ones merged) instead of one
+            # file from every task.
+            by_day = deduped.withColumn(DAY, F.to_date("event_ts")).hint("rebalance", DAY)
+            vwriter = by_day.write.options(**opts).partitionBy(DAY)
         vwriter.mode("overwrite").parquet(valid_uri)
         qwriter = quarantine.write.options(**opts)
         if quarantine_partition is not None:

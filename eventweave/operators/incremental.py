@@ -92,6 +92,7 @@ def merge_clean_increment(
     )
     writer = new_valid.write.mode("append").options(**opts)
     if by_day:
+        writer = new_valid.hint("rebalance", C.DAY).write.mode("append").options(**opts)
         writer = writer.partitionBy(C.DAY)
     writer.parquet(valid_uri)
     return spark.read.options(**opts).schema(valid_schema).parquet(valid_uri).drop(C.DAY)
@@ -109,9 +110,10 @@ def profile_bucket(buckets: int):
 
 
 def _by_bucket(df: DataFrame) -> DataFrame:
-    """Cluster rows by bucket so each bucket folder gets one file per task
-    that holds it, instead of one from every task."""
-    return df.repartition(F.col(BUCKET_COLUMN))
+    """Group rows by bucket before a bucket-partitioned write, so each bucket
+    folder gets a few right-sized files rather than one from every task;
+    adaptive execution splits a large bucket over several tasks."""
+    return df.hint("rebalance", BUCKET_COLUMN)
 
 
 def write_profiles(profiles: DataFrame, uri: str, buckets: int = 64) -> None:
