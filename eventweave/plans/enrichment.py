@@ -229,3 +229,29 @@ def dedupe_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPE_APP_EVENTS_SQL = f"""SELECT {EVENT_COLUMNS} FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn FROM app_events
 ) WHERE rn = 1"""
+
+
+def daily_active_users_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active users per event day and market id of their current profile.
+
+    Events with a user and a time count.  Each (day, user) pair is found
+    first (a partially aggregated distinct, so a very active user is one row
+    per day), then joined to the current profiles and counted per day and
+    market; users absent from the dimension form the NULL market.
+    """
+    active = (
+        _events(spark, data_dir)
+        .filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+        .select(F.to_date("event_ts").alias("event_day"), "user_id")
+        .distinct()
+    )
+    profiles = latest_profiles(_users(spark, data_dir)).select("user_id", "country_id")
+    return count_by(
+        enrich(active, profiles, "user_id", "left"), ["event_day", "country_id"], name="users"
+    )
+
+
+DAILY_ACTIVE_USERS_BY_COUNTRY_SQL = f"""WITH {LATEST_PROFILE_CTE}
+SELECT CAST(e.event_ts AS DATE) AS event_day, l.country_id, count(DISTINCT e.user_id) AS users
+FROM app_events e LEFT JOIN latest l ON e.user_id = l.user_id
+WHERE e.user_id IS NOT NULL AND e.event_ts IS NOT NULL GROUP BY ALL"""
