@@ -133,3 +133,11 @@ def test_parse_timestamp_matches_model(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.v for r in df.select(parse_timestamp("s").alias("v")).collect()]
     assert got == [model_ts(v) for v in values]
+
+
+def test_parse_timestamp_other_format(spark):
+    # Made-up time texts for the test in a slash layout.
+    df = spark.createDataFrame([("2026/03/01 10:05",), ("2026-03-01 10:05",), ("junk",), (None,)], "s string")
+    out = df.select(parse_timestamp("s", "yyyy/MM/dd HH:mm").alias("v"))
+    assert out.schema["v"].dataType.simpleString() == "timestamp_ntz"
+    assert [r.v for r in out.collect()] == [dt.datetime(2026, 3, 1, 10, 5), None, None, None]
