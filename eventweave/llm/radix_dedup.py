@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweave.llm.scratch import Scratch, whole_text
+from eventweave.llm.scratch import Scratch, text_key, whole_text
 from eventweave.sources.tables import read_table
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -33,8 +33,8 @@ def exact_groups(docs: DataFrame, first_digit: int = 256, widen: int = 16) -> Da
     (null ids come last); if that id itself repeats, each row with it reports
     ``kept``.  Other input columns are ignored; an empty table gives no rows.
 
-    Returns ``doc_id, keep_id, group_size, kept, text_sha256``; the digest is a
-    label for readers and takes no part in the comparison.
+    Returns ``doc_id, keep_id, group_size, kept, text_sha256, text_key``; the
+    hashes are labels for readers and take no part in the comparison.
     """
     scratch = Scratch(docs.sparkSession, "radix-dedup")
     rest = F.encode(F.translate(whole_text(docs), UPPER, UPPER.lower()), "utf-8")
@@ -43,6 +43,7 @@ def exact_groups(docs: DataFrame, first_digit: int = 256, widen: int = 16) -> Da
         F.lit(0).cast("bigint").alias("group"),
         rest.alias("rest"),
         F.sha2(rest, 256).alias("text_sha256"),
+        text_key(docs).alias("text_key"),
     )
     width, done = first_digit, []
     while True:
@@ -58,6 +59,7 @@ def exact_groups(docs: DataFrame, first_digit: int = 256, widen: int = 16) -> Da
             rows.join(groups, ["group", "digit"], "left").select(
                 "doc_id",
                 "text_sha256",
+                "text_key",
                 F.when(open_group, F.col("next")).alias("group"),
                 # Past the digit; a text that ended with it goes on as empty.
                 F.when(open_group, F.expr(f"substring(rest, {width + 1})")).alias("rest"),
@@ -66,7 +68,7 @@ def exact_groups(docs: DataFrame, first_digit: int = 256, widen: int = 16) -> Da
             )
         )
         done.append(split.where("group IS NULL"))
-        rows = split.where("group IS NOT NULL").select("doc_id", "group", "rest", "text_sha256")
+        rows = split.where("group IS NOT NULL").select("doc_id", "group", "rest", "text_sha256", "text_key")
         if rows.isEmpty():
             break
         width *= widen
@@ -76,12 +78,13 @@ def exact_groups(docs: DataFrame, first_digit: int = 256, widen: int = 16) -> Da
         "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256",
+        "text_key",
     )
 
 
 def document_exact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal texts over all ``documents``."""
-    return exact_groups(read_table(spark, data_dir, "documents"))
+    return exact_groups(read_table(spark, data_dir, "documents")).drop("text_key")
 
 
 EXACT_GROUPS_SQL = """

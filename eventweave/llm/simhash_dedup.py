@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweave.llm.components import component_roots
-from eventweave.llm.scratch import Scratch, whole_text
+from eventweave.llm.scratch import Scratch, text_key, whole_text
 from eventweave.sources.tables import read_table
 
 SEED = 42
@@ -61,7 +61,8 @@ def _fingerprints(shingle: int):
                 [fingerprint(t.as_py(), shingle) for t in batch["text"]], np.uint64
             )
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(prints.view(np.int64))], ["doc_id", "print"]
+                [batch["doc_id"], batch["text_key"], pa.array(prints.view(np.int64))],
+                ["doc_id", "text_key", "print"],
             )
 
     return run
@@ -208,15 +209,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = DISTANCE)
     has fingerprint zero and links like any other.  Repeated rows each get a
     row.  Other columns are ignored.
 
-    Returns ``doc_id, fingerprint`` (16 hex digits) and ``component_id``, the
-    smallest ``doc_id`` reachable over links.
+    Returns ``doc_id, fingerprint`` (16 hex digits), ``component_id``, the
+    smallest ``doc_id`` reachable over links, and the row's ``text_key``.
     """
     if not 0 <= distance <= DISTANCE:
         raise ValueError(f"distance must lie between 0 and {DISTANCE}")
     scratch = Scratch(docs.sparkSession, "simhash")
     rows = scratch.keep(
-        docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), whole_text(docs).alias("text"))
-        .mapInArrow(_fingerprints(shingle), "doc_id bigint, print bigint")
+        docs.select(
+            docs["doc_id"].cast("bigint").alias("doc_id"),
+            text_key(docs).alias("text_key"),
+            whole_text(docs).alias("text"),
+        ).mapInArrow(_fingerprints(shingle), "doc_id bigint, text_key bigint, print bigint")
     )
     prints = scratch.keep(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")))
     links = (
@@ -238,9 +242,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = DISTANCE)
         "doc_id",
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         "component_id",
+        "text_key",
     )
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups over all ``documents``."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("text_key")
