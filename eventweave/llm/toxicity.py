@@ -26,7 +26,9 @@ from eventweave.llm.scratch import text_key, whole_text
 from eventweave.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
+SENTENCE_END = re.compile(r"[.!?\n]+")
 KNOWN_WORDS = 400_000
+LEAST_Z = 4.5
 
 
 def features_of(word: str) -> tuple[str, ...]:
@@ -39,32 +41,41 @@ def text_features(text: str) -> set[str]:
     return {f for word in set(WORD.findall(text.lower())) for f in features_of(word)}
 
 
+def sentence_counts(texts: list[str]) -> tuple[Counter, int]:
+    """In how many distinct sentences each feature occurs, and how many there are.
+
+    Copied passages count once, so their words don't pass for a pattern.
+    """
+    sentences = {part for text in texts for part in SENTENCE_END.split(text) if part}
+    counts: Counter = Counter()
+    for sentence in sentences:
+        counts.update(text_features(sentence))
+    return counts, len(sentences)
+
+
 def telling_features(
-    positive: list[set[str]], unlabelled: list[set[str]], most: int = 2000, least_z: float = 3.0
+    positive: list[str], unlabelled: list[str], most: int = 2000, least_z: float = LEAST_Z
 ) -> list[str]:
     """Features more frequent in positives than chance explains, the clearest first."""
-    p, u = Counter(), Counter()
-    for found, texts in ((p, positive), (u, unlabelled)):
-        for text in texts:
-            found.update(text)
+    (p, all_p), (u, all_u) = sentence_counts(positive), sentence_counts(unlabelled)
     names = [name for name, n in p.items() if n >= 3]
     if not names:
         return []
     a = np.array([p[n] for n in names]) + 0.5
     b = np.array([u[n] for n in names]) + 0.5
-    odds = np.log(a / (len(positive) + 1 - a)) - np.log(b / np.maximum(len(unlabelled) + 1 - b, 0.5))
+    odds = np.log(a / (all_p + 1 - a)) - np.log(b / (all_u + 1 - b))
     z = odds / np.sqrt(1 / a + 1 / b)
     order = [i for i in np.argsort(-z, kind="stable")[:most] if z[i] >= least_z]
     return [names[i] for i in order]
 
 
 def fit(
-    positive: list[set[str]],
-    unlabelled: list[set[str]],
+    positive: list[str],
+    unlabelled: list[str],
     prior: float,
     steps: int = 400,
     rate: float = 0.05,
-    decay: float = 1e-3,
+    decay: float = 3e-4,
 ) -> tuple[dict[str, float], float]:
     """Weights and bias of a linear model with least non-negative PU risk (logistic loss)."""
     names = telling_features(positive, unlabelled)
@@ -74,7 +85,7 @@ def fit(
         out = np.zeros((len(texts), len(names) + 1), np.float32)
         out[:, -1] = 1
         for row, text in enumerate(texts):
-            out[row, [column[f] for f in text if f in column]] = 1
+            out[row, [column[f] for f in text_features(text) if f in column]] = 1
         return out
 
     p, u = table(positive), table(unlabelled)
@@ -151,18 +162,17 @@ def toxicity_scores(
     usable = labels.where(~is_held_out(labels["doc_id"]) & labels["toxic"].isNotNull())
     counts = usable.agg(F.count(F.lit(1)).alias("all"), F.sum("toxic").alias("toxic")).first()
 
-    def sample(ids: DataFrame, most: int) -> list[set[str]]:
+    def sample(ids: DataFrame, most: int) -> list[str]:
         picked = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         texts = rows.join(F.broadcast(picked), "doc_id").select("text").toLocalIterator()
-        # Copies of one text count once.
-        return [set(x) for x in {frozenset(text_features(row.text)) for row in texts}]
+        return sorted({row.text for row in texts})  # copies of one text count once
 
     positive = sample(usable.where("toxic = 1"), positives) if counts["toxic"] else []
     weights, bias = {}, -60.0
     if positive:
         other = sample(rows.where(~is_held_out(rows["doc_id"])), unlabelled)
         prior = min(max(counts["toxic"] / counts["all"], 0.001), 0.9)
-        weights, bias = fit(positive, other or [set()], prior)
+        weights, bias = fit(positive, other or [""], prior)
     scored = rows.withColumn("held_out", is_held_out(rows["doc_id"])).mapInArrow(
         _scores(weights, bias), "doc_id bigint, text_key bigint, held_out boolean, score double"
     )
