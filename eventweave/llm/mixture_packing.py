@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping
@@ -34,49 +35,78 @@ from eventweave.llm.scratch import Scratch, whole_text
 from eventweave.sources.tables import read_table
 
 ID = np.dtype("<u4")
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
+BYTE_LEVEL_SPLIT = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, source string"
 )
 
 
+def _byte_ranks(layout: dict) -> dict[bytes, int] | None:
+    """Tokens as bytes with their ids, if the file is plain byte-level BPE with ids in merge order."""
+    splits, model = layout.get("pre_tokenizer") or {}, layout["model"]
+    merges = [m if isinstance(m, str) else " ".join(m) for m in model.get("merges", ())]
+    vocabulary = model.get("vocab", {})
+    if (
+        splits.get("type") != "ByteLevel"
+        or splits.get("add_prefix_space")
+        or not splits.get("use_regex", True)
+        or layout.get("normalizer")
+        or any(vocabulary.get(m.replace(" ", "")) != 256 + i for i, m in enumerate(merges))
+    ):
+        return None
+    # Such files write a visible Latin-1 byte as itself and the others as the characters from 256 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    return {
+        bytes(byte[c] for c in token): i for token, i in vocabulary.items() if i < 256 + len(merges)
+    }
+
+
 def encoder(definition: str, end_id: int = 0):
     """A function from text to its ids as little-endian 32-bit bytes, ``end_id`` last.
 
-    Byte-level BPE never merges across a space that a word follows, so the ids
-    of each space-separated stretch are looked up once and reused.
+    ``definition`` is the content of a ``tokenizers`` JSON file.  Byte-level BPE
+    never merges across a space that a word follows, so there the ids of each
+    space-separated stretch are looked up once and reused.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    layout = json.loads(definition)
-    splits = layout.get("pre_tokenizer") or {}
-    by_word = (
-        splits.get("type") == "ByteLevel"
-        and not splits.get("add_prefix_space")
-        and splits.get("use_regex", True)
-        and not layout.get("normalizer")
-    )
+    ranks = _byte_ranks(json.loads(definition))
+    end = struct.pack("<I", end_id)
+    if ranks:
+        import tiktoken
+
+        encode_ids = tiktoken.Encoding(
+            "byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        ).encode_ordinary
+    else:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+
+        def encode_ids(text: str) -> list[int]:
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def packed(text: str) -> bytes:
+        ids = encode_ids(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     run_of_space = re.compile(r" \s")
-    end = np.array([end_id], ID).tobytes()
     known: dict[str, bytes] = {}
 
-    def ids(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, ID).tobytes() for x in found]
-
     def encode(text: str) -> bytes:
-        if not by_word or run_of_space.search(text):
-            return ids([text])[0] + end
+        if not ranks or run_of_space.search(text):
+            return packed(text) + end
         first, *rest = text.split(" ")
         if len(known) > KNOWN_WORDS:
             known.clear()
-        new = [word for word in dict.fromkeys(rest) if word not in known]
-        if new:
-            known.update(zip(new, ids([" " + word for word in new]), strict=True))
-        return b"".join([ids([first])[0], *map(known.__getitem__, rest), end])
+        for word in {word for word in rest if word not in known}:
+            known[word] = packed(" " + word)
+        return b"".join([packed(first), *map(known.__getitem__, rest), end])
 
     return encode
 
