@@ -7,9 +7,10 @@ notices and the like look and read the same all over a site and so have low
 entropy; articles differ from page to page.  Branches of low importance are cut
 from each page, and what is left is its text.
 
-Where markup names an element's purpose (``article``, ``nav``, a ``comments``
-class), that settles its importance, since reader comments vary as much as
-articles do and a site with one page has nothing to compare.
+The tree cannot see everything: reader comments vary as much as articles do, and
+a site with one page has nothing to compare.  So markup that names an element's
+purpose (``article``, ``nav``, a ``comments`` class) corrects the tree: an article
+is never cut, and what states another purpose never stays.
 """
 
 from __future__ import annotations
@@ -165,9 +166,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for url, page in zip(batch["url"], batch["html"], strict=True):
             below: dict[str, list[str]] = {}
             host, said = host_of(url.as_py()), set()
-            for path, stated, text in blocks(page.as_py()):
-                if stated:
-                    continue
+            for path, _, text in blocks(page.as_py()):
                 said.add((path, digest(text)))
                 parent, _, style = path.rpartition("/")
                 below.setdefault(parent, []).append(style)
@@ -184,12 +183,13 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def node_importance(pages: DataFrame) -> DataFrame:
-    """``host, path, importance`` of the nodes whose purpose markup leaves open.
+    """``host, path, importance`` of the nodes in each site's tree.
 
     A text found on ``n`` of a node's ``m`` pages has entropy ``log n / log m``;
     content importance is one minus its mean.  Presentation importance is the
     entropy of the node's looks, also to base ``m``.  A node has the larger of
-    both, and 1 on a single page.
+    both, and 1 on a single page.  Nodes without text of their own are left out:
+    a branch matters as much as the texts in it.
     """
     seen = (
         pages.mapInArrow(_features, "host string, path string, kind string, value bigint, pages bigint")
@@ -201,24 +201,20 @@ def node_importance(pages: DataFrame) -> DataFrame:
     )
     # Sum of n log n over m log m is the mean of log n / log m over pages.
     same = F.when(F.col("m") > 1, F.col("repeat") / (F.col("m") * F.log("m"))).otherwise(0.0)
-    return of_kind.groupBy("host", "path").agg(F.max(1 - same).alias("importance"))
+    return of_kind.groupBy("host", "path").agg(
+        F.max(1 - same).alias("importance"), F.bool_or(F.col("kind") == "content").alias("says")
+    ).where("says").drop("says")
 
 
 def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for page, cut in zip(batch["html"], batch["cut"].to_pylist(), strict=True):
-            found = blocks(page.as_py())
-            branches = tuple(f"{path}/" for path in cut or ())
-            article = any(b.stated > 0 for b in found)
-            texts.append(
-                " ".join(
-                    b.text
-                    for b in found
-                    if (b.stated > 0 if article else not b.stated)
-                    and not (branches and not b.stated and f"{b.path}/".startswith(branches))
-                )
-            )
+            low = frozenset(cut or ())
+            left = [b for b in blocks(page.as_py()) if b.stated > 0 or b.path not in low]
+            # With a marked article, text beside it is not the page's main text.
+            least = 1 if any(b.stated > 0 for b in left) else 0
+            texts.append(" ".join(b.text for b in left if b.stated >= least))
         yield pa.RecordBatch.from_arrays(
             [batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"]
         )
