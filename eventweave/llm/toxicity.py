@@ -117,8 +117,9 @@ def _scores(weights: Mapping[str, float], bias: float):
                 words = set(WORD.findall(text.as_py().lower()))
                 if len(known) > KNOWN_WORDS:
                     known.clear()
-                for word in words - known.keys():
-                    known[word] = tuple(f for f in features_of(word) if f in weights)
+                for word in words:
+                    if word not in known:
+                        known[word] = tuple(f for f in features_of(word) if f in weights)
                 found = {f for word in words for f in known[word]}
                 scores.append(bias + sum(weights[f] for f in sorted(found)))
             scores = 1 / (1 + np.exp(-np.clip(scores, -60, 60)))
@@ -164,7 +165,7 @@ def toxicity_scores(
 
     def sample(ids: DataFrame, most: int) -> list[str]:
         picked = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        texts = rows.join(F.broadcast(picked), "doc_id").select("text").toLocalIterator()
+        texts = rows.join(F.broadcast(picked), "doc_id").select("text").collect()
         return sorted({row.text for row in texts})  # copies of one text count once
 
     positive = sample(usable.where("toxic = 1"), positives) if counts["toxic"] else []
