@@ -17,11 +17,11 @@ from eventweave.functions.text import trim_spaces
 
 # Optional sign, then digits with an optional point and more digits ("6.",
 # "1.5"), or a point followed by digits (".5").  ASCII digits only.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_TEXT_PATTERN = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # Exactly yyyy-MM-dd HH:mm:ss with two-digit fields and hour 00-23.
 TIMESTAMP_TEXT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 )
 
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -128,10 +129,15 @@ def _check_outputs_not_inputs(raw: DataFrame, outputs: Sequence[str]) -> None:
     persisted rows, so an overwrite of an input folder would delete the
     input before it is read.
     """
-    inputs = raw.inputFiles()
+
+    def location(uri: str) -> str:
+        parts = urlsplit(uri)
+        return unquote(f"/{parts.netloc}/{parts.path}").replace("//", "/").replace("//", "/").rstrip("/")
+
+    inputs = [location(f) for f in raw.inputFiles()]
     for out in outputs:
-        base = out.rstrip("/").split("://", 1)[-1].lstrip("/")
-        if any(f.split("://", 1)[-1].lstrip("/").startswith(base + "/") for f in inputs):
+        base = location(out)
+        if any(f == base or f.startswith(base + "/") for f in inputs):
             raise ValueError(f"output location {out!r} is also an input")
 
 

@@ -34,23 +34,16 @@ from eventweave.operators.layout import cut_lineage
 
 LOAD_COLUMN = "load"
 BUCKET_COLUMN = "bucket"
-# Increments touching more event days than this read the whole table.
-MAX_PRUNED_DAYS = 1000
 
 
 def touched_days(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Rows of a day-partitioned table on the days ``incoming`` touches.
+    """Rows of a day-partitioned table from the first to the last day of ``incoming``.
 
-    The distinct days are collected (bounded by ``MAX_PRUNED_DAYS``) and
-    used as a literal filter, which prunes partitions at planning time.
+    The two days are a literal filter, which prunes partitions at planning
+    time.
     """
-    days = [
-        r[0]
-        for r in incoming.select(C.DAY).distinct().limit(MAX_PRUNED_DAYS + 1).collect()
-    ]
-    if len(days) > MAX_PRUNED_DAYS:
-        return existing
-    return existing.filter(F.col(C.DAY).isin(days))
+    first, last = incoming.agg(F.min(C.DAY), F.max(C.DAY)).first()
+    return existing.filter(F.col(C.DAY).between(F.lit(first), F.lit(last)))
 
 
 def merge_clean_increment(

@@ -45,12 +45,12 @@ def enrich(
 def orphans(fact: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Fact rows with no dimension row of equal key, fact columns only.
 
-    NULL keys match nothing, so they are kept (unlike ``NOT IN``).  The
-    dimension side is reduced to its distinct non-NULL keys first, so
-    repeated dimension rows cost nothing extra.
+    NULL keys match nothing, so they are kept (unlike ``NOT IN``).  An anti
+    join never multiplies rows, so the dimension is not made distinct first:
+    an aggregate there would keep adaptive execution from splitting a hot key.
     """
     keys = _keys(on)
-    dim_keys = dim.select(*keys).dropna().distinct()
+    dim_keys = dim.select(*keys).dropna()
     return fact.join(dim_keys, keys, "left_anti").select(*fact.columns)
 
 

@@ -51,19 +51,14 @@ def heavy_hitters(
 ) -> DataFrame:
     """Non-NULL values of ``column`` holding more than ``threshold`` of rows.
 
-    The share is taken over all rows, NULLs included.  Candidates come from
-    a frequent-items summary at half the threshold, which cannot miss a
-    value above the threshold; each candidate is then counted exactly.
+    The share is taken over all rows, NULLs included.  Every value is counted
+    exactly, pre-aggregated in each task, so any threshold finds all of them.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie strictly between 0 and 1")
-    support = max(threshold / 2, 1e-4)
-    keyed = df.select(column)
-    summary = keyed.dropna().stat.freqItems([column], support)
-    candidates = summary.select(F.explode(f"{column}_freqItems").alias(column))
-    total = keyed.agg(F.count(F.lit(1))).scalar()
+    total = df.agg(F.count(F.lit(1))).scalar()
     return (
-        keyed.join(F.broadcast(candidates), column, "left_semi")
+        df.filter(F.col(column).isNotNull())
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias(name))
         .filter(F.col(name) > total * F.lit(threshold))

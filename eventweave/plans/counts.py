@@ -36,11 +36,11 @@ def user_type_counts_sink(
     uri = uri or new_run_dir(spark, "user_type_counts")
     counts = count_by(_events(spark, data_dir), ["user_id", "event_type"])
     write_parquet(counts, uri)
-    return spark.read.parquet(uri).orderBy(F.col("cnt").desc())
+    return spark.read.parquet(uri).orderBy(F.col("cnt").desc(), "user_id", "event_type")
 
 
 USER_TYPE_COUNTS_SINK_SQL = """SELECT user_id, event_type, count(*) AS cnt
-FROM app_events GROUP BY ALL ORDER BY cnt DESC"""
+FROM app_events GROUP BY ALL ORDER BY cnt DESC, user_id NULLS FIRST, event_type NULLS FIRST"""
 
 
 def _type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,17 +52,17 @@ def keyed_layout_write(
     """Lay events out by ``event_id % modulus`` in 4 partitions, then merge to 2.
 
     Dataset A: hash-partitioned on the key into 4 partitions, so each key
-    sits in one file.  Dataset B: A's files read back and merged into 2
-    partitions without another shuffle.  Returns rows per key in B.
+    sits in one file.  Dataset B: the same partitions merged into 2 without
+    regrouping, so each key still sits in one file.  Returns rows per key in B.
     """
     if uri_a is None or uri_b is None:
         run = new_run_dir(spark, "keyed_layout")
         uri_a, uri_b = uri_a or f"{run}/by_key_4", uri_b or f"{run}/merged_2"
     key = modulo_key("event_id", modulus)
     events = _events(spark, data_dir)
-    write_parquet(cluster_by(events, 4, [key]), uri_a, options={"maxRecordsPerFile": "0"})
-    merged = compact(spark.read.schema(events.schema).parquet(uri_a), 2)
-    write_parquet(merged, uri_b, options={"maxRecordsPerFile": "0"})
+    by_key = cluster_by(events, 4, [key])
+    write_parquet(by_key, uri_a, options={"maxRecordsPerFile": "0"})
+    write_parquet(compact(by_key, 2), uri_b, options={"maxRecordsPerFile": "0"})
     back = spark.read.schema(events.schema).parquet(uri_b)
     return count_by(back, [key.alias("k")])
 

@@ -14,9 +14,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Literal tables larger than this belong in storage, not in job code.
-MAX_LOOKUP_ROWS = 10_000
-
 
 def range_source(
     spark: SparkSession,
@@ -36,13 +33,7 @@ def lookup_table(
 ) -> DataFrame:
     """A small table from literal rows with a declared DDL schema.
 
-    The rows are embedded in the plan as a local relation, so the table has
-    a known, bounded size and can be broadcast safely.
+    The rows are embedded in the plan as a local relation, whose known size
+    lets the planner decide on a broadcast.
     """
-    data = [tuple(r) for r in rows]
-    if len(data) > MAX_LOOKUP_ROWS:
-        raise ValueError(
-            f"lookup tables are limited to {MAX_LOOKUP_ROWS} literal rows; "
-            "store larger dimensions as tables"
-        )
-    return spark.createDataFrame(data, schema)
+    return spark.createDataFrame([tuple(r) for r in rows], schema)

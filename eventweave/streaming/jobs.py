@@ -40,8 +40,14 @@ BATCH_COLUMN = "batch"
 def read_landing(
     spark: SparkSession, uri: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of the rows of files landing in ``uri`` for ``table``."""
-    reader = spark.readStream.schema(StructType.fromDDL(SCHEMAS[table]))
+    """A stream of the rows of files landing in ``uri`` for ``table``.
+
+    Files count however old their modification time is; by default Spark skips
+    those a week older than the newest.
+    """
+    reader = spark.readStream.schema(StructType.fromDDL(SCHEMAS[table])).option(
+        "maxFileAge", "36500d"
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(uri)

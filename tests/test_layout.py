@@ -28,14 +28,9 @@ def test_range_source(spark):
     assert counts == {k: 10_000 for k in range(10)}
 
 
-def test_lookup_table_is_bounded(spark):
-    t = lookup_table(spark, [("a", 1)], "k string, v int")
-    assert t.collect()[0].v == 1
-    try:
-        lookup_table(spark, [("a", 1)] * 10_001, "k string, v int")
-    except ValueError:
-        return
-    raise AssertionError("expected ValueError")
+def test_lookup_table_of_any_length(spark):
+    assert lookup_table(spark, [("a", 1)], "k string, v int").first().v == 1
+    assert lookup_table(spark, [("a", 1)] * 10_001, "k string, v int").count() == 10_001
 
 
 def test_cluster_and_compact_keep_rows(spark):

@@ -141,3 +141,10 @@ def test_parse_timestamp_other_format(spark):
     out = df.select(parse_timestamp("s", "yyyy/MM/dd HH:mm").alias("v"))
     assert out.schema["v"].dataType.simpleString() == "timestamp_ntz"
     assert [r.v for r in out.collect()] == [dt.datetime(2026, 3, 1, 10, 5), None, None, None]
+
+
+def test_line_breaks_after_a_value_are_not_ignored(spark):
+    # Made-up texts for the test.
+    rows = [(f"12{end}", f"2026-03-01 00:00:00{end}") for end in ("\n", "\r", "\r\n", "\u2028")]
+    df = spark.createDataFrame(rows, "n string, t string")
+    assert df.select(parse_int("n"), parse_timestamp("t")).distinct().collect() == [(None, None)]

@@ -44,3 +44,9 @@ def test_heavy_hitters_match_brute_force(spark):
     got = {r.u: r.cnt for r in heavy_hitters(df, "u", 0.01).collect()}
     expected = {1: 500, 2: 30}
     assert {k: v for k, v in expected.items() if v > 0.01 * n} == got
+
+
+def test_heavy_hitters_below_one_in_ten_thousand(spark):
+    # Made up for the test: 100 keys with two rows each among 30,000 single ones.
+    df = spark.range(30_000).selectExpr("id AS u").union(spark.range(100).selectExpr("id AS u"))
+    assert heavy_hitters(df, "u", 0.00005).count() == 100
