@@ -4,11 +4,10 @@ Clean events (``merge_clean_increment``): new raw lines are cleaned; their
 valid rows are inserted into the valid table only when absent (an anti
 join on all four typed columns), and their quarantined rows replace the
 quarantine partition ``load=<load_id>``.  When the valid table is
-partitioned by event day, only the days present in the increment are
-read for the anti join: the increment is materialised first, its distinct
-days (a short list, at most ``MAX_PRUNED_DAYS``) filter the table's day
-partitions at planning time, and a merge costs in proportion to the
-increment rather than to the whole history.  Both steps are idempotent, so
+partitioned by event day, only the days from the increment's first to its
+last are read for the anti join: the increment is materialised first, and
+these two days filter the table's day partitions at planning time, so a
+merge does not read the whole history.  Both steps are idempotent, so
 rerunning an increment changes nothing, and a run that fails part-way is
 completed by running it again.  The increment's results are materialised
 (checkpointed to shared storage) before either table is touched, so a
