@@ -1,36 +1,23 @@
-"""Running totals, row numbers and dense ranks per group, safe under skew.
+"""Running totals, row numbers, dense ranks and carried values, safe under skew.
 
 A window partitioned by group puts every row of a group in one task.  When
 one group holds a large share of all rows (a load-test account, anonymous
 traffic under a NULL user), that task sorts and scans a large share of the
-data alone.  ``ordered_running`` avoids this by splitting hot groups:
-
-1. **Find hot groups.**  One aggregate counts the rows of every group and
-   the range of its first order column, partially aggregated before the
-   shuffle, and keeps the largest groups with more than ``split_rows``
-   rows, at most ``MAX_HOT_GROUPS`` of them (smaller groups are cheap enough
-   for one task).  This bounded summary - a count and a key range per group
-   - is the only thing brought to the driver; it returns as a literal table
-   for the broadcast joins below.  When it is empty, the plain window plan
-   is used, so data without hot groups pays only this one aggregate.
-2. **Cut hot groups into ordered chunks.**  Each hot group's range of the
-   first order column is cut into ``ceil(rows / split_rows)`` equal-width
-   slices; a row's chunk is its slice.  The chunk number never decreases
-   along the order, so the chunks of a group follow each other.  Rows of
-   other groups are chunk 0.  The number of chunks is capped in total by
-   ``max_chunks``, which bounds every table that is broadcast below.
-3. **Window within chunks.**  Running values are computed over
-   ``Window.partitionBy(group, chunk)``, so a hot group spreads over as
-   many tasks as it has chunks.
-4. **Add the chunks' prefixes.**  Per hot chunk, the row count and value
-   total are aggregated (one small row per chunk); a window over that small
-   table gives each chunk the totals of the chunks before it, and a
-   broadcast join adds them to the rows.
-
-Without hot groups the plan is the plain window, after the one detection
-aggregate.  Orders are ascending with NULL first, or descending with NULL
-last; the first order column must be numeric, a date or a timestamp for
-splitting to apply (other groups run as one chunk).
+data alone.  The functions here cut by position instead:
+
+1. **Cut the full order into pieces.**  The rows are range-partitioned on the
+   group and all order columns, and written to the shared folder with their
+   piece number.  Pieces have about equal numbers of rows whatever the values
+   are: a far-off time, many ties in the first order column or many NULLs
+   don't make one piece large.  Writing them fixes the cuts, which Spark draws
+   from a sample and would draw anew when it computes the rows again.
+2. **Window within pieces.**  Values are computed per group and piece.
+3. **Add what came before.**  Only a group that began in an earlier piece
+   needs more, and each piece has at most one such group.  The table of these
+   additions has at most one row per piece, so it is always broadcast.
+
+Orders are ascending with NULL first, or descending with NULL last.  Without
+group columns the whole table is one group.
 """
 
 from __future__ import annotations
@@ -39,23 +26,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    NumericType,
-    TimestampNTZType,
-    TimestampType,
-)
 
-# Groups with more rows than this are split into chunks of about this size.
-DEFAULT_SPLIT_ROWS = 4_000_000
-# Upper bound on the number of chunks over all hot groups.
-DEFAULT_MAX_CHUNKS = 100_000
-# At most this many of the largest groups are split.
-MAX_HOT_GROUPS = 10_000
+from eventweave.sources.workspace import stored
 
-_CHUNK = "_pfx_chunk"
-_ROWS, _LO, _HI, _SLICES = "_pfx_rows", "_pfx_lo", "_pfx_hi", "_pfx_slices"
-_LSUM, _LNUM, _OSUM, _ONUM = "_pfx_lsum", "_pfx_lnum", "_pfx_osum", "_pfx_onum"
+_PIECE = "_pfx_piece"
+_LOCAL_SUM, _LOCAL_ROWS, _LOCAL_LAST = "_pfx_lsum", "_pfx_lrows", "_pfx_llast"
+_PRIOR_SUM, _PRIOR_ROWS, _PRIOR_LAST = "_pfx_psum", "_pfx_prows", "_pfx_plast"
 
 
 def _order_cols(order_by: Sequence[str], descending: bool) -> list[Column]:
@@ -64,22 +40,6 @@ def _order_cols(order_by: Sequence[str], descending: bool) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order_by]
 
 
-def _numeric_key(df: DataFrame, column: str) -> Column | None:
-    """A number that never decreases along ``column``'s ascending order."""
-    dtype = df.schema[column].dataType
-    col = F.col(column)
-    if isinstance(dtype, NumericType):
-        return col.cast("double")
-    if isinstance(dtype, TimestampNTZType):
-        start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        return F.timestamp_diff("MICROSECOND", start, col).cast("double")
-    if isinstance(dtype, TimestampType):
-        return F.unix_micros(col).cast("double")
-    if isinstance(dtype, DateType):
-        return F.unix_date(col).cast("double")
-    return None
-
-
 def _match(pairs: Sequence[tuple[str, str]]) -> Column:
     """Null-safe equality of uniquely named column pairs (NULL matches NULL)."""
     cond = F.lit(True)
@@ -88,33 +48,29 @@ def _match(pairs: Sequence[tuple[str, str]]) -> Column:
     return cond
 
 
-def hot_groups(
-    df: DataFrame,
-    by: Sequence[str],
-    key: Column,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_chunks: int = DEFAULT_MAX_CHUNKS,
+def in_pieces(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` with the number of its piece of the order, as stored."""
+    pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = [F.col(c).asc_nulls_first() for c in by]
+    ranged = df.repartitionByRange(pieces, *groups, *order)
+    return stored(ranged.withColumn(_PIECE, F.spark_partition_id()), "ordered-pieces")
+
+
+def _add_prior(
+    windowed: DataFrame, totals: DataFrame, by: Sequence[str], prior: dict[str, Column]
 ) -> DataFrame:
-    """The largest groups above ``split_rows`` rows, with key range and slices.
+    """Join what the earlier pieces of a row's group hold (NULL if none)."""
+    keys = [f"_pfx_by_{c}" for c in by]
+    earlier = totals.select(
+        *[F.col(c).alias(k) for c, k in zip(by, keys)],
+        F.col(_PIECE).alias("_pfx_of"),
+        *[column.alias(name) for name, column in prior.items()],
+    ).filter(F.col(_PRIOR_ROWS).isNotNull())
+    return windowed.join(F.broadcast(earlier), _match([*zip(by, keys), (_PIECE, "_pfx_of")]), "left")
 
-    Bounded by ``MAX_HOT_GROUPS`` rows; ``orderBy`` with ``limit`` plans as
-    a per-task top-k, not a global sort.
-    """
-    stats = (
-        df.groupBy(*by)
-        .agg(
-            F.count(F.lit(1)).alias(_ROWS),
-            F.min(key).alias(_LO),
-            F.max(key).alias(_HI),
-        )
-        .filter(F.col(_ROWS) > split_rows)
-        .orderBy(F.col(_ROWS).desc())
-        .limit(MAX_HOT_GROUPS)
-    )
-    # Rows per chunk grow when the hot rows would need more than max_chunks.
-    hot_rows = F.sum(_ROWS).over(Window.partitionBy())
-    per_chunk = F.greatest(F.lit(float(split_rows)), hot_rows / F.lit(float(max_chunks)))
-    return stats.withColumn(_SLICES, F.ceil(F.col(_ROWS) / per_chunk).cast("long"))
+
+def _before(by: Sequence[str]):
+    return Window.partitionBy(*by).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def ordered_running(
@@ -125,167 +81,63 @@ def ordered_running(
     running_name: str = "running_total",
     number_name: str | None = "row_number",
     descending: bool = False,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_chunks: int = DEFAULT_MAX_CHUNKS,
-    detect_in_plan: bool = False,
 ) -> DataFrame:
     """Add a running sum of ``value`` and/or a row number within ``by``.
 
-    Rows are ordered by ``order_by`` (ascending with NULL first, or
-    descending with NULL last).  The sum covers the non-NULL values from
-    the group's first row through the current row and is NULL while all of
-    them are NULL.  Give a total order for reproducible results.
-
-    By default one aggregate runs at call time to find hot groups, and the
-    plain window is used when there are none.  With ``detect_in_plan`` the
-    hot-group summary stays inside the returned plan as a bounded
-    broadcast; Spark then computes ``df`` once for both the summary and the
-    windows (the shared shuffle is reused), which suits inputs that are
-    expensive to recompute, such as deduplicated or joined rows.
+    The sum covers the non-NULL values from the group's first row through the
+    current row and is NULL while all of them are NULL.  Give a total order
+    for reproducible results.
     """
-    key = _numeric_key(df, order_by[0])
     order = _order_cols(order_by, descending)
-    if key is None:
-        return _plain(df, by, order, value, running_name, number_name)
-    if descending:
-        key = -key
-
-    if detect_in_plan:
-        hot = hot_groups(df, by, key, split_rows, max_chunks)
-    else:
-        hot = _find_hot(df, by, key, split_rows, max_chunks)
-        if hot is None:
-            return _plain(df, by, order, value, running_name, number_name)
-    return _split_running(
-        df, by, order, key, hot, value, running_name, number_name, descending
-    )
-
-
-def _find_hot(df, by, key, split_rows, max_chunks) -> DataFrame | None:
-    """The hot-group summary as a literal table, or None when there is none."""
-    summary = hot_groups(df, by, key, split_rows, max_chunks)
-    found = summary.collect()
-    if not found:
-        return None
-    return df.sparkSession.createDataFrame(found, summary.schema)
-
-
-def _split_running(
-    df, by, order, key, hot, value, running_name, number_name, descending
-) -> DataFrame:
-    columns = df.columns
-    hot = hot.select(*[F.col(c).alias(f"_pfx_by_{c}") for c in by], _LO, _HI, _SLICES)
-    hot_keys = [f"_pfx_by_{c}" for c in by]
-
-    tagged = df.join(F.broadcast(hot), _match(list(zip(by, hot_keys))), "left")
-    width = (F.col(_HI) - F.col(_LO) + F.lit(1.0)) / F.col(_SLICES)
-    # NULL keys sort first ascending and last descending.
-    null_chunk = F.lit(-1) if not descending else F.col(_SLICES)
-    slice_of = F.least(
-        F.floor((key - F.col(_LO)) / width).cast("long"), F.col(_SLICES) - 1
-    )
-    chunk = (
-        F.when(F.col(_SLICES).isNull(), F.lit(0).cast("long"))
-        .when(key.isNull(), null_chunk.cast("long"))
-        .otherwise(slice_of)
-    )
-    tagged = tagged.withColumn(_CHUNK, chunk).drop(_LO, _HI, *hot_keys)
-
-    w = Window.partitionBy(*by, _CHUNK).orderBy(*order)
-    local = {}
+    pieces = in_pieces(df, by, order)
+    w = Window.partitionBy(*by, _PIECE).orderBy(*order)
+    local, totals = {}, [F.count(F.lit(1)).alias(_PRIOR_ROWS)]
     if value is not None:
-        local[_LSUM] = F.sum(value).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
+        so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local[_LOCAL_SUM] = F.sum(value).over(so_far)
+        totals.append(F.sum(value).alias(_PRIOR_SUM))
     if number_name is not None:
-        local[_LNUM] = F.row_number().over(w)
-    windowed = tagged.withColumns(local)
-
-    chunk_aggs = [F.count(F.lit(1)).alias(_ONUM)]
-    if value is not None:
-        chunk_aggs.append(F.sum(value).alias(_OSUM))
-    totals = (
-        tagged.filter(F.col(_SLICES).isNotNull()).groupBy(*by, _CHUNK).agg(*chunk_aggs)
-    )
-    before = Window.partitionBy(*by).orderBy(_CHUNK).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    off_keys = [f"_pfx_off_{c}" for c in by]
-    offsets = totals.select(
-        *[F.col(c).alias(o) for c, o in zip(by, off_keys)],
-        F.col(_CHUNK).alias("_pfx_off_chunk"),
-        *[F.sum(a).over(before).alias(a) for a in (_ONUM, _OSUM) if a in totals.columns],
-    )
-    off_cond = _match([*zip(by, off_keys), (_CHUNK, "_pfx_off_chunk")])
-    joined = windowed.join(F.broadcast(offsets), off_cond, "left")
+        local[_LOCAL_ROWS] = F.row_number().over(w)
+    per_piece = pieces.groupBy(*by, _PIECE).agg(*totals)
+    prior = {c: F.sum(c).over(_before(by)) for c in per_piece.columns if c in (_PRIOR_ROWS, _PRIOR_SUM)}
+    joined = _add_prior(pieces.withColumns(local), per_piece, by, prior)
 
     out = {}
     if value is not None:
-        out[running_name] = (
-            F.when(F.col(_LSUM).isNull(), F.col(_OSUM))
-            .when(F.col(_OSUM).isNull(), F.col(_LSUM))
-            .otherwise(F.col(_LSUM) + F.col(_OSUM))
-        )
+        both = F.col(_LOCAL_SUM) + F.col(_PRIOR_SUM)
+        out[running_name] = F.coalesce(both, F.col(_LOCAL_SUM), F.col(_PRIOR_SUM))
     if number_name is not None:
-        out[number_name] = (F.col(_LNUM) + F.coalesce(F.col(_ONUM), F.lit(0))).cast("int")
-    return joined.withColumns(out).select(*columns, *out.keys())
+        number = F.col(_LOCAL_ROWS) + F.coalesce(F.col(_PRIOR_ROWS), F.lit(0))
+        out[number_name] = number.cast("int")
+    return joined.withColumns(out).select(*df.columns, *out)
 
 
-def ordered_metrics(
-    df: DataFrame,
-    by: Sequence[str],
-    order_by: Sequence[str],
-    value: str,
-    rank_value: str,
-    running_name: str = "running_total",
-    number_name: str = "row_number",
-    rank_name: str = "dense_rank",
-    split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_chunks: int = DEFAULT_MAX_CHUNKS,
+def last_known(
+    df: DataFrame, by: Sequence[str], order_by: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Running total and row number in ``order_by`` order, plus the dense rank
-    of ``rank_value`` (largest first, NULL last), all within ``by``.
-
-    One hot-group check serves all three: a group can only be large among
-    its distinct values if it is large in rows.  Without hot groups the
-    three windows share one shuffle; otherwise the running values are
-    split as in :func:`ordered_running` and the rank is taken over distinct
-    values as in :func:`dense_rank_desc`.
-    """
-    key = _numeric_key(df, order_by[0])
+    """Add the latest non-NULL ``value`` up to and including each row of a group."""
     order = _order_cols(order_by, False)
-    hot = _find_hot(df, by, key, split_rows, max_chunks) if key is not None else None
-    if hot is None:
-        running = _plain(df, by, order, value, running_name, number_name)
-        w = Window.partitionBy(*by).orderBy(F.col(rank_value).desc_nulls_last())
-        return running.withColumn(rank_name, F.dense_rank().over(w))
-    running = _split_running(
-        df, by, order, key, hot, value, running_name, number_name, False
+    pieces = in_pieces(df, by, order)
+    so_far = (
+        Window.partitionBy(*by, _PIECE)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return dense_rank_desc(
-        running, by, rank_value, rank_name, split_rows=split_rows, max_chunks=max_chunks
+    known = F.when(F.col(value).isNotNull(), F.struct(*order_by, value))
+    per_piece = pieces.groupBy(*by, _PIECE).agg(
+        F.count(F.lit(1)).alias(_PRIOR_ROWS), F.max(known)[value].alias(_PRIOR_LAST)
     )
-
-
-def _plain(df, by, order, value, running_name, number_name) -> DataFrame:
-    w = Window.partitionBy(*by).orderBy(*order)
-    cols = {}
-    if value is not None:
-        cols[running_name] = F.sum(value).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-    if number_name is not None:
-        cols[number_name] = F.row_number().over(w)
-    return df.withColumns(cols)
+    prior = {
+        _PRIOR_ROWS: F.sum(_PRIOR_ROWS).over(_before(by)),
+        _PRIOR_LAST: F.last(_PRIOR_LAST, ignorenulls=True).over(_before(by)),
+    }
+    windowed = pieces.withColumn(_LOCAL_LAST, F.last(value, ignorenulls=True).over(so_far))
+    joined = _add_prior(windowed, per_piece, by, prior)
+    return joined.withColumn(name, F.coalesce(_LOCAL_LAST, _PRIOR_LAST)).select(*df.columns, name)
 
 
 def dense_rank_desc(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    name: str = "dense_rank",
-    split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_chunks: int = DEFAULT_MAX_CHUNKS,
+    df: DataFrame, by: Sequence[str], value: str, name: str = "dense_rank"
 ) -> DataFrame:
     """Dense rank of ``value`` within ``by``, largest first, NULL last.
 
@@ -295,16 +147,7 @@ def dense_rank_desc(
     the rows on the group and value, NULL matching NULL.
     """
     distinct = df.select(*by, value).distinct()
-    ranked = ordered_running(
-        distinct,
-        by,
-        [value],
-        value=None,
-        number_name=name,
-        descending=True,
-        split_rows=split_rows,
-        max_chunks=max_chunks,
-    )
+    ranked = ordered_running(distinct, by, [value], number_name=name, descending=True)
     ranked = ranked.select(
         *[F.col(c).alias(f"_pfx_r_{c}") for c in (*by, value)], F.col(name)
     )

@@ -16,6 +16,7 @@ from eventweave.operators.joins import orphans
 from eventweave.operators.prefix import ordered_running
 from eventweave.plans.sql_fragments import TYPED_RAW_CTE
 from eventweave.sources.object_store import ObjectStore
+from eventweave.sources.sinks import write_parquet_bounded
 from eventweave.sources.tables import read_table
 from eventweave.sources.workspace import new_run_dir, shared_dir
 
@@ -190,14 +191,11 @@ def clean_events_layout_write(
 ) -> DataFrame:
     """Publish the clean valid rows in at most ``files`` files, one user per file.
 
-    Rows are hash-partitioned by user before deduplication: equal rows share
-    a user, so they already share a partition, and the deduplication runs
-    in the same stage as the write, with a single shuffle in total.
+    Rows are deduplicated over all tasks first; only the write itself is
+    bound to ``files`` tasks.
     """
     uri = uri or new_run_dir(spark, "clean_layout")
-    valid, _ = C.split_valid(C.type_and_flag(_raw(spark, data_dir)))
-    laid_out = valid.repartition(files, "user_id").dropDuplicates(list(C.TYPED_FIELDS))
-    laid_out.write.mode("overwrite").option("maxRecordsPerFile", "0").parquet(uri)
+    write_parquet_bounded(_clean(spark, data_dir), uri, files, ["user_id"])
     return spark.read.parquet(uri)
 
 
@@ -259,7 +257,6 @@ def clean_user_running_amount(spark: SparkSession, data_dir: str) -> DataFrame:
         value="_amount",
         running_name="running_amount",
         number_name="row_number",
-        detect_in_plan=True,
     )
     return out.select(*C.TYPED_FIELDS, "row_number", "running_amount")
 

@@ -25,9 +25,8 @@ from eventweave.operators.dimensions import earliest_per_key, latest_profiles
 from eventweave.operators.joins import enrich, keys_without_facts, orphans
 from eventweave.plans.counts import grouped_total_and_top
 from eventweave.plans.sql_fragments import LATEST_PROFILE_CTE
-from eventweave.sources.sinks import write_parquet
-from eventweave.sources.workspace import new_run_dir
 from eventweave.sources.tables import read_table
+from eventweave.sources.workspace import stored
 
 EVENT_COLUMNS = "event_id, user_id, event_type, event_ts, amount, received_at, props"
 
@@ -176,11 +175,7 @@ def enrich_events_latest_user(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = latest_profiles(_users(spark, data_dir)).select(
         "user_id", "country", "country_id"
     )
-    # Read back from a table, the profiles get an exchange of their own in the
-    # join, and adaptive execution can split a hot user's events.
-    uri = new_run_dir(spark, "latest_profiles")
-    write_parquet(profiles, uri)
-    profiles = spark.read.schema(profiles.schema).parquet(uri)
+    profiles = stored(profiles, "latest-profiles")
     events = _events(spark, data_dir).select(
         "event_id", "user_id", "event_type", "event_ts", "amount"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventweave.operators.aggregates import top_per_group
 from eventweave.operators.dimensions import earliest_per_key
-from eventweave.operators.prefix import ordered_metrics, ordered_running
+from eventweave.operators.prefix import dense_rank_desc, ordered_running
 from eventweave.sources.tables import read_table
 
 PAYMENT_COLUMNS = ["payment_id", "user_id", "ts", "amount"]
@@ -31,17 +31,10 @@ def _payments(spark, data_dir) -> DataFrame:
 
 def payment_metrics(payments: DataFrame) -> DataFrame:
     """Running amount and row number by (ts, payment_id); dense rank by amount."""
-    ranked = ordered_metrics(
-        payments,
-        by=["user_id"],
-        order_by=["ts", "payment_id"],
-        value="amount",
-        rank_value="amount",
-        running_name="running_amount",
-        number_name="row_number",
-        rank_name="dense_rank_by_amount",
+    running = ordered_running(
+        payments, ["user_id"], ["ts", "payment_id"], "amount", "running_amount"
     )
-    return ranked.select(
+    return dense_rank_desc(running, ["user_id"], "amount", "dense_rank_by_amount").select(
         *PAYMENT_COLUMNS, "running_amount", "row_number", "dense_rank_by_amount"
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -48,3 +48,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
     return sc.getCheckpointDir()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh run folder as Parquet and read back.
+
+    Later steps read the same rows however often they run, also after an
+    executor is lost, and joins against them get an exchange of their own, so
+    that adaptive execution can split a hot key.  The folder stays, since the
+    result reads it; clear the shared folder when no job runs.
+    """
+    uri = new_run_dir(df.sparkSession, name)
+    df.write.parquet(uri)
+    return df.sparkSession.read.schema(df.schema).parquet(uri)

@@ -122,15 +122,3 @@ def test_counts_aggregate_before_joining_users(spark, sf001):
     # A partial aggregate of the events sits below the join.
     assert "HashAggregate" in plan[join_at:]
 
-
-def test_hot_user_rows_spread_in_split_windows(spark):
-    from eventweave.operators.prefix import ordered_running
-
-    # Made-up rows: one user with 3,000 events among 300 light users.
-    rows = [(1, t, t) for t in range(3_000)] + [(u, 0, u) for u in range(2, 302)]
-    df = spark.createDataFrame(rows, "user_id bigint, t bigint, id bigint").repartition(8)
-    out = ordered_running(df, ["user_id"], ["t", "id"], None, number_name="seq", split_rows=500)
-    per_task = out.filter("user_id = 1").groupBy(F.spark_partition_id()).count().collect()
-    assert len(per_task) > 1
-    assert max(r["count"] for r in per_task) < 3_000
-    assert sorted(r.seq for r in out.filter("user_id = 1").collect()) == list(range(1, 3_001))

@@ -8,7 +8,12 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventweave.operators.prefix import dense_rank_desc, ordered_running
+from eventweave.operators.prefix import (
+    dense_rank_desc,
+    in_pieces,
+    last_known,
+    ordered_running,
+)
 from eventweave.sources.tables import read_table
 from tests.conftest import rows_of
 
@@ -30,59 +35,58 @@ def made_up(spark):
     return spark.createDataFrame(rows, "g bigint, t bigint, id bigint, v bigint")
 
 
-@pytest.mark.parametrize("split_rows", [7, 50, 10**9])
+@pytest.fixture(params=[1, 8, 40])
+def pieces(spark, request):
+    """Cut orders into this many pieces."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.mark.parametrize("desc", [False, True])
-@pytest.mark.parametrize("in_plan", [False, True])
-def test_running_matches_plain_window(spark, split_rows, desc, in_plan):
+def test_running_matches_plain_window(spark, pieces, desc):
     df = made_up(spark)
-    got = ordered_running(df, ["g"], ["t", "id"], "v", "run", "rn", descending=desc,
-                          split_rows=split_rows, detect_in_plan=in_plan)
+    got = ordered_running(df, ["g"], ["t", "id"], "v", "run", "rn", descending=desc)
     want = plain(df, ["g"], ["t", "id"], "v", desc).select(*df.columns, "run", "rn")
     assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
-@pytest.mark.parametrize("split_rows", [5, 10**9])
-def test_dense_rank_matches_window(spark, split_rows):
+def test_running_over_the_whole_table(spark, pieces):
     df = made_up(spark)
-    got = dense_rank_desc(df, ["g"], "v", "dr", split_rows=split_rows)
-    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
-    assert rows_of(got) == rows_of(df.withColumn("dr", F.dense_rank().over(w)))
-
-
-def test_timestamps_and_real_tables(spark, sf001):
-    pay = read_table(spark, sf001, "payments")
-    got = ordered_running(pay, ["user_id"], ["ts", "payment_id"], "amount", "run", "rn",
-                          split_rows=40)
-    want = plain(pay, ["user_id"], ["ts", "payment_id"], "amount").select(*got.columns)
+    got = ordered_running(df, [], ["t", "id"], "v", "run", "rn")
+    want = plain(df, [], ["t", "id"], "v").select(*got.columns)
     assert rows_of(got) == rows_of(want)
 
 
-def test_in_plan_detection_computes_input_once(spark):
-    df = made_up(spark).dropDuplicates()
-    out = ordered_running(df, ["g"], ["t", "id"], "v", "run", "rn", split_rows=50,
-                          detect_in_plan=True)
-    out.collect()
-    final = out._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in final
+def test_dense_rank_matches_window(spark, pieces):
+    df = made_up(spark)
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    want = df.withColumn("dr", F.dense_rank().over(w))
+    assert rows_of(dense_rank_desc(df, ["g"], "v", "dr")) == rows_of(want)
+
 
+def test_last_known_matches_window(spark, pieces):
+    df = made_up(spark).withColumn("v", F.when(F.col("id") % 11 == 0, F.col("v")))
+    w = Window.partitionBy("g").orderBy(F.col("t").asc_nulls_first(), "id")
+    want = df.withColumn("last", F.last("v", ignorenulls=True).over(w))
+    assert rows_of(last_known(df, ["g"], ["t", "id"], "v", "last")) == rows_of(want)
 
-def test_hot_group_spreads_over_tasks(spark):
-    df = made_up(spark)
-    out = ordered_running(df, ["g"], ["t", "id"], "v", "run", "rn", split_rows=50)
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "_pfx_chunk" in plan
-    assert "BroadcastHashJoin" in plan
 
+def test_payments_match_plain_window(spark, sf001):
+    pay = read_table(spark, sf001, "payments")
+    got = ordered_running(pay, ["user_id"], ["ts", "payment_id"], "amount", "run", "rn")
+    want = plain(pay, ["user_id"], ["ts", "payment_id"], "amount").select(*got.columns)
+    assert rows_of(got) == rows_of(want)
 
-@pytest.mark.parametrize("split_rows", [7, 10**9])
-def test_ordered_metrics_matches_windows(spark, split_rows):
-    from eventweave.operators.prefix import ordered_metrics
 
-    df = made_up(spark)
-    got = ordered_metrics(df, ["g"], ["t", "id"], "v", "v", "run", "rn", "dr", split_rows=split_rows)
-    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
-    want = plain(df, ["g"], ["t", "id"], "v").withColumn("dr", F.dense_rank().over(w))
-    assert rows_of(got.select(*want.columns)) == rows_of(want)
+@pytest.mark.parametrize("time", ["id", "CASE WHEN id = 0 THEN 1000000000 ELSE id END", "7", "NULL"],
+                         ids=["even", "outlier", "ties", "nulls"])
+def test_one_large_group_spreads_over_pieces(spark, time):
+    df = spark.range(8000).selectExpr("1 AS g", f"CAST({time} AS bigint) AS t", "id")
+    rows = in_pieces(df, ["g"], [F.col("t").asc_nulls_first(), F.col("id").asc()])
+    largest = rows.groupBy("_pfx_piece").count().agg(F.max("count")).first()[0]
+    assert largest < 2000  # 1,000 if cut evenly, 8,000 in a plain window
 
 
 row = st.tuples(
@@ -92,12 +96,11 @@ row = st.tuples(
 )
 
 
-@settings(max_examples=12, deadline=None)
-@given(st.lists(row, min_size=1, max_size=120), st.integers(1, 30), st.booleans())
-def test_split_running_property(spark, rows, split_rows, desc):
+@settings(max_examples=8, deadline=None)
+@given(st.lists(row, min_size=1, max_size=120), st.booleans())
+def test_split_running_property(spark, rows, desc):
     data = [(g, t, i, v) for i, (g, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "g bigint, t bigint, id bigint, v bigint")
-    got = ordered_running(df, ["g"], ["t", "id"], "v", "run", "rn", descending=desc,
-                          split_rows=split_rows)
+    got = ordered_running(df, ["g"], ["t", "id"], "v", "run", "rn", descending=desc)
     want = plain(df, ["g"], ["t", "id"], "v", desc).select(*df.columns, "run", "rn")
     assert rows_of(got.select(*want.columns)) == rows_of(want)
