@@ -1,8 +1,11 @@
-"""Run a named job from the command line.
+r"""Run a named job from the command line.
 
     python -m eventweave --list
     python -m eventweave events_by_country s3a://bucket/tables --out s3a://bucket/reports/ebc
 
+    python -m eventweave refresh_market_report s3a://bucket/tables \
+        --tables s3a://bucket/maintained --since 2026-03-16
+
 Without ``--out`` the first rows are printed.  The job runs in the session
 that ``spark-submit`` or the environment configures; jobs that write or
 checkpoint need ``spark.checkpoint.dir`` set to shared storage.
@@ -11,12 +14,13 @@ checkpoint need ``spark.checkpoint.dir`` set to shared storage.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
-from eventweave.plans import cleaning, counts, enrichment, layout, timelines
+from eventweave.plans import cleaning, counts, enrichment, layout, maintenance, revenue, timelines, usage
 
-MODULES = (cleaning, counts, enrichment, layout, timelines)
+MODULES = (cleaning, counts, enrichment, layout, maintenance, revenue, timelines, usage)
 
 
 def jobs() -> dict:
@@ -38,6 +42,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--tables", help="location of the maintained tables")
+    parser.add_argument("--since", type=dt.datetime.fromisoformat, help="take rows new since this time")
+    parser.add_argument("--until", type=dt.datetime.fromisoformat, help="take rows before this time")
+    parser.add_argument("--option", action="append", metavar="NAME=VALUE", help="store setting")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -47,10 +55,20 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.data_dir:
         parser.error("give a job name from --list and a data folder")
+    given = {
+        "tables": args.tables,
+        "since": args.since,
+        "until": args.until,
+        "options": dict(o.split("=", 1) for o in args.option or []),
+    }
+    given = {name: value for name, value in given.items() if value}
+    unknown = set(given) - set(inspect.signature(registry[args.job]).parameters)
+    if unknown:
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"eventweave-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    result = registry[args.job](spark, args.data_dir, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

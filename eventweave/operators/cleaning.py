@@ -20,16 +20,17 @@ reducers, because the event time is part of the key.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweave.functions.parsing import parse_int, parse_timestamp
 from eventweave.functions.text import normalize_text
+from eventweave.sources.workspace import staged
 
 RAW_FIELDS = ("user_id_raw", "event_type_raw", "event_time_raw", "amount_raw")
 LANDING_FIELDS = ("ingested_at", "source_file")
@@ -122,23 +123,30 @@ def type_and_flag(
     return flag_valid(fill_defaults(typed, {"amount": 0}))
 
 
-def _check_outputs_not_inputs(raw: DataFrame, outputs: Sequence[str]) -> None:
-    """Refuse to overwrite a location the input is read from.
+def _input_roots(df: DataFrame) -> list[str]:
+    """The files and folders that ``df`` was told to read."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots: list[str] = []
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        if leaf.getClass().getSimpleName() == "LogicalRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(i).toUri().toString() for i in range(paths.size())]
+    return roots
 
-    Spark's own check does not apply here because the writes read the
-    persisted rows, so an overwrite of an input folder would delete the
-    input before it is read.
-    """
 
-    def location(uri: str) -> str:
-        parts = urlsplit(uri)
-        return unquote(f"/{parts.netloc}/{parts.path}").replace("//", "/").replace("//", "/").rstrip("/")
+def _location(uri: str) -> str:
+    """``uri`` without scheme, encoded characters and repeated slashes."""
+    parts = urlsplit(uri)
+    return re.sub("/+", "/", unquote(f"/{parts.netloc}/{parts.path}/"))
 
-    inputs = [location(f) for f in raw.inputFiles()]
-    for out in outputs:
-        base = location(out)
-        if any(f == base or f.startswith(base + "/") for f in inputs):
-            raise ValueError(f"output location {out!r} is also an input")
+
+def _check_outputs_not_inputs(raw: DataFrame, outputs: Sequence[str]) -> None:
+    """Refuse outputs that equal, hold or lie in a location the input is read from."""
+    inputs = [_location(root) for root in _input_roots(raw)]
+    for uri in outputs:
+        out = _location(uri)
+        if any(i.startswith(out) or out.startswith(i) for i in inputs):
+            raise ValueError(f"output location {uri!r} overlaps an input")
 
 
 @dataclass(frozen=True)
@@ -163,62 +171,25 @@ def publish(
     quarantine_uri: str,
     options: Mapping[str, str] | None = None,
     time_format: str | None = None,
-    quarantine_partition: str | None = None,
-    valid_by_day: bool = False,
 ) -> CleanResult:
     """Clean ``raw`` and write both outputs as Parquet, replacing targets.
 
-    The flagged rows are persisted (memory, spilling to disk) so both
-    writes see the same reading of the input; the cache is released when
-    both writes are done, even on failure.  An output location that the
-    input is read from is refused.  When ``quarantine_partition``
-    is given, the quarantine is written under a ``load=<value>``
-    sub-partition and only that partition is replaced, which makes a later
-    incremental load of the same slice idempotent.  With ``valid_by_day``
-    the valid rows are partitioned by ``event_date`` (the day of
-    ``event_ts``), so later merges read only the days they touch.
-    Returns the datasets as read back from storage, without those
-    partition columns.
+    The flagged rows are stored in the shared folder first, so both writes
+    see the same reading of the input.  An output location that overlaps the
+    input is refused.  Returns the datasets as read back.
     """
     _check_outputs_not_inputs(raw, [valid_uri, quarantine_uri])
     opts = dict(options or {})
-    result = clean_events(raw, time_format=time_format)
-    flagged = result.flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid, quarantine = split_valid(flagged)
-        deduped = deduplicate(valid, TYPED_FIELDS)
-        vwriter = deduped.write.options(**opts)
-        if valid_by_day:
-            # Rebalance on the day so each day gets a few right-sized files
-            # (large days split over tasks, small ones merged) instead of one
-            # file from every task.
-            by_day = deduped.withColumn(DAY, F.to_date("event_ts")).hint("rebalance", DAY)
-            vwriter = by_day.write.options(**opts).partitionBy(DAY)
-        vwriter.mode("overwrite").parquet(valid_uri)
-        qwriter = quarantine.write.options(**opts)
-        if quarantine_partition is not None:
-            quarantine = quarantine.withColumn("load", F.lit(quarantine_partition))
-            qwriter = (
-                quarantine.write.options(**opts)
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("load")
-            )
-        qwriter.mode("overwrite").parquet(quarantine_uri)
-    finally:
-        flagged.unpersist()
-    spark = raw.sparkSession
-    valid_schema = TYPED_SCHEMA + (f", {DAY} date" if valid_by_day else "")
-    quarantine_schema = QUARANTINE_SCHEMA + (
-        ", load string" if quarantine_partition is not None else ""
-    )
-    valid_back = spark.read.options(**opts).schema(valid_schema).parquet(valid_uri)
-    quarantine_back = (
-        spark.read.options(**opts).schema(quarantine_schema).parquet(quarantine_uri)
-    )
+    flagged = type_and_flag(raw, time_format=time_format)
+    with staged(flagged, "flagged") as rows:
+        valid, quarantine = split_valid(rows)
+        deduplicate(valid, TYPED_FIELDS).write.options(**opts).mode("overwrite").parquet(valid_uri)
+        quarantine.write.options(**opts).mode("overwrite").parquet(quarantine_uri)
+    reader = raw.sparkSession.read.options(**opts)
     return CleanResult(
-        flagged=result.flagged,
-        valid=valid_back.drop(DAY),
-        quarantine=quarantine_back.drop("load"),
+        flagged=flagged,
+        valid=reader.schema(TYPED_SCHEMA).parquet(valid_uri),
+        quarantine=reader.schema(QUARANTINE_SCHEMA).parquet(quarantine_uri),
     )
 
 

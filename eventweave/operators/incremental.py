@@ -1,38 +1,43 @@
-"""Incremental maintenance of published tables without full rebuilds.
-
-Clean events (``merge_clean_increment``): new raw lines are cleaned; their
-valid rows are inserted into the valid table only when absent (an anti
-join on all four typed columns), and their quarantined rows replace the
-quarantine partition ``load=<load_id>``.  When the valid table is
-partitioned by event day, only the days from the increment's first to its
-last are read for the anti join: the increment is materialised first, and
-these two days filter the table's day partitions at planning time, so a
-merge does not read the whole history.  Both steps are idempotent, so
-rerunning an increment changes nothing, and a run that fails part-way is
-completed by running it again.  The increment's results are materialised
-(checkpointed to shared storage) before either table is touched, so a
-failure while cleaning leaves both tables as they were.
-
-Current profiles (``upsert_profiles``): the table is partitioned into hash
-buckets of ``user_id``.  Only buckets that receive incoming rows are
-rebuilt: their current rows and the incoming rows are reduced to the
-latest profile per user, materialised, and written back with dynamic
-partition overwrite, which swaps in just those buckets at commit.
+"""Keep clean events, quarantine, profiles and the market report up to date.
+
+All tables live in one :class:`eventweave.sources.run_tables.RunTables`, and a
+run changes all of them or none:
+
+* ``valid``: distinct valid events, partitioned by event day.  New rows are
+  compared only with the days from their first to their last.
+* ``quarantine``: every invalid line, typed and with its raw text.
+* ``activity``: per run, events and purchases of each user and day among the
+  rows new in ``valid``.  The report sums these, not the events.
+* ``profiles``: the current profile of every user that a run brought; a
+  user's row is the latest over all runs, so a run writes only its own users.
+* ``market_report``: replaced by each refresh.
+
+Raw lines are taken by landing time.  Each run records how far it came, and
+the next one starts there, so a repeated run finds nothing new.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweave.operators import cleaning as C
 from eventweave.operators.dimensions import latest_profiles
-from eventweave.operators.layout import cut_lineage
+from eventweave.operators.repair import reread_fields
+from eventweave.sources.run_tables import RunTables
+from eventweave.sources.tables import SCHEMAS
+from eventweave.sources.workspace import staged
 
-LOAD_COLUMN = "load"
-BUCKET_COLUMN = "bucket"
+VALID = f"{C.TYPED_SCHEMA}, {C.DAY} date"
+QUARANTINE = f"{SCHEMAS['raw_events']}, {C.QUARANTINE_SCHEMA}"
+ACTIVITY = "user_id int, event_day date, events bigint, purchases bigint, purchase_amount bigint"
+REPORT = "event_day date, country_id int, events bigint, purchases bigint, purchase_amount bigint"
+
+
+def _time(value: dt.datetime):
+    return F.lit(value).cast("timestamp_ntz")
 
 
 def touched_days(existing: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -45,109 +50,139 @@ def touched_days(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return existing.filter(F.col(C.DAY).between(F.lit(first), F.lit(last)))
 
 
-def merge_clean_increment(
-    raw_increment: DataFrame,
-    valid_uri: str,
-    quarantine_uri: str,
-    load_id: str,
-    options: Mapping[str, str] | None = None,
-    valid_by_day: bool = False,
+def _add_valid(tables: RunTables, run: str, rows: DataFrame) -> DataFrame:
+    """Write the distinct typed ``rows`` that ``valid`` lacks, and their activity."""
+    distinct = C.deduplicate(rows, C.TYPED_FIELDS).withColumn(C.DAY, F.to_date("event_ts"))
+    with staged(distinct, "incoming") as incoming:
+        existing = touched_days(tables.read("valid", VALID), incoming)
+        new = incoming.join(existing, [*C.TYPED_FIELDS, C.DAY], "left_anti")
+        # One or a few right-sized files per day, not one from every task.
+        tables.write(new.hint("rebalance", C.DAY), "valid", run, [C.DAY])
+    reader = tables.spark.read.options(**tables.options).schema(VALID)
+    new = reader.parquet(f"{tables.root}/valid/run={run}")
+    bought = F.col("event_type") == "purchase"
+    activity = new.groupBy("user_id", F.col(C.DAY).alias("event_day")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(bought).alias("purchases"),
+        F.coalesce(F.sum(F.when(bought, F.col("amount").cast("bigint"))), F.lit(0)).alias("purchase_amount"),
+    )
+    tables.write(activity, "activity", run)
+    return new.select(*C.TYPED_FIELDS)
+
+
+def _add_lines(
+    tables: RunTables, run: str, raw: DataFrame, since: dt.datetime | None, until: dt.datetime | None
+) -> dt.datetime | None:
+    """Write what the raw lines landed in [since, until) add; return the end reached."""
+    start = max((t for t in (since, tables.through()) if t), default=None)
+    if start:
+        raw = raw.filter(F.col("ingested_at") >= _time(start))
+    if until is None:
+        newest = raw.agg(F.max("ingested_at")).first()[0]
+        until = newest + dt.timedelta(microseconds=1) if newest else start
+    if until:
+        raw = raw.filter(F.col("ingested_at") < _time(until))
+    flagged = C.type_and_flag(raw, keep=(*C.RAW_FIELDS, *C.LANDING_FIELDS))
+    valid, quarantine = C.split_valid(flagged)
+    tables.write(quarantine, "quarantine", run)
+    _add_valid(tables, run, valid.select(*C.TYPED_FIELDS))
+    return until
+
+
+def merge_raw_lines(
+    tables: RunTables,
+    raw: DataFrame,
+    since: dt.datetime | None = None,
+    until: dt.datetime | None = None,
 ) -> DataFrame:
-    """Merge newly landed raw lines into existing valid and quarantine tables.
+    """Add raw lines landed in [since, until) that no earlier run took in.
 
-    The quarantine table is partitioned by ``load`` (as written by
-    :func:`eventweave.operators.cleaning.publish` with
-    ``quarantine_partition``); ``load_id`` names this increment.  Pass
-    ``valid_by_day`` when the valid table was published with it.  Returns
-    the valid table after the merge.
+    Without ``until``, all lines present are taken.  Returns the valid events.
     """
-    spark = raw_increment.sparkSession
-    opts = dict(options or {})
-    result = C.clean_events(raw_increment)
-    by_day = valid_by_day
-    valid_schema = C.TYPED_SCHEMA + (f", {C.DAY} date" if by_day else "")
-    existing = spark.read.options(**opts).schema(valid_schema).parquet(valid_uri)
-    incoming = result.valid
-    keys = list(C.TYPED_FIELDS)
-    if by_day:
-        incoming = cut_lineage(incoming.withColumn(C.DAY, F.to_date("event_ts")))
-        existing = touched_days(existing, incoming)
-        keys.append(C.DAY)
-    new_valid = incoming.join(existing.select(*keys), keys, "left_anti")
-    quarantine = result.quarantine.withColumn(LOAD_COLUMN, F.lit(load_id))
-    (
-        quarantine.write.mode("overwrite")
-        .options(**opts)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_COLUMN)
-        .parquet(quarantine_uri)
-    )
-    writer = new_valid.write.mode("append").options(**opts)
-    if by_day:
-        writer = new_valid.hint("rebalance", C.DAY).write.mode("append").options(**opts)
-        writer = writer.partitionBy(C.DAY)
-    writer.parquet(valid_uri)
-    return spark.read.options(**opts).schema(valid_schema).parquet(valid_uri).drop(C.DAY)
+    run = tables.new_run()
+    through = _add_lines(tables, run, raw, since, until)
+    tables.commit(run, ["valid", "quarantine", "activity"], through=through)
+    return read_valid(tables)
 
 
-def read_quarantine(spark, quarantine_uri: str) -> DataFrame:
-    """The quarantine table without its load partition column."""
-    schema = f"{C.QUARANTINE_SCHEMA}, {LOAD_COLUMN} string"
-    return spark.read.schema(schema).parquet(quarantine_uri).drop(LOAD_COLUMN)
+def read_valid(tables: RunTables) -> DataFrame:
+    """All valid events, each once."""
+    return tables.read("valid", VALID).select(*C.TYPED_FIELDS)
 
 
-def profile_bucket(buckets: int):
-    """Hash bucket of ``user_id`` used to partition the current-profile table."""
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets))
+def read_quarantine(tables: RunTables) -> DataFrame:
+    """All quarantined lines as typed, repeats included."""
+    return tables.read("quarantine", QUARANTINE).select(*C.TYPED_FIELDS, C.FLAG)
 
 
-def _by_bucket(df: DataFrame) -> DataFrame:
-    """Group rows by bucket before a bucket-partitioned write, so each bucket
-    folder gets a few right-sized files rather than one from every task;
-    adaptive execution splits a large bucket over several tasks."""
-    return df.hint("rebalance", BUCKET_COLUMN)
+def upsert_profiles(tables: RunTables, incoming: DataFrame) -> DataFrame:
+    """Add new users, and replace those whose incoming row is later; return all."""
+    run = tables.new_run()
+    tables.write(latest_profiles(incoming), "profiles", run)
+    tables.commit(run, ["profiles"])
+    return read_profiles(tables)
 
 
-def write_profiles(profiles: DataFrame, uri: str, buckets: int = 64) -> None:
-    """Write a current-profile table partitioned into hash buckets."""
-    (
-        _by_bucket(profiles.withColumn(BUCKET_COLUMN, profile_bucket(buckets)))
-        .write.mode("overwrite")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(uri)
-    )
+def read_profiles(tables: RunTables, run: str | None = None) -> DataFrame:
+    """One current profile per user."""
+    return latest_profiles(tables.read("profiles", SCHEMAS["users"], run))
 
 
-def upsert_profiles(
-    incoming: DataFrame, current_uri: str, buckets: int = 64
+def refresh_market_report(
+    tables: RunTables,
+    raw: DataFrame,
+    users: DataFrame,
+    since: dt.datetime | None = None,
+    until: dt.datetime | None = None,
 ) -> DataFrame:
-    """Upsert user profile rows into the bucketed current-profile table.
+    """Take in new raw lines and profiles, and bring the daily market report up to date.
 
-    A user's row is replaced when an incoming row wins under the
-    current-profile order; new users are inserted.  Returns the table.
+    A user's earlier events count for the user's current market, so the report
+    is made anew from the activity of all runs.
     """
-    spark = incoming.sparkSession
-    tagged = incoming.withColumn(BUCKET_COLUMN, profile_bucket(buckets))
-    touched = tagged.select(BUCKET_COLUMN).distinct()
-    current = spark.read.parquet(current_uri).join(
-        F.broadcast(touched), BUCKET_COLUMN, "left_semi"
+    run = tables.new_run()
+    if since:
+        users = users.filter(F.col("updated_at") >= _time(since))
+    if until:
+        users = users.filter(F.col("updated_at") < _time(until))
+    through = _add_lines(tables, run, raw, since, until)
+    tables.write(latest_profiles(users), "profiles", run)
+    per_user = (
+        tables.read("activity", ACTIVITY, run)
+        .groupBy(F.col("user_id").cast("bigint").alias("user_id"), "event_day")
+        .agg(*[F.sum(c).alias(c) for c in ("events", "purchases", "purchase_amount")])
     )
-    combined = current.unionByName(tagged)
-    rebuilt = cut_lineage(
-        latest_profiles(combined.drop(BUCKET_COLUMN)).withColumn(
-            BUCKET_COLUMN, profile_bucket(buckets)
-        )
+    markets = read_profiles(tables, run).select("user_id", "country_id")
+    report = (
+        per_user.join(markets, "user_id", "left")
+        .groupBy("event_day", "country_id")
+        .agg(*[F.sum(c).alias(c) for c in ("events", "purchases", "purchase_amount")])
     )
-    (
-        _by_bucket(rebuilt)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(current_uri)
+    tables.write(report, "market_report", run)
+    tables.commit(
+        run,
+        ["valid", "quarantine", "activity", "profiles", "market_report"],
+        replaced=["market_report"],
+        through=through,
     )
-    return read_profiles(spark, current_uri)
+    return tables.read("market_report", REPORT)
+
 
+def repair_quarantine(tables: RunTables) -> DataFrame:
+    """Move lines that a second, wider reading makes valid out of quarantine.
 
-def read_profiles(spark, uri: str) -> DataFrame:
-    """The current-profile table without its bucket column."""
-    return spark.read.parquet(uri).drop(BUCKET_COLUMN)
+    Returns the events that ``valid`` lacked.  Lines that stay are written
+    anew, so the quarantine holds each of them as before.
+    """
+    run = tables.new_run()
+    reread = reread_fields(tables.read("quarantine", QUARANTINE))
+    repaired, left = C.split_valid(C.flag_valid(reread))
+    # Lines that stay keep the values of their first reading.
+    unread = left.drop("user_id", "event_ts").withColumnsRenamed(
+        {"first_user_id": "user_id", "first_event_ts": "event_ts"}
+    )
+    columns = tables.read("quarantine", QUARANTINE).columns
+    tables.write(unread.select(*columns), "quarantine", run)
+    added = _add_valid(tables, run, repaired.select(*C.TYPED_FIELDS))
+    tables.commit(run, ["valid", "quarantine", "activity"], replaced=["quarantine"])
+    return added

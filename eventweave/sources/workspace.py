@@ -10,6 +10,8 @@ beneath it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,3 +63,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     uri = new_run_dir(df.sparkSession, name)
     df.write.parquet(uri)
     return df.sparkSession.read.schema(df.schema).parquet(uri)
+
+
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for steps that end with the block; then the folder goes."""
+    spark = df.sparkSession
+    uri = new_run_dir(spark, name)
+    try:
+        df.write.parquet(uri)
+        yield spark.read.schema(df.schema).parquet(uri)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

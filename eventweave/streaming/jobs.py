@@ -29,9 +29,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from eventweave.operators import cleaning as C
-from eventweave.operators.aggregates import count_by
+from eventweave.operators.aggregates import count_by, count_through_join
 from eventweave.operators.dimensions import earliest_per_key
 from eventweave.operators.joins import enrich
+from eventweave.operators.layout import reused
 from eventweave.sources.tables import SCHEMAS
 
 BATCH_COLUMN = "batch"
@@ -74,6 +75,17 @@ def _append_parquet(
     return _start(writer, available_now, interval)
 
 
+def _write_batch(rows: DataFrame, uri: str, batch_id: int) -> None:
+    """Write a micro-batch's rows as its own partition, replacing an earlier try."""
+    (
+        rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(uri)
+    )
+
+
 def _replace_each_batch(
     df: DataFrame, path: str, checkpoint: str, name: str, available_now: bool, interval: str
 ) -> StreamingQuery:
@@ -159,15 +171,28 @@ def start_country_type_counts(
 ) -> StreamingQuery:
     """Keep joined-event counts per (market id, type) current.
 
-    Each event is inner-joined to the ``users`` table as read when the job
-    starts; one joined row per matching profile row is counted.
+    Each event counts once per row of its user in ``users``, as read when the
+    job starts.  A micro-batch is counted per user before the join, so a very
+    active user joins as a few rows, and writes its counts to its own
+    ``batch=<id>`` partition, which a replay replaces.
+    :func:`read_country_type_counts` sums the partitions.
     """
     events = read_landing(spark, landing_uri, "app_events", max_files_per_trigger)
-    joined = enrich(events, users.select("user_id", "country_id"), "user_id", "inner")
-    counts = count_by(joined, ["country_id", "event_type"])
-    return _replace_each_batch(
-        counts, output_uri, checkpoint_uri, None, available_now, interval
-    )
+    markets = users.select("user_id", "country_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        joins = [(markets, "user_id", "inner", False)]
+        keys = ["country_id", "event_type"]
+        _write_batch(count_through_join(batch, ["event_type"], joins, keys), output_uri, batch_id)
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint_uri).foreachBatch(write)
+    return _start(writer, available_now, interval)
+
+
+def read_country_type_counts(spark: SparkSession, output_uri: str) -> DataFrame:
+    """Joined events per (market id, type) over all micro-batches so far."""
+    counts = spark.read.parquet(output_uri)
+    return counts.groupBy("country_id", "event_type").agg(F.sum("cnt").alias("cnt"))
 
 
 def start_enrich_events(
@@ -192,16 +217,15 @@ def start_enrich_events(
     )
 
 
-def first_copies(batch: DataFrame, emitted: DataFrame | None) -> DataFrame:
-    """The earliest-received copy of each event id not emitted before.
+def not_emitted(firsts: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Rows of ``firsts`` whose event id is not among the ``emitted`` ones.
 
-    Emitted ids are unique by construction, so they are read as they are
-    (only the ``event_id`` column) without a distinct.
+    The emitted ids are first reduced to those of the micro-batch.  While that
+    is small, Spark broadcasts it, and the history is read but not shuffled.
     """
-    firsts = earliest_per_key(batch, ["event_id"], ["received_at"])
-    if emitted is None:
-        return firsts
-    return firsts.join(emitted.select("event_id"), "event_id", "left_anti")
+    ids = firsts.select("event_id")
+    seen = emitted.select("event_id").join(ids, "event_id", "left_semi")
+    return firsts.join(seen, "event_id", "left_anti")
 
 
 def start_dedupe_events(
@@ -234,14 +258,9 @@ def start_dedupe_events(
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
             emitted = None
-        new = first_copies(batch, emitted).select(*columns)
-        (
-            new.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(output_uri)
-        )
+        with reused(earliest_per_key(batch, ["event_id"], ["received_at"])) as firsts:
+            new = firsts if emitted is None else not_emitted(firsts, emitted)
+            _write_batch(new.select(*columns), output_uri, batch_id)
 
     writer = (
         events.writeStream.option("checkpointLocation", checkpoint_uri).foreachBatch(write)

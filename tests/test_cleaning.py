@@ -121,7 +121,7 @@ def test_publish_rejects_an_output_that_is_the_single_input_file(spark, scratch)
     file = next(Path(f"{scratch}/raw feed").glob("*.parquet"))
     before = file.read_bytes()
     for spelling in (str(file), f"file:{file}", f"file://{file}".replace(" ", "%20")):
-        with pytest.raises(ValueError, match="also an input"):
+        with pytest.raises(ValueError, match="overlaps an input"):
             C.publish(spark.read.parquet(str(file)), spelling, f"{scratch}/q")
     assert file.read_bytes() == before
 

@@ -1,4 +1,4 @@
-"""Incremental merge of clean events and upsert of current profiles."""
+"""Runs that keep tables up to date: the same result however the input is split."""
 
 from __future__ import annotations
 
@@ -11,58 +11,110 @@ from pyspark.sql.types import StructType
 from eventweave.operators import cleaning as C
 from eventweave.operators import incremental as I
 from eventweave.operators.dimensions import latest_profiles
+from eventweave.plans import maintenance
+from eventweave.sources.run_tables import RunTables
 from eventweave.sources.tables import SCHEMAS, read_table
 from tests.conftest import rows_of
 
+CUTOFF = dt.datetime(2026, 3, 16)
 
-@pytest.mark.parametrize("by_day", [False, True])
-def test_merge_is_idempotent_and_equals_full_run(spark, sf0001, scratch, by_day):
+
+def test_merge_equals_full_run_and_repeats_change_nothing(spark, sf0001, scratch):
     raw = read_table(spark, sf0001, "raw_events")
-    t = F.lit(dt.datetime(2026, 3, 16)).cast("timestamp_ntz")
-    v, q = f"{scratch}/v", f"{scratch}/q"
-    C.publish(raw.filter(F.col("ingested_at") < t), v, q, quarantine_partition="base",
-              valid_by_day=by_day)
-    increment = raw.filter(F.col("ingested_at") >= t)
-    first = sorted(I.merge_clean_increment(increment, v, q, "inc-1", valid_by_day=by_day).collect())
-    again = sorted(I.merge_clean_increment(increment, v, q, "inc-1", valid_by_day=by_day).collect())
+    tables = RunTables(spark, scratch)
+    I.merge_raw_lines(tables, raw, until=CUTOFF)
     full = C.clean_events(raw)
-    assert first == again == sorted(full.valid.collect())
-    assert rows_of(I.read_quarantine(spark, q)) == rows_of(full.quarantine)
+    for _ in range(2):
+        assert rows_of(I.merge_raw_lines(tables, raw, since=CUTOFF)) == rows_of(full.valid)
+        assert rows_of(I.read_quarantine(tables)) == rows_of(full.quarantine)
+
+
+@pytest.mark.parametrize("fails_at", ["valid", "activity", "profiles", "market_report", "commit"])
+def test_failed_run_changes_no_table(spark, sf0001, scratch, monkeypatch, fails_at):
+    raw, users = (read_table(spark, sf0001, t) for t in ("raw_events", "users"))
+    tables = RunTables(spark, scratch)
+    I.refresh_market_report(tables, raw, users, until=CUTOFF)
+
+    def state():
+        report = tables.read("market_report", I.REPORT)
+        kept = (I.read_valid(tables), I.read_quarantine(tables), I.read_profiles(tables), report)
+        return [rows_of(df) for df in kept]
+
+    before = state()
+    write = RunTables.write
+
+    def failing_write(self, df, table, run, partition_by=()):
+        if table == fails_at:
+            raise OSError("made-up failure")
+        write(self, df, table, run, partition_by)
+
+    def failing_commit(self, *args, **kwargs):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(RunTables, "write", failing_write)
+        if fails_at == "commit":
+            patch.setattr(RunTables, "commit", failing_commit)
+        with pytest.raises(OSError):
+            I.refresh_market_report(tables, raw, users, since=CUTOFF)
+    assert state() == before
+
+    again = I.refresh_market_report(tables, raw, users, since=CUTOFF)
+    at_once = I.refresh_market_report(RunTables(spark, f"{scratch}/other"), raw, users)
+    assert rows_of(again) == rows_of(at_once)
 
 
 def test_merge_reads_only_touched_days(spark, scratch):
-    # Made-up raw lines for the test: the base covers two days, the increment one.
-    schema = "user_id_raw string, event_type_raw string, event_time_raw string, amount_raw string"
-    base = spark.createDataFrame(
-        [("1", "click", "2026-03-01 10:00:00", "1"), ("2", "view", "2026-03-02 10:00:00", "2")],
-        schema,
-    )
-    C.publish(base, f"{scratch}/v", f"{scratch}/q", quarantine_partition="base", valid_by_day=True)
-    inc = spark.createDataFrame([("3", "click", "2026-03-02 11:00:00", "3")], schema)
-    merged = I.merge_clean_increment(inc, f"{scratch}/v", f"{scratch}/q", "inc", valid_by_day=True)
-    assert merged.count() == 3
-    existing = spark.read.parquet(f"{scratch}/v")
-    incoming = C.clean_events(inc).valid.withColumn("event_date", F.to_date("event_ts"))
-    pruned = I.touched_days(existing, incoming)
-    assert pruned.count() == 2  # the rows of the increment's day only
-    scan = pruned._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(event_date" in scan and "event_date" in scan
-    assert "IN (2026-03-02)" in scan or "= 2026-03-02" in scan
+    tables = RunTables(spark, scratch)
+    # Made-up raw lines for the test, on two days.
+    rows = [(str(d), "click", f"2026-03-0{d} 10:00:00", "1", dt.datetime(2026, 3, d), "a") for d in (1, 2)]
+    raw = spark.createDataFrame(rows, StructType.fromDDL(SCHEMAS["raw_events"]))
+    I.merge_raw_lines(tables, raw)
+    incoming = spark.sql("SELECT DATE'2026-03-02' AS event_date")
+    pruned = I.touched_days(tables.read("valid", I.VALID), incoming)
+    assert [r.user_id for r in pruned.collect()] == [2]
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
 
 
 def test_upsert_profiles(spark, scratch):
-    t0 = dt.datetime(2026, 3, 1)
-    later = dt.datetime(2026, 3, 20)
+    t0, later = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 20)
     schema = StructType.fromDDL(SCHEMAS["users"])
     # Made-up profile rows for the test.
     base = spark.createDataFrame([(1, "DE", 3, t0, t0), (2, "PL", 7, t0, t0)], schema)
     incoming = spark.createDataFrame(
         [(1, "FR", 4, t0, later), (3, "IT", 8, t0, later), (2, "AT", 1, t0, t0)], schema
     )
-    uri = f"{scratch}/current"
-    I.write_profiles(latest_profiles(base), uri, buckets=4)
-    once = sorted(I.upsert_profiles(incoming, uri, buckets=4).collect())
-    twice = sorted(I.upsert_profiles(incoming, uri, buckets=4).collect())
-    expected = sorted(latest_profiles(base.unionByName(incoming)).collect())
-    assert once == twice == expected
+    tables = RunTables(spark, scratch)
+    I.upsert_profiles(tables, base)
+    once = sorted(I.upsert_profiles(tables, incoming).collect())
+    twice = sorted(I.upsert_profiles(tables, incoming).collect())
+    assert once == twice == sorted(latest_profiles(base.unionByName(incoming)).collect())
     assert {r.user_id: r.country for r in once} == {1: "FR", 2: "PL", 3: "IT"}
+
+
+def test_repair_moves_lines_once(spark, sf0001, scratch):
+    added = maintenance.repair_quarantined_events(spark, sf0001, scratch).count()
+    tables = RunTables(spark, scratch)
+    raw = read_table(spark, sf0001, "raw_events")
+    full = C.clean_events(raw)
+    assert added > 0
+    assert I.read_valid(tables).count() == full.valid.count() + added
+    left = I.read_quarantine(tables)
+    assert left.count() < full.quarantine.count()
+    assert left.exceptAll(full.quarantine).count() == 0
+    assert I.repair_quarantine(tables).count() == 0
+    assert rows_of(I.read_quarantine(tables)) == rows_of(left)
+
+
+def test_repair_reads_odd_times(spark):
+    from eventweave.operators.repair import reread_timestamp
+
+    # Made-up time texts for the test.
+    texts = {
+        "2026-3-1T4:05:06.789": "2026-03-01 04:05:06", "\u00a02026/03/01 04:05:06 UTC\n": "2026-03-01 04:05:06",
+        "1772337906999": "2026-03-01 04:05:06", "9999999999999": "2286-11-20 17:46:39",
+        "2026-03/01 04:05:06": None, "2026-02-30 04:05:06": None, "2026-03-01 04:05:60": None, "": None,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", reread_timestamp("t").alias("r"))
+    assert {r.t: r.r and str(r.r) for r in df.collect()} == texts

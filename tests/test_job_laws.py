@@ -112,6 +112,13 @@ def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):
     assert "events_by_country" in jobs() and "clean_events_publish" in jobs()
     assert main(["events_by_country", sf0001, "--out", f"{scratch}/ebc"]) == 0
     assert spark.read.parquet(f"{scratch}/ebc").columns == ["country_name", "event_type", "cnt"]
+    tables = f"{scratch}/tables"
+    refresh = ["refresh_market_report", sf0001, "--tables", tables, "--out", f"{scratch}/report"]
+    assert main([*refresh, "--until", "2026-03-16"]) == 0
+    before = spark.read.parquet(f"{scratch}/report").agg(F.sum("events")).first()[0]
+    assert main([*refresh, "--since", "2026-03-16"]) == 0
+    after = spark.read.parquet(f"{scratch}/report").agg(F.sum("events")).first()[0]
+    assert before < after == cleaning.clean_events_publish(spark, sf0001).count()
     assert main(["--list"]) == 0
     assert "late_lines_by_day" in capsys.readouterr().out
 

@@ -99,7 +99,7 @@ def test_count_and_enrich_streams(spark, scratch):
     joined = events.join(users, "user_id", "inner")
     expected = {(r.country_id, r.event_type): r["count"]
                 for r in joined.groupBy("country_id", "event_type").count().collect()}
-    got = {(r.country_id, r.event_type): r.cnt for r in spark.read.parquet(f"{scratch}/ct").collect()}
+    got = {(r.country_id, r.event_type): r.cnt for r in jobs.read_country_type_counts(spark, f"{scratch}/ct").collect()}
     assert got == expected
     assert spark.read.parquet(f"{scratch}/enriched").count() == events.join(users, "user_id", "left").count()
 

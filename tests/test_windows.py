@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from eventweave.functions import parse_timestamp
 from eventweave.operators.aggregates import top_per_group
-from eventweave.operators.prefix import ordered_running
-from eventweave.operators.windows import dense_rank_within, number_rows, running_total
+from eventweave.operators.prefix import dense_rank_desc, ordered_running
 
 # Made up for the test: amounts tie for user 8, and user 9 starts with a refund.
 TX = [
@@ -23,13 +22,8 @@ def tx(spark):
 
 def test_running_number_rank(spark):
     df = tx(spark)
-    order = [F.col("ts")]
-    out = dense_rank_within(
-        number_rows(running_total(df, ["user_id"], order, "amount", "running"), ["user_id"], order),
-        ["user_id"],
-        [F.col("amount").desc()],
-        "rank",
-    )
+    running = ordered_running(df, ["user_id"], ["ts"], "amount", "running")
+    out = dense_rank_desc(running, ["user_id"], "amount", "rank")
     got = sorted((r.user_id, r.amount, r.running, r.row_number, r.rank) for r in out.collect())
     assert got == [
         (8, 40, 105, 2, 2), (8, 40, 145, 3, 2), (8, 65, 65, 1, 1),
