@@ -36,9 +36,18 @@ def features_of(word: str) -> tuple[str, ...]:
     return (word, *(word[:n] + "-" for n in (4, 5) if len(word) >= n))
 
 
+def with_repeats(features: Counter) -> set[str]:
+    """The features, and with a ``+`` those beginnings that several words share.
+
+    In a long text one word may begin like a telling one by chance.
+    """
+    return {*features, *(f + "+" for f, n in features.items() if n > 1)}
+
+
 def text_features(text: str) -> set[str]:
     """The distinct features of a text."""
-    return {f for word in set(WORD.findall(text.lower())) for f in features_of(word)}
+    words = set(WORD.findall(text.lower()))
+    return with_repeats(Counter(f for word in words for f in features_of(word)))
 
 
 def sentence_counts(texts: list[str]) -> tuple[Counter, int]:
@@ -66,7 +75,8 @@ def telling_features(
     odds = np.log(a / (all_p + 1 - a)) - np.log(b / (all_u + 1 - b))
     z = odds / np.sqrt(1 / a + 1 / b)
     order = [i for i in np.argsort(-z, kind="stable")[:most] if z[i] >= least_z]
-    return [names[i] for i in order]
+    found = dict.fromkeys(names[i] for i in order)
+    return [*dict.fromkeys([*found, *(f + "+" for f in found if f.endswith("-"))])]
 
 
 def fit(
@@ -120,8 +130,8 @@ def _scores(weights: Mapping[str, float], bias: float):
                 for word in words:
                     if word not in known:
                         known[word] = tuple(f for f in features_of(word) if f in weights)
-                found = {f for word in words for f in known[word]}
-                scores.append(bias + sum(weights[f] for f in sorted(found)))
+                found = with_repeats(Counter(f for word in words for f in known[word]))
+                scores.append(bias + sum(weights.get(f, 0.0) for f in sorted(found)))
             scores = 1 / (1 + np.exp(-np.clip(scores, -60, 60)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], batch["held_out"], pa.array(scores, pa.float64())],
