@@ -6,8 +6,8 @@ on clean text is that on unlabelled text minus the share's risk on positives.
 A flexible model can push this difference below zero, which means that it has
 learnt the sample by heart; steps then go back up instead.
 
-The model is linear over the presence of words and word beginnings that stand
-out in the positives.  It is fitted in numpy on bounded samples, and every
+The model is linear over words that stand out in the positives and over how
+densely such word beginnings occur.  It is fitted in numpy on bounded samples, and every
 document is scored where it lies.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ WORD = re.compile(r"[^\W\d_]+")
 SENTENCE_END = re.compile(r"[.!?\n]+")
 KNOWN_WORDS = 400_000
 LEAST_Z = 4.5
+STRETCH = 50  # words in which one telling beginning counts fully
 
 
 def features_of(word: str) -> tuple[str, ...]:
@@ -36,30 +37,43 @@ def features_of(word: str) -> tuple[str, ...]:
     return (word, *(word[:n] + "-" for n in (4, 5) if len(word) >= n))
 
 
-def with_repeats(features: Counter) -> set[str]:
-    """The features, and with a ``+`` those beginnings that several words share.
+def word_counts(text: str) -> Counter:
+    """In how many distinct sentences of a text each word occurs, in lower case."""
+    sentences = set(SENTENCE_END.split(text.lower()))
+    return Counter(word for sentence in sentences for word in set(WORD.findall(sentence)))
 
-    In a long text one word may begin like a telling one by chance.
-    """
-    return {*features, *(f + "+" for f, n in features.items() if n > 1)}
 
+def text_features(
+    text: str, of_word: Callable[[str], tuple[str, ...]] = features_of
+) -> dict[str, float]:
+    """The features of a text with values up to 1.
 
-def text_features(text: str) -> set[str]:
-    """The distinct features of a text."""
-    words = set(WORD.findall(text.lower()))
-    return with_repeats(Counter(f for word in words for f in features_of(word)))
+    A word counts fully wherever it occurs.  A beginning counts by how often it
+    occurs for the length of the text, since in a long text some words begin
+    like a telling one by chance.
+    """
+    words = word_counts(text)
+    found: Counter = Counter()
+    for word, n in words.items():
+        for feature in of_word(word):
+            found[feature] += n
+    usual = STRETCH / (words.total() + STRETCH)
+    return {f: min(1.0, n * usual) if f.endswith("-") else 1.0 for f, n in found.items()}
 
 
 def sentence_counts(texts: list[str]) -> tuple[Counter, int]:
-    """In how many distinct sentences each feature occurs, and how many there are.
+    """In how many distinct sentences each feature occurs, and the words in all of them.
 
     Copied passages count once, so their words don't pass for a pattern.
     """
     sentences = {part for text in texts for part in SENTENCE_END.split(text) if part}
     counts: Counter = Counter()
+    total = 0
     for sentence in sentences:
-        counts.update(text_features(sentence))
-    return counts, len(sentences)
+        words = set(WORD.findall(sentence.lower()))
+        total += len(words)
+        counts.update({f for word in words for f in features_of(word)})
+    return counts, total
 
 
 def telling_features(
@@ -75,8 +89,7 @@ def telling_features(
     odds = np.log(a / (all_p + 1 - a)) - np.log(b / (all_u + 1 - b))
     z = odds / np.sqrt(1 / a + 1 / b)
     order = [i for i in np.argsort(-z, kind="stable")[:most] if z[i] >= least_z]
-    found = dict.fromkeys(names[i] for i in order)
-    return [*dict.fromkeys([*found, *(f + "+" for f in found if f.endswith("-"))])]
+    return [names[i] for i in order]
 
 
 def fit(
@@ -95,7 +108,9 @@ def fit(
         out = np.zeros((len(texts), len(names) + 1), np.float32)
         out[:, -1] = 1
         for row, text in enumerate(texts):
-            out[row, [column[f] for f in text_features(text) if f in column]] = 1
+            for feature, value in text_features(text).items():
+                if feature in column:
+                    out[row, column[feature]] = value
         return out
 
     p, u = table(positive), table(unlabelled)
@@ -121,17 +136,19 @@ def fit(
 def _scores(weights: Mapping[str, float], bias: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[str, ...]] = {}
+
+        def telling(word: str) -> tuple[str, ...]:
+            if word not in known:
+                known[word] = tuple(f for f in features_of(word) if f in weights)
+            return known[word]
+
         for batch in batches:
             scores = []
             for text in batch["text"]:
-                words = set(WORD.findall(text.as_py().lower()))
                 if len(known) > KNOWN_WORDS:
                     known.clear()
-                for word in words:
-                    if word not in known:
-                        known[word] = tuple(f for f in features_of(word) if f in weights)
-                found = with_repeats(Counter(f for word in words for f in known[word]))
-                scores.append(bias + sum(weights.get(f, 0.0) for f in sorted(found)))
+                found = text_features(text.as_py(), telling)
+                scores.append(bias + sum(weights[f] * found[f] for f in sorted(found)))
             scores = 1 / (1 + np.exp(-np.clip(scores, -60, 60)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], batch["held_out"], pa.array(scores, pa.float64())],

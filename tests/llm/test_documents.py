@@ -87,11 +87,21 @@ def test_risk_estimator_separates_positives_hidden_in_unlabelled_text():
     weights, bias = fit([bad() for _ in range(150)], [bad() if i % 10 == 0 else clean() for i in range(1500)], 0.1)
     from eventweave.llm.toxicity import text_features
 
-    score = lambda text: 1 / (1 + np.exp(-bias - sum(weights.get(f, 0) for f in text_features(text))))
+    score = lambda text: 1 / (1 + np.exp(-bias - sum(weights.get(f, 0) * x for f, x in text_features(text).items())))
     assert np.mean([score(bad()) >= 0.3 for _ in range(300)]) > 0.95
     assert np.mean([score(clean()) >= 0.3 for _ in range(300)]) < 0.05
 
 
+def test_beginnings_count_by_density_and_repeated_lines_once():
+    from eventweave.llm.toxicity import text_features
+
+    long = " ".join(f"{a}{b}" for a in "bcdfghjk" for b in "aeiouxyzäöüéèñçß")
+    dense, thin = text_features("vilest vileness vilely"), text_features(f"vilest {long}")
+    assert dense["vile-"] == 1 and 0.2 < thin["vile-"] < 0.4 and thin["vilest"] == 1
+    assert text_features("Vilest one.\nVilest one.") == text_features("vilest one")
+    assert text_features("") == {}
+
+
 def test_held_out_accuracy(spark, sf001):
     labels = {r.doc_id: r.toxic for r in read_table(spark, sf001, "labels").collect()}
     rows = [r for r in document_toxicity(spark, sf001).collect() if r.held_out and r.doc_id in labels]
