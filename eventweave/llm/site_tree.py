@@ -10,7 +10,8 @@ from each page, and what is left is its text.
 The tree cannot see everything: reader comments vary as much as articles do, and
 a site with one page has nothing to compare.  So markup that names an element's
 purpose (``article``, ``nav``, a ``comments`` class) corrects the tree: an article
-is never cut, and what states another purpose never stays.
+is never cut, and what states another purpose never stays.  The tree alone
+decides on the rest, since a marked article may be a teaser beside the story.
 """
 
 from __future__ import annotations
@@ -211,10 +212,8 @@ def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, cut in zip(batch["html"], batch["cut"].to_pylist(), strict=True):
             low = frozenset(cut or ())
-            left = [b for b in blocks(page.as_py()) if b.stated > 0 or b.path not in low]
-            # With a marked article, text beside it is not the page's main text.
-            least = 1 if any(b.stated > 0 for b in left) else 0
-            texts.append(" ".join(b.text for b in left if b.stated >= least))
+            left = (b for b in blocks(page.as_py()) if b.stated > 0 or (b.stated == 0 and b.path not in low))
+            texts.append(" ".join(b.text for b in left))
         yield pa.RecordBatch.from_arrays(
             [batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"]
         )
@@ -224,10 +223,10 @@ def extract_main_text(pages: DataFrame, least_importance: float = 0.3) -> DataFr
     """The main text of every page, from rows ``page_id, url, html``.
 
     White space within a block becomes one space and blocks are joined by one.
-    If a page marks its article, the text is taken from there.  Null or empty
-    html, and pages without text, give an empty string; pages with a null url
-    are treated as one site.  Repeated rows each get a row and other columns are
-    ignored.
+    Text in a marked article stays, and so does text without a stated purpose
+    that the site tree finds important.  Null or empty html, and pages without
+    text, give an empty string; pages with a null url are treated as one site.
+    Repeated rows each get a row and other columns are ignored.
 
     Returns ``page_id, url, text, n_chars``.
     """

@@ -88,6 +88,19 @@ def test_boilerplate_is_found_by_comparing_a_sites_pages(spark):
     assert importance["/div.x"] < 0.01 and importance["/div.y"] > 0.99
 
 
+def texts_of(spark, pages):
+    """Main text by page number, of pages that are given as (url, html)."""
+    rows = [(i, *page) for i, page in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    return [r.text for r in sorted(found.collect())]
+
+
+def test_story_beside_marked_teasers_stays(spark):
+    page = "<div class=top>Same</div><div class=story>Story {0}</div><article>Teaser {0}</article>"
+    found = texts_of(spark, [(f"http://a/{i}", page.format(i)) for i in range(20)])
+    assert found == [f"Story {i} Teaser {i}" for i in range(20)]
+
+
 @given(st.text(alphabet="<>/!-=\"' abp&;\n") | st.text())
 def test_any_text_parses(page):
     assert all(b.text for b in blocks(page))
