@@ -70,41 +70,59 @@ SIDE_WORDS = frozenset(
     "notices pagination popup promo promoted promotion related replies respond share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget complementary contentinfo search".split()
 )
+# Words that also name layouts and parts of an article, as in "with-sidebar" or "entry-header".
+DOUBTFUL = frozenset("banner footer form header menu nav search sidebar social widget".split())
+COMMENT = frozenset("comment comments replies reply".split())
 
 
 class Block(NamedTuple):
     """A block of text with the path of its element and what markup says of it."""
 
     path: str
-    stated: int  # 1 in an article, -1 in an element of another purpose, 0 unknown
+    stated: int  # 1 in an article, negative in an element of another purpose, 0 unknown
     text: str
 
 
-def _purpose(tag: str, rest: str, stated: int) -> tuple[int, str]:
-    """What the markup of an element and its ancestors states, and the element's style."""
-    style, words = tag, set()
+def _purpose(tag: str, rest: str, stated: int, inside: bool) -> tuple[int, str]:
+    """What the markup of an element and its ancestors states, and the element's style.
+
+    ``inside`` tells whether an ancestor is an article.  Another purpose is -1
+    if an article further down overrules it, as below a wrapper named after the
+    page's layout, and -2 if not.
+    """
+    style, names, words = tag, set(), set()
     if rest:
         for name, *values in ATTRIBUTE.findall(rest):
             value = "".join(values).lower()
+            names.update(value.split())
             words.update(re.split(r"[^a-z]+", value))
             if name.lower() == "class" and value:
                 style = f"{tag}.{'.'.join(sorted(value.split()))}"
-    if stated < 0 or tag in SIDE or words & SIDE_WORDS or (tag == "header" and stated == 0):
+    if tag in ("html", "body"):
+        return 0, style
+    if tag == "main" or (tag == "article" and (stated >= 0 or (stated == -1 and not words & COMMENT))):
+        return 1, style
+    if stated == -2 or tag == "article" or (tag in SIDE and tag != "form"):
+        return -2, style
+    doubtful = words & DOUBTFUL
+    if tag == "form" or words & SIDE_WORDS - DOUBTFUL:
+        return (-2 if inside else -1), style
+    if not inside and (stated < 0 or tag == "header" or names & doubtful):
         return -1, style
-    return (1 if tag in ARTICLE else stated), style
+    return (0 if doubtful else stated), style
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, character references decoded."""
     out: list[Block] = []
-    stack: list[tuple[str, str, int]] = [("", "", 0)]  # tag, path, stated
+    stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # tag, path, stated, in an article
     text: list[str] = []
     raw, at = "", 0
 
     def flush() -> None:
         line = " ".join("".join(text).split())
         if line:
-            _, path, stated = next(x for x in reversed(stack) if x[0] not in INLINE)
+            _, path, stated, _ = next(x for x in reversed(stack) if x[0] not in INLINE)
             out.append(Block(path, stated, line))
         text.clear()
 
@@ -144,9 +162,9 @@ def blocks(page: str) -> list[Block]:
             close(("p",), ENDS_PARAGRAPH - {"p"})
         elif tag in CLOSES:
             close(CLOSES[tag], ("ul", "ol", "dl", "table", "select"))
-        stated, style = _purpose(tag, found["rest"] or "", stack[-1][2])
-        path = stack[-1][1] if tag in INLINE else f"{stack[-1][1]}/{style}"
-        stack.append((tag, path, stated))
+        _, path, stated, inside = stack[-1]
+        stated, style = _purpose(tag, found["rest"] or "", stated, inside)
+        stack.append((tag, path if tag in INLINE else f"{path}/{style}", stated, inside or tag in ARTICLE))
     flush()
     return out
 

@@ -101,6 +101,20 @@ def test_story_beside_marked_teasers_stays(spark):
     assert found == [f"Story {i} Teaser {i}" for i in range(20)]
 
 
+def test_layout_names_do_not_hide_the_article(spark):
+    side = "<div class=sidebar>Side</div><div id=comments><article class=comment-body>First!</article></div>"
+    pages = [
+        "<body class='home right-sidebar'><p>Story</p>",
+        "<main class=with-sidebar><p>Story</p></main>",
+        "<article><header class=entry-header><h1>Head</h1></header>Story</article>",
+        f"<div class='ad-free'><article>Story</article></div>{side}",
+        f"<div class=has-sidebar><p>Story</p>{side}</div>",
+        "<main><article>Story</article><div class=related><article>Other</article></div></main>",
+    ]
+    found = texts_of(spark, [(f"http://{i}", page) for i, page in enumerate(pages)])
+    assert found == ["Story", "Story", "Head Story", "Story", "Story", "Story"]
+
+
 @given(st.text(alphabet="<>/!-=\"' abp&;\n") | st.text())
 def test_any_text_parses(page):
     assert all(b.text for b in blocks(page))
