@@ -19,7 +19,6 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -175,30 +174,31 @@ def host_of(url: str | None) -> str:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and node: digests of how it looks and of each text in it."""
+    """For each page and node: digests of the page, of how the node looks and of each text in it."""
 
     def digest(value: str) -> int:
         return int.from_bytes(hashlib.blake2b(value.encode(), digest_size=8).digest(), "little", signed=True)
 
     for batch in batches:
-        seen: Counter = Counter()
-        for url, page in zip(batch["url"], batch["html"], strict=True):
+        pages, seen = set(), []
+        for url, markup in zip(batch["url"], batch["html"], strict=True):
+            source = markup.as_py()
+            host, page = host_of(url.as_py()), digest(source)
+            if (host, page) in pages:
+                continue
+            pages.add((host, page))
             below: dict[str, list[str]] = {}
-            host, said = host_of(url.as_py()), set()
-            for path, _, text in blocks(page.as_py()):
+            said = set()
+            for path, _, text in blocks(source):
                 said.add((path, digest(text)))
                 parent, _, style = path.rpartition("/")
                 below.setdefault(parent, []).append(style)
-            for path, text in said:
-                seen[host, path, "content", text] += 1
+            seen += [(host, page, path, "content", text) for path, text in said]
             for path, styles in below.items():
-                seen[host, path, "presentation", digest(" ".join(dict.fromkeys(styles)))] += 1
+                seen.append((host, page, path, "presentation", digest(" ".join(dict.fromkeys(styles)))))
         if seen:
-            host, path, kind, value = zip(*seen, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(host), pa.array(path), pa.array(kind), pa.array(value), pa.array(seen.values())],
-                ["host", "path", "kind", "value", "pages"],
-            )
+            columns = [pa.array(column) for column in zip(*seen, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "page", "path", "kind", "value"])
 
 
 def node_importance(pages: DataFrame) -> DataFrame:
@@ -208,12 +208,14 @@ def node_importance(pages: DataFrame) -> DataFrame:
     content importance is one minus its mean.  Presentation importance is the
     entropy of the node's looks, also to base ``m``.  A node has the larger of
     both, and 1 on a single page.  Nodes without text of their own are left out:
-    a branch matters as much as the texts in it.
+    a branch matters as much as the texts in it.  Equal pages of a host count as
+    one, since an article that is there twice is no menu.
     """
     seen = (
-        pages.mapInArrow(_features, "host string, path string, kind string, value bigint, pages bigint")
+        pages.mapInArrow(_features, "host string, page bigint, path string, kind string, value bigint")
+        .distinct()
         .groupBy("host", "path", "kind", "value")
-        .agg(F.sum("pages").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     of_kind = seen.groupBy("host", "path", "kind").agg(
         F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("repeat")

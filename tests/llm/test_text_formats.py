@@ -115,6 +115,15 @@ def test_layout_names_do_not_hide_the_article(spark):
     assert found == ["Story", "Story", "Head Story", "Story", "Story", "Story"]
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    page = "<div class=menu-bar>Menu</div><h1>Head {0}</h1><p>Story {0}</p>"
+    twins = [("http://twins/a", page.format(0)), ("http://twins/b", page.format(0))]
+    copied = [(f"http://b/{i}", page.format(max(i, 80))) for i in range(100)]
+    found = texts_of(spark, twins + copied)
+    assert all("Head 0 Story 0" in text for text in found[:2])
+    assert found[2:] == [f"Head {max(i, 80)} Story {max(i, 80)}" for i in range(100)]
+
+
 @given(st.text(alphabet="<>/!-=\"' abp&;\n") | st.text())
 def test_any_text_parses(page):
     assert all(b.text for b in blocks(page))
