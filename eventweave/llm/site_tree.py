@@ -39,13 +39,19 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is not text of the page.
-RAW = frozenset("script style noscript template textarea title iframe svg math object select".split())
+# Elements whose content is no markup and not text of the page; without an end tag, all that follows is theirs.
+RAW = frozenset("script style textarea title iframe".split())
+# Elements whose content does not show.  One without an end tag hides nothing.
+HIDDEN = frozenset("noscript template svg object select".split())
+# Parts of a formula with text.
+SYMBOLS = frozenset("mi mn mo ms mtext".split())
 # Elements within a line of text; all others start a new block.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
-)
+    "span strike strong sub sup time tt u var wbr "
+    "math menclose merror mfrac mmultiscripts mover mpadded mphantom mprescripts mroot mrow mspace msqrt mstyle "
+    "msub msubsup msup mtable mtd mtr munder munderover semantics annotation annotation-xml".split()
+) | SYMBOLS
 # An open paragraph or item ends where one of these starts.
 CLOSES = {
     "li": ("li",),
@@ -60,9 +66,10 @@ ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr main menu nav ol p pre section table ul".split()
 )
+STARTS_BLOCK = ENDS_PARAGRAPH | CLOSES.keys() - {"option"}
 # Purposes that markup states: elements, and words in class, id or role.
 ARTICLE = frozenset("article main".split())
-SIDE = frozenset("nav footer aside form button dialog head menu".split())
+SIDE = frozenset("nav footer aside form button dialog head menu option".split())
 SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disclaimer footer form header masthead menu modal nav navbar navigation newsletter notice "
@@ -74,6 +81,16 @@ DOUBTFUL = frozenset("banner footer form header menu nav search sidebar social w
 COMMENT = frozenset("comment comments replies reply".split())
 
 
+class Element(NamedTuple):
+    """An open element."""
+
+    tag: str
+    path: str
+    stated: int
+    inside: bool  # in an article
+    start: int  # number of blocks before it
+
+
 class Block(NamedTuple):
     """A block of text with the path of its element and what markup says of it."""
 
@@ -114,23 +131,25 @@ def _purpose(tag: str, rest: str, stated: int, inside: bool) -> tuple[int, str]:
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, character references decoded."""
     out: list[Block] = []
-    stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # tag, path, stated, in an article
+    stack = [Element("", "", 0, False, 0)]
     text: list[str] = []
-    raw, at = "", 0
+    raw, at, symbols = "", 0, 0
 
     def flush() -> None:
         line = " ".join("".join(text).split())
         if line:
-            _, path, stated, _ = next(x for x in reversed(stack) if x[0] not in INLINE)
-            out.append(Block(path, stated, line))
+            owner = next(x for x in reversed(stack) if x.tag not in INLINE)
+            out.append(Block(owner.path, owner.stated, line))
         text.clear()
 
     def close(tags, barrier=()) -> None:
         for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] in tags:
+            if stack[depth].tag in tags:
+                if any(x.tag not in INLINE for x in stack[depth + 1 :]):
+                    flush()
                 del stack[depth:]
                 return
-            if stack[depth][0] in barrier:
+            if stack[depth].tag in barrier:
                 return
 
     while True:
@@ -150,20 +169,41 @@ def blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             flush()
         if found["end"] or (found["broken"] or "").startswith("/"):
+            if tag in HIDDEN:
+                start = next((x.start for x in reversed(stack) if x.tag == tag), len(out))
+                del out[start:]
             close((tag,), () if tag not in INLINE else ENDS_PARAGRAPH)
             continue
+        if (found["rest"] or found["broken"] or "").endswith("/") and (
+            tag in ("svg", "math") or any(x.tag in ("svg", "math") for x in stack)
+        ):
+            continue
         if tag in RAW:
             raw = tag
             continue
         if tag in VOID:
             continue
+        if tag in ("annotation", "annotation-xml"):
+            # The formula once more, in another notation.
+            end = page.find(f"</{tag}", at, max(page.find("</math", at), at))
+            at = max(end, at)
+        elif tag == "math":
+            symbols = 0
+        elif tag in SYMBOLS:
+            # Kept apart, so that a half does not read as twelve.
+            text.append(" " if symbols else "")
+            symbols += 1
+        if tag in STARTS_BLOCK:
+            # An icon or a list of options has no such parts, so its end tag is missing.
+            close(("svg", "select"), ("foreignobject",))
         if tag in ENDS_PARAGRAPH:
             close(("p",), ENDS_PARAGRAPH - {"p"})
         elif tag in CLOSES:
             close(CLOSES[tag], ("ul", "ol", "dl", "table", "select"))
-        _, path, stated, inside = stack[-1]
+        _, path, stated, inside, _ = stack[-1]
         stated, style = _purpose(tag, found["rest"] or "", stated, inside)
-        stack.append((tag, path if tag in INLINE else f"{path}/{style}", stated, inside or tag in ARTICLE))
+        path = path if tag in INLINE else f"{path}/{style}"
+        stack.append(Element(tag, path, stated, inside or tag in ARTICLE, len(out)))
     flush()
     return out
 

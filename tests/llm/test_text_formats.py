@@ -124,6 +124,25 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     assert found[2:] == [f"Head {max(i, 80)} Story {max(i, 80)}" for i in range(100)]
 
 
+def test_icons_and_missing_end_tags_hide_no_text():
+    story = "<article>Story</article>"
+    icon = "<svg><title>Icon</title><g><text>Icon</text></g></svg>"
+    formula = (
+        "<math><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
+        "<annotation encoding=tex>x=\\frac12</annotation></math>"
+    )
+    pages = {
+        f"<nav><svg class='icon'/></nav>{story}{icon}": "Story",
+        f"<nav><svg class=icon><path d=x></nav>{story}{icon}": "Story",
+        f"<head><object data=x></head><body>{story}<object>Old browser</object>": "Story",
+        f"<select><option>One<option>Two{story}<select><option>Three</select>": "Story",
+        f"<article>So {formula}, or {icon}<noscript><p>No script</p></noscript>less.</article>": "So x = 1 2, or less.",
+        f"{story}<script>if (a < b) <p>": "Story",
+    }
+    for page, text in pages.items():
+        assert " ".join(b.text for b in blocks(page) if b.stated >= 0) == text
+
+
 @given(st.text(alphabet="<>/!-=\"' abp&;\n") | st.text())
 def test_any_text_parses(page):
     assert all(b.text for b in blocks(page))
