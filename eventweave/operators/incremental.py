@@ -6,14 +6,17 @@ run changes all of them or none:
 * ``valid``: distinct valid events, partitioned by event day.  New rows are
   compared only with the days from their first to their last.
 * ``quarantine``: every invalid line, typed and with its raw text.
+* ``repaired``: the raw text of lines that a repair moved out of quarantine.
 * ``activity``: per run, events and purchases of each user and day among the
   rows new in ``valid``.  The report sums these, not the events.
 * ``profiles``: the current profile of every user that a run brought; a
   user's row is the latest over all runs, so a run writes only its own users.
 * ``market_report``: replaced by each refresh.
 
-Raw lines are taken by landing time.  Each run records how far it came, and
-the next one starts there, so a repeated run finds nothing new.
+A line can become visible after a run that took in later ones, so a run goes by
+what the tables hold and not by how far the last one came: it reads all lines
+landed since a given time, or all there are, and adds those that are missing.
+A repeated run finds nothing new.
 """
 
 from __future__ import annotations
@@ -30,8 +33,10 @@ from eventweave.sources.run_tables import RunTables
 from eventweave.sources.tables import SCHEMAS
 from eventweave.sources.workspace import staged
 
+LINE = (*C.RAW_FIELDS, *C.LANDING_FIELDS)
+RAW = SCHEMAS["raw_events"]
 VALID = f"{C.TYPED_SCHEMA}, {C.DAY} date"
-QUARANTINE = f"{SCHEMAS['raw_events']}, {C.QUARANTINE_SCHEMA}"
+QUARANTINE = f"{RAW}, {C.QUARANTINE_SCHEMA}"
 ACTIVITY = "user_id int, event_day date, events bigint, purchases bigint, purchase_amount bigint"
 REPORT = "event_day date, country_id int, events bigint, purchases bigint, purchase_amount bigint"
 
@@ -72,21 +77,22 @@ def _add_valid(tables: RunTables, run: str, rows: DataFrame) -> DataFrame:
 
 def _add_lines(
     tables: RunTables, run: str, raw: DataFrame, since: dt.datetime | None, until: dt.datetime | None
-) -> dt.datetime | None:
-    """Write what the raw lines landed in [since, until) add; return the end reached."""
-    start = max((t for t in (since, tables.through()) if t), default=None)
-    if start:
-        raw = raw.filter(F.col("ingested_at") >= _time(start))
-    if until is None:
-        newest = raw.agg(F.max("ingested_at")).first()[0]
-        until = newest + dt.timedelta(microseconds=1) if newest else start
-    if until:
-        raw = raw.filter(F.col("ingested_at") < _time(until))
-    flagged = C.type_and_flag(raw, keep=(*C.RAW_FIELDS, *C.LANDING_FIELDS))
-    valid, quarantine = C.split_valid(flagged)
-    tables.write(quarantine, "quarantine", run)
+) -> None:
+    """Write what the raw lines landed in [since, until) add."""
+
+    def landed(lines: DataFrame) -> DataFrame:
+        if since:
+            lines = lines.filter(F.col("ingested_at") >= _time(since))
+        if until:
+            lines = lines.filter(F.col("ingested_at") < _time(until))
+        return lines.select(*LINE)
+
+    valid, invalid = C.split_valid(C.type_and_flag(landed(raw), keep=LINE))
+    # A line that landed twice is held twice, so repeats are counted.
+    held = landed(tables.read("quarantine", QUARANTINE)).unionByName(landed(tables.read("repaired", RAW)))
+    missing = C.type_and_flag(invalid.select(*LINE).exceptAll(held), keep=LINE)
+    tables.write(missing, "quarantine", run)
     _add_valid(tables, run, valid.select(*C.TYPED_FIELDS))
-    return until
 
 
 def merge_raw_lines(
@@ -97,11 +103,13 @@ def merge_raw_lines(
 ) -> DataFrame:
     """Add raw lines landed in [since, until) that no earlier run took in.
 
-    Without ``until``, all lines present are taken.  Returns the valid events.
+    Without a limit, all lines present are compared.  An early ``since`` costs
+    reading, a late one misses lines that landed before it but became visible
+    only now.  Returns the valid events.
     """
     run = tables.new_run()
-    through = _add_lines(tables, run, raw, since, until)
-    tables.commit(run, ["valid", "quarantine", "activity"], through=through)
+    _add_lines(tables, run, raw, since, until)
+    tables.commit(run, ["valid", "quarantine", "activity"])
     return read_valid(tables)
 
 
@@ -145,7 +153,7 @@ def refresh_market_report(
         users = users.filter(F.col("updated_at") >= _time(since))
     if until:
         users = users.filter(F.col("updated_at") < _time(until))
-    through = _add_lines(tables, run, raw, since, until)
+    _add_lines(tables, run, raw, since, until)
     tables.write(latest_profiles(users), "profiles", run)
     per_user = (
         tables.read("activity", ACTIVITY, run)
@@ -163,7 +171,6 @@ def refresh_market_report(
         run,
         ["valid", "quarantine", "activity", "profiles", "market_report"],
         replaced=["market_report"],
-        through=through,
     )
     return tables.read("market_report", REPORT)
 
@@ -183,6 +190,7 @@ def repair_quarantine(tables: RunTables) -> DataFrame:
     )
     columns = tables.read("quarantine", QUARANTINE).columns
     tables.write(unread.select(*columns), "quarantine", run)
+    tables.write(repaired.select(*LINE), "repaired", run)
     added = _add_valid(tables, run, repaired.select(*C.TYPED_FIELDS))
-    tables.commit(run, ["valid", "quarantine", "activity"], replaced=["quarantine"])
+    tables.commit(run, ["valid", "quarantine", "repaired", "activity"], replaced=["quarantine"])
     return added

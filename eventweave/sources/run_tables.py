@@ -8,7 +8,6 @@ One run at a time may write to the same root.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -16,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
-COMMITS = "seq bigint, run string, tables array<string>, replaced array<string>, through timestamp_ntz"
+COMMITS = "seq bigint, run string, tables array<string>, replaced array<string>"
 
 
 @dataclass(frozen=True)
@@ -37,10 +36,6 @@ class RunTables:
                 raise
             return []
 
-    def through(self) -> dt.datetime | None:
-        """End of the landing times that finished runs have taken in."""
-        return max((c.through for c in self.commits() if c.through), default=None)
-
     def new_run(self) -> str:
         return f"r{uuid.uuid4().hex}"
 
@@ -65,14 +60,8 @@ class RunTables:
         writer = df.write.options(**self.options).partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{table}/run={run}")
 
-    def commit(
-        self,
-        run: str,
-        tables: Sequence[str],
-        replaced: Sequence[str] = (),
-        through: dt.datetime | None = None,
-    ) -> None:
+    def commit(self, run: str, tables: Sequence[str], replaced: Sequence[str] = ()) -> None:
         """Make the rows of ``run`` visible; in ``replaced`` tables they are all there is."""
         seq = max((c.seq for c in self.commits()), default=0) + 1
-        row = self.spark.createDataFrame([(seq, run, list(tables), list(replaced), through)], COMMITS)
+        row = self.spark.createDataFrame([(seq, run, list(tables), list(replaced))], COMMITS)
         row.coalesce(1).write.options(**self.options).mode("append").parquet(f"{self.root}/commits")

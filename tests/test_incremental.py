@@ -29,6 +29,25 @@ def test_merge_equals_full_run_and_repeats_change_nothing(spark, sf0001, scratch
         assert rows_of(I.read_quarantine(tables)) == rows_of(full.quarantine)
 
 
+@pytest.mark.parametrize("since", [None, dt.datetime(2026, 3, 1)])
+def test_lines_that_show_up_late_are_taken_in(spark, scratch, since):
+    def line(user, day, file="a"):
+        return (user, "click", f"2026-03-0{day} 10:00:00", "1", dt.datetime(2026, 3, day), file)
+
+    # Made-up raw lines for the test; x and y are no user ids, and only a repair reads the 7 behind a no-break space.
+    first = [line("1", 5), line("x", 5), line("x", 2), line("\u00a07", 2)]
+    late = [line("2", 2), line("x", 2), line("y", 2), line("y", 2)]
+    schema = StructType.fromDDL(SCHEMAS["raw_events"])
+    tables = RunTables(spark, scratch)
+    I.merge_raw_lines(tables, spark.createDataFrame(first, schema))
+    assert I.repair_quarantine(tables).count() == 1
+    for _ in range(2):
+        found = I.merge_raw_lines(tables, spark.createDataFrame(first + late, schema), since)
+        assert sorted(r.user_id for r in found.collect()) == [1, 2, 7]
+        held = tables.read("quarantine", I.QUARANTINE).select("user_id_raw").collect()
+        assert sorted(r.user_id_raw for r in held) == ["x", "x", "x", "y", "y"]
+
+
 @pytest.mark.parametrize("fails_at", ["valid", "activity", "profiles", "market_report", "commit"])
 def test_failed_run_changes_no_table(spark, sf0001, scratch, monkeypatch, fails_at):
     raw, users = (read_table(spark, sf0001, t) for t in ("raw_events", "users"))
