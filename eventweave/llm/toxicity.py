@@ -172,8 +172,8 @@ def toxicity_scores(
 ) -> DataFrame:
     """Score every document; labels are learnt from three quarters of the ids.
 
-    At most ``positives`` toxic and ``unlabelled`` other documents, picked by the
-    hash of their ids, are read for training.  The class prior is the toxic
+    At most ``positives`` toxic and ``unlabelled`` other texts, picked by the
+    hashes of their ids and then their own, are read for training.  The class prior is the toxic
     share of all labels outside the held-out quarter.  Null labels are ignored.
     Without any toxic label every score is 0.
 
@@ -192,8 +192,9 @@ def toxicity_scores(
 
     def sample(ids: DataFrame, most: int) -> list[str]:
         picked = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        texts = rows.join(F.broadcast(picked), "doc_id").select("text").collect()
-        return sorted({row.text for row in texts})  # copies of one text count once
+        # An id can have many rows.  Copies of one text count once.
+        texts = rows.join(F.broadcast(picked), "doc_id").select("text_key", "text").distinct()
+        return sorted(row.text for row in texts.orderBy("text_key", "text").limit(most).collect())
 
     positive = sample(usable.where("toxic = 1"), positives) if counts["toxic"] else []
     weights, bias = {}, -60.0

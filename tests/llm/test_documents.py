@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 import corpus_pipeline
+from eventweave.llm import toxicity
 from eventweave.llm.decontamination import benchmark_matches, best_match
 from eventweave.llm.sharding import balanced_shards, longest_first
 from eventweave.llm.toxicity import document_toxicity, fit, toxicity_scores
@@ -109,6 +110,20 @@ def test_held_out_accuracy(spark, sf001):
     assert len(rows) > 50 and right / len(rows) > 0.85
 
 
+def test_training_texts_are_bounded_where_an_id_repeats(spark, monkeypatch):
+    read = []
+
+    def fit_nothing(positive, unlabelled, prior):
+        read.append((len(positive), len(unlabelled)))
+        return {}, 0.0
+
+    monkeypatch.setattr(toxicity, "fit", fit_nothing)
+    docs = spark.range(200).selectExpr("id % 2 AS doc_id", "concat('text ', id) AS text")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id bigint, toxic int")
+    assert toxicity_scores(docs, labels, positives=5, unlabelled=7).count() == 200
+    assert read == [(5, 7)]
+
+
 def test_toxicity_without_labels_or_text(spark):
     docs = spark.createDataFrame([(1, None, "x"), (None, "a", "x")], "doc_id bigint, text string, score string")
     labels = spark.createDataFrame([(1, None)], "doc_id bigint, toxic int")
