@@ -1,6 +1,7 @@
 """Main text of web pages from site style trees.
 
-The pages of a host are merged into one tree whose nodes are element paths.
+The pages of a host are merged into one tree whose nodes are element paths, named by
+a hash.
 For each node the tree records how it looks on every page (presentation: the
 elements directly below it) and what it says (content: its texts).  Menus,
 notices and the like look and read the same all over a site and so have low
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ TOKEN = re.compile(
     r"|<(?P<broken>/?[a-zA-Z][^>]*)(?:>|\Z)",
     re.S,
 )
-ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is no markup and not text of the page; without an end tag, all that follows is theirs.
@@ -85,18 +87,45 @@ class Element(NamedTuple):
     """An open element."""
 
     tag: str
-    path: str
+    node: int
+    owner: int  # place in the stack of the closest element that is no part of a line
     stated: int
     inside: bool  # in an article
     start: int  # number of blocks before it
+    parent: int
+    style: str
 
 
 class Block(NamedTuple):
-    """A block of text with the path of its element and what markup says of it."""
+    """A block of text with its element's node and what markup says of it."""
 
-    path: str
+    node: int  # a hash of the styles from the page's root to the element
     stated: int  # 1 in an article, negative in an element of another purpose, 0 unknown
     text: str
+    parent: int
+    style: str
+
+
+class Stack(list):
+    """Open elements, with the places of each tag, so that finding one takes no search."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.places: dict[str, list[int]] = {}
+
+    def push(self, element: Element) -> None:
+        self.places.setdefault(element.tag, []).append(len(self))
+        self.append(element)
+
+    def last(self, tags) -> int:
+        """Place of the innermost element with one of the tags, or 0."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def cut(self, place: int) -> None:
+        """Drop the elements from ``place`` on."""
+        for x in self[place:]:
+            self.places[x.tag].pop()
+        del self[place:]
 
 
 def _purpose(tag: str, rest: str, stated: int, inside: bool) -> tuple[int, str]:
@@ -104,15 +133,18 @@ def _purpose(tag: str, rest: str, stated: int, inside: bool) -> tuple[int, str]:
 
     ``inside`` tells whether an ancestor is an article.  Another purpose is -1
     if an article further down overrules it, as below a wrapper named after the
-    page's layout, and -2 if not.
+    page's layout, and -2 if not.  Ids in an article are often made from headings, so there
+    only an id that is one such word counts.
     """
     style, names, words = tag, set(), set()
     if rest:
         for name, *values in ATTRIBUTE.findall(rest):
-            value = "".join(values).lower()
+            name, value = name.lower(), "".join(values).lower()
+            if name not in ("class", "id", "role"):
+                continue
             names.update(value.split())
-            words.update(re.split(r"[^a-z]+", value))
-            if name.lower() == "class" and value:
+            words.update([value] if inside and name == "id" else re.split(r"[^a-z]+", value))
+            if name == "class" and value:
                 style = f"{tag}.{'.'.join(sorted(value.split()))}"
     if tag in ("html", "body"):
         return 0, style
@@ -131,26 +163,24 @@ def _purpose(tag: str, rest: str, stated: int, inside: bool) -> tuple[int, str]:
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, character references decoded."""
     out: list[Block] = []
-    stack = [Element("", "", 0, False, 0)]
+    stack = Stack()
+    stack.push(Element("", 0, 0, 0, False, 0, 0, ""))
     text: list[str] = []
-    raw, at, symbols = "", 0, 0
+    raw, at, symbols, formulas_end = "", 0, 0, True
 
     def flush() -> None:
         line = " ".join("".join(text).split())
         if line:
-            owner = next(x for x in reversed(stack) if x.tag not in INLINE)
-            out.append(Block(owner.path, owner.stated, line))
+            owner = stack[stack[-1].owner]
+            out.append(Block(owner.node, owner.stated, line, owner.parent, owner.style))
         text.clear()
 
     def close(tags, barrier=()) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in tags:
-                if any(x.tag not in INLINE for x in stack[depth + 1 :]):
-                    flush()
-                del stack[depth:]
-                return
-            if stack[depth].tag in barrier:
-                return
+        place = stack.last(tags)
+        if place and place > stack.last(barrier):
+            if any(x.tag not in INLINE for x in stack[place + 1 :]):
+                flush()
+            stack.cut(place)
 
     while True:
         if raw:
@@ -170,12 +200,12 @@ def blocks(page: str) -> list[Block]:
             flush()
         if found["end"] or (found["broken"] or "").startswith("/"):
             if tag in HIDDEN:
-                start = next((x.start for x in reversed(stack) if x.tag == tag), len(out))
-                del out[start:]
+                place = stack.last((tag,))
+                del out[stack[place].start if place else len(out) :]
             close((tag,), () if tag not in INLINE else ENDS_PARAGRAPH)
             continue
         if (found["rest"] or found["broken"] or "").endswith("/") and (
-            tag in ("svg", "math") or any(x.tag in ("svg", "math") for x in stack)
+            tag in ("svg", "math") or stack.last(("svg", "math"))
         ):
             continue
         if tag in RAW:
@@ -185,8 +215,10 @@ def blocks(page: str) -> list[Block]:
             continue
         if tag in ("annotation", "annotation-xml"):
             # The formula once more, in another notation.
-            end = page.find(f"</{tag}", at, max(page.find("</math", at), at))
-            at = max(end, at)
+            if formulas_end:
+                formula = page.find("</math", at)
+                formulas_end = formula >= 0
+                at = max(page.find(f"</{tag}", at, max(formula, at)), at)
         elif tag == "math":
             symbols = 0
         elif tag in SYMBOLS:
@@ -200,14 +232,21 @@ def blocks(page: str) -> list[Block]:
             close(("p",), ENDS_PARAGRAPH - {"p"})
         elif tag in CLOSES:
             close(CLOSES[tag], ("ul", "ol", "dl", "table", "select"))
-        _, path, stated, inside, _ = stack[-1]
-        stated, style = _purpose(tag, found["rest"] or "", stated, inside)
-        path = path if tag in INLINE else f"{path}/{style}"
-        stack.append(Element(tag, path, stated, inside or tag in ARTICLE, len(out)))
+        above = stack[-1]
+        stated, style = _purpose(tag, found["rest"] or "", above.stated, above.inside)
+        node, owner, parent = above.node, above.owner, above.parent
+        if tag not in INLINE:
+            node, owner, parent = xxhash.xxh3_64_intdigest(style, node), len(stack), node
+        stack.push(Element(tag, node, owner, stated, above.inside or tag in ARTICLE, len(out), parent, style))
     flush()
     return out
 
 
+def signed(node: int) -> int:
+    """A node's hash as a table can store it."""
+    return node - (node >> 63 << 64)
+
+
 def host_of(url: str | None) -> str:
     """The host in a URL, or an empty string."""
     return re.split(r"[/?#]", (url or "").split("://", 1)[-1], maxsplit=1)[0].lower()
@@ -227,22 +266,21 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (host, page) in pages:
                 continue
             pages.add((host, page))
-            below: dict[str, list[str]] = {}
+            below: dict[int, list[str]] = {}
             said = set()
-            for path, _, text in blocks(source):
-                said.add((path, digest(text)))
-                parent, _, style = path.rpartition("/")
-                below.setdefault(parent, []).append(style)
-            seen += [(host, page, path, "content", text) for path, text in said]
-            for path, styles in below.items():
-                seen.append((host, page, path, "presentation", digest(" ".join(dict.fromkeys(styles)))))
+            for block in blocks(source):
+                said.add((block.node, digest(block.text)))
+                below.setdefault(block.parent, []).append(block.style)
+            seen += [(host, page, signed(node), "content", text) for node, text in said]
+            for node, styles in below.items():
+                seen.append((host, page, signed(node), "presentation", digest(" ".join(dict.fromkeys(styles)))))
         if seen:
             columns = [pa.array(column) for column in zip(*seen, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["host", "page", "path", "kind", "value"])
+            yield pa.RecordBatch.from_arrays(columns, ["host", "page", "node", "kind", "value"])
 
 
 def node_importance(pages: DataFrame) -> DataFrame:
-    """``host, path, importance`` of the nodes in each site's tree.
+    """``host, node, importance`` of the nodes in each site's tree.
 
     A text found on ``n`` of a node's ``m`` pages has entropy ``log n / log m``;
     content importance is one minus its mean.  Presentation importance is the
@@ -252,17 +290,17 @@ def node_importance(pages: DataFrame) -> DataFrame:
     one, since an article that is there twice is no menu.
     """
     seen = (
-        pages.mapInArrow(_features, "host string, page bigint, path string, kind string, value bigint")
+        pages.mapInArrow(_features, "host string, page bigint, node bigint, kind string, value bigint")
         .distinct()
-        .groupBy("host", "path", "kind", "value")
+        .groupBy("host", "node", "kind", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    of_kind = seen.groupBy("host", "path", "kind").agg(
+    of_kind = seen.groupBy("host", "node", "kind").agg(
         F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("repeat")
     )
     # Sum of n log n over m log m is the mean of log n / log m over pages.
     same = F.when(F.col("m") > 1, F.col("repeat") / (F.col("m") * F.log("m"))).otherwise(0.0)
-    return of_kind.groupBy("host", "path").agg(
+    return of_kind.groupBy("host", "node").agg(
         F.max(1 - same).alias("importance"), F.bool_or(F.col("kind") == "content").alias("says")
     ).where("says").drop("says")
 
@@ -272,7 +310,7 @@ def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, cut in zip(batch["html"], batch["cut"].to_pylist(), strict=True):
             low = frozenset(cut or ())
-            left = (b for b in blocks(page.as_py()) if b.stated > 0 or (b.stated == 0 and b.path not in low))
+            left = (b for b in blocks(page.as_py()) if b.stated > 0 or (b.stated == 0 and signed(b.node) not in low))
             texts.append(" ".join(b.text for b in left))
         yield pa.RecordBatch.from_arrays(
             [batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"]
@@ -296,7 +334,7 @@ def extract_main_text(pages: DataFrame, least_importance: float = 0.3) -> DataFr
         node_importance(rows.select("url", "html"))
         .where(F.col("importance") < least_importance)
         .groupBy("host")
-        .agg(F.collect_list("path").alias("cut"))
+        .agg(F.collect_list("node").alias("cut"))
     )
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:.*?://)?([^/?#]*)", 1))
     return (

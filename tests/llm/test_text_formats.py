@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventweave.llm.chat_format import format_conversations, read_turns
 from eventweave.llm.scratch import Scratch
-from eventweave.llm.site_tree import blocks, extract_main_text, node_importance
+from eventweave.llm.site_tree import blocks, extract_main_text, node_importance, signed
 from eventweave.llm.warc import assemble, parse_records, read_records, write_archives
 
 
@@ -84,8 +84,9 @@ def test_boilerplate_is_found_by_comparing_a_sites_pages(spark):
     rows = [(i, f"http://a/{i}", f"<div class=x>Same on all pages</div><div class=y>Story {i}</div>") for i in range(30)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     assert {r.text for r in extract_main_text(pages).collect()} == {f"Story {i}" for i in range(30)}
-    importance = {r.path: r.importance for r in node_importance(pages.select("url", "html")).collect()}
-    assert importance["/div.x"] < 0.01 and importance["/div.y"] > 0.99
+    importance = {r.node: r.importance for r in node_importance(pages.select("url", "html")).collect()}
+    same, story = (importance[signed(block.node)] for block in blocks(rows[0][2]))
+    assert same < 0.01 and story > 0.99
 
 
 def texts_of(spark, pages):
@@ -115,6 +116,21 @@ def test_layout_names_do_not_hide_the_article(spark):
     assert found == ["Story", "Story", "Head Story", "Story", "Story", "Story"]
 
 
+def test_ids_made_from_headings_hide_nothing():
+    page = "<article><p>Start</p>{}</article>"
+    kept = ["<section id=related-work>Text</section>", "<h2 id='ad-hoc-networks'>Text</h2>",
+            "<div id=comments-on-the-proof>Text</div>", "<p data-id=share>Text</p>", "<p title=' class=ad '>Text</p>"]
+    dropped = ["<div class=comments>Text</div>", "<div class='ad'>Text</div>", "<div id=comments>Text</div>"]
+    for part in kept + dropped:
+        found = [b.text for b in blocks(page.format(part)) if b.stated >= 0]
+        assert found == ["Start", "Text"][: 1 + (part in kept)], part
+
+
+def test_pages_with_very_many_open_elements():
+    for opened in ("<div>", "<b>", "<p><i>", "<svg><foreignobject><div>", "<annotation>"):
+        assert [b.text for b in blocks(opened * 50_000 + "Text")] == ["Text"]
+
+
 def test_copies_of_a_page_are_no_boilerplate(spark):
     page = "<div class=menu-bar>Menu</div><h1>Head {0}</h1><p>Story {0}</p>"
     twins = [("http://twins/a", page.format(0)), ("http://twins/b", page.format(0))]
