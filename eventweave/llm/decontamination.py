@@ -81,18 +81,18 @@ def _automaton(items: list[str], error_rate: float):
 def find_items(text: str, items: list[str], automaton, error_rate: float) -> dict[int, tuple[int, str]]:
     """By item, the fewest edits and the passage, for items within their budget."""
     best: dict[int, tuple[int, str]] = {}
-    seen: dict[int, tuple[int, int]] = {}
+    seen: dict[int, int] = {}
     for last, (length, places) in automaton.iter(text):
         for i, start in places:
             at = last + 1 - length - start
             item = items[i]
             budget = int(len(item) * error_rate)
-            # Hits of one copy start within the budget of each other.
-            if i in seen and seen[i] == (at, 0):
+            # The pieces of one copy point to one place, but for shifts by its insertions and deletions.
+            if seen.get(i) == at:
                 continue
+            seen[i] = at
             low = max(0, at - budget)
             edits, end = best_match(item, text[low : at + len(item) + budget])
-            seen[i] = (at, edits)
             if edits <= budget and (i not in best or edits < best[i][0]):
                 end += low
                 best[i] = (edits, text[max(0, end - len(item)) : end].strip())

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 import corpus_pipeline
 from eventweave.llm import toxicity
-from eventweave.llm.decontamination import benchmark_matches, best_match
+from eventweave.llm.decontamination import _automaton, benchmark_matches, best_match, find_items
 from eventweave.llm.sharding import balanced_shards, longest_first
 from eventweave.llm.toxicity import document_toxicity, fit, toxicity_scores
 from eventweave.sources.tables import read_table
@@ -59,6 +59,17 @@ def test_bit_parallel_distance_equals_the_table(item, text):
     assert best_match(item, text)[0] == best
 
 
+@given(st.lists(st.text("ab ", min_size=4, max_size=24), min_size=1, max_size=3), st.text("ab ", max_size=60), st.data())
+def test_items_within_their_budget_are_found_with_their_distance(items, text, data):
+    if data.draw(st.booleans()):
+        text += items[0] + text[:5]
+    found = find_items(text, items, _automaton(items, 0.2), 0.2)
+    least = {i: best_match(item, text)[0] for i, item in enumerate(items)}
+    assert {i: edits for i, (edits, _) in found.items()} == {
+        i: edits for i, edits in least.items() if edits <= int(len(items[i]) * 0.2)
+    }
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = "what is the capital of the largest country on the southern continent by area"
     docs = [
