@@ -16,8 +16,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
-import struct
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping
@@ -27,17 +25,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventweave.llm.batches import portions
 from eventweave.llm.scratch import Scratch, whole_text
 from eventweave.sources.tables import read_table
 
 ID = np.dtype("<u4")
-KNOWN_WORDS = 600_000
+# Where byte-level BPE splits a text: word endings, words, numbers, signs, white space.
 BYTE_LEVEL_SPLIT = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    r"'(?:[smdt]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 )
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -55,6 +55,7 @@ def _byte_ranks(layout: dict) -> dict[bytes, int] | None:
         or splits.get("add_prefix_space")
         or not splits.get("use_regex", True)
         or layout.get("normalizer")
+        or any(t["lstrip"] or t["rstrip"] or t["single_word"] or not t["special"] for t in layout["added_tokens"])
         or any(vocabulary.get(m.replace(" ", "")) != 256 + i for i, m in enumerate(merges))
     ):
         return None
@@ -67,57 +68,39 @@ def _byte_ranks(layout: dict) -> dict[bytes, int] | None:
     }
 
 
-def encoder(definition: str, end_id: int = 0):
+def encoder(definition: str, end_id: int = 0, read_special: bool = True):
     """A function from text to its ids as little-endian 32-bit bytes, ``end_id`` last.
 
-    ``definition`` is the content of a ``tokenizers`` JSON file.  Byte-level BPE
-    never merges across a space that a word follows, so there the ids of each
-    space-separated stretch are looked up once and reused.
+    ``definition`` is the content of a ``tokenizers`` JSON file.  A special token
+    that a text spells out becomes its id, or with ``read_special`` off ordinary text.
+    Byte-level BPE goes through ``tiktoken``, which is faster and gives the same ids.
     """
-    ranks = _byte_ranks(json.loads(definition))
-    end = struct.pack("<I", end_id)
+    layout = json.loads(definition)
+    ranks, end = _byte_ranks(layout), ID.type(end_id).tobytes()
     if ranks:
         import tiktoken
 
-        encode_ids = tiktoken.Encoding(
-            "byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
-    else:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-
-        def encode_ids(text: str) -> list[int]:
-            return tokenizer.encode(text, add_special_tokens=False).ids
-
-    def packed(text: str) -> bytes:
-        ids = encode_ids(text)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    run_of_space = re.compile(r" \s")
-    known: dict[str, bytes] = {}
+        special = {t["content"]: t["id"] for t in layout["added_tokens"]} if read_special else {}
+        fast = tiktoken.Encoding(
+            "byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special
+        )
+        return lambda text: fast.encode_to_numpy(text, allowed_special="all").astype(ID).tobytes() + end
 
-    def encode(text: str) -> bytes:
-        if not ranks or run_of_space.search(text):
-            return packed(text) + end
-        first, *rest = text.split(" ")
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        for word in {word for word in rest if word not in known}:
-            known[word] = packed(" " + word)
-        return b"".join([packed(first), *map(known.__getitem__, rest), end])
+    from tokenizers import Tokenizer
 
-    return encode
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = not read_special
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes() + end
 
 
-def _tokenised(definition: str):
+def _tokenised(definition: str, read_special: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, part, ahead = encoder(definition), TaskContext.get().partitionId(), {}
+        encode, part, ahead = encoder(definition, read_special=read_special), TaskContext.get().partitionId(), {}
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
+            for some in portions(batch, "text"):
                 ids = [encode(text.as_py()) for text in some["text"]]
                 starts = []
                 for source, own in zip(some["source"].to_pylist(), ids, strict=True):
@@ -190,62 +173,101 @@ class Dealer:
         short = [n % quantum for n in totals]
         self.tail = [sum(self.whole) * quantum + x for x in accumulate([0, *short])]
         self.totals = totals
-        self.served = lru_cache(4096)(lambda k, r: served(self.phases[k], r))
+        self.round = lru_cache(4096)(self._round)
+        self.near: dict[int, tuple[int, int]] = {}  # by queue: phase and round of the last run
+
+    def _round(self, k: int, number: int) -> list[tuple[int, int, int]]:
+        """By queue: first and last-plus-one slot served in a round of phase ``k``, and their place."""
+        phase = self.phases[k]
+        dealt = number * self.per_round
+        have = served(phase, dealt)
+        will = served(phase, min(sum(phase.slots), dealt + self.per_round))
+        places = accumulate((b - a for a, b in zip(have, will, strict=True)), initial=phase.start + dealt)
+        return list(zip(have, will, places, strict=False))
 
     def run_at(self, queue: int, token: int) -> tuple[int, int, int]:
         """First and last-plus-one token of the run holding ``token``, and its place."""
         slot = token // self.quantum
         if slot >= self.whole[queue]:
             return self.whole[queue] * self.quantum, self.totals[queue], self.tail[queue]
-        k = bisect_right(self.phases, slot, key=lambda p: p.before[queue]) - 1
-        phase = self.phases[k]
-        slot -= phase.before[queue]
-        size = sum(phase.slots)
-        low, high = 0, -(-size // self.per_round)
-        while high - low > 1:
-            middle = (low + high) // 2
-            if self.served(k, middle * self.per_round)[queue] <= slot:
-                low = middle
-            else:
-                high = middle
-        dealt = low * self.per_round
-        have = self.served(k, dealt)
-        will = self.served(k, min(size, dealt + self.per_round))
-        place = phase.start + dealt + sum(will[:queue]) - sum(have[:queue])
-        first, end = phase.before[queue] + have[queue], phase.before[queue] + will[queue]
-        return first * self.quantum, end * self.quantum, place * self.quantum
+        # Neighbouring runs mostly lie in neighbouring rounds.
+        k, number = self.near.get(queue, (0, 0))
+        before = self.phases[k].before[queue]
+        first, end, place = self.round(k, number)[queue]
+        if not first <= slot - before < end:
+            k = bisect_right(self.phases, slot, key=lambda p: p.before[queue]) - 1
+            before = self.phases[k].before[queue]
+            number, high = 0, -(-sum(self.phases[k].slots) // self.per_round)
+            while high - number > 1:
+                middle = (number + high) // 2
+                if self.round(k, middle)[queue][0] <= slot - before:
+                    number = middle
+                else:
+                    high = middle
+            first, end, place = self.round(k, number)[queue]
+        rounds = -(-sum(self.phases[k].slots) // self.per_round)
+        self.near[queue] = (k, number + 1) if number + 1 < rounds else (k, number)
+        return (before + first) * self.quantum, (before + end) * self.quantum, place * self.quantum
+
+    def runs(self, queue: int, begin: int, end: int) -> Iterator[tuple[int, int]]:
+        """First token and place of all runs with tokens from ``begin`` to before ``end``."""
+        while begin < end:
+            first, begin, place = self.run_at(queue, begin)
+            yield first, place
+
+
+def cut_pieces(firsts: np.ndarray, sizes: np.ndarray, queue: int, dealer: Dealer, length: int):
+    """Cut documents of one queue, given by first token and size, into pieces that fit in a sequence.
+
+    Returns for each piece its document's number, its first token, size and place.
+    """
+    order = np.argsort(firsts, kind="stable")
+    first, end = firsts[order], (firsts + sizes)[order]
+    gap = np.flatnonzero(first[1:] != end[:-1]) + 1
+    runs = [
+        run
+        for a, b in zip(first[np.r_[0, gap]].tolist(), end[np.r_[gap - 1, -1]].tolist(), strict=True)
+        for run in dealer.runs(queue, a, b)
+    ]
+    begin, place = np.array(sorted(set(runs)), np.int64).T
+    # A run is no longer than a sequence, so at most one border of sequences lies in it.
+    starts = np.unique(np.concatenate([first, begin, begin + -place % length]))
+    owner = np.searchsorted(first, starts, "right") - 1
+    inside = (owner >= 0) & (starts < end[owner])
+    starts, owner = starts[inside], owner[inside]
+    stops = np.minimum(np.r_[starts[1:], end[-1]], end[owner])
+    run = np.searchsorted(begin, starts, "right") - 1
+    return order[owner], starts, stops - starts, place[run] + starts - begin[run]
 
 
 def _cut(sources: list[str | None], dealer: Dealer, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queues = {source: i for i, source in enumerate(sources)}
         names = [x.split()[0] for x in PIECES.split(", ")]
-        last = {i: (0, 0, 0) for i in queues.values()}
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                out = []
-                for row in batch.slice(at, 500).to_pylist():
-                    queue, ids, first = queues[row["source"]], row["ids"], row["first"]
-                    total, start = len(ids) // ID.itemsize, 0
-                    while start < total:
-                        token = first + start
-                        if not last[queue][0] <= token < last[queue][1]:
-                            last[queue] = dealer.run_at(queue, token)
-                        begin, end, place = last[queue]
-                        place += token - begin
-                        size = min(total - start, end - token, length - place % length)
-                        crc = zlib.crc32(ids[start * ID.itemsize : (start + size) * ID.itemsize])
-                        out.append(
-                            (row["doc_id"], start, size, crc, total, place // length, place % length, row["source"])
-                        )
-                        start += size
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(column, pa.string() if name == "source" else pa.int64())
-                        for name, column in zip(names, zip(*out, strict=True), strict=True)
-                    ],
-                    names,
-                )
+            for some in portions(batch, "ids"):
+                ids, first = some["ids"], some["first"].to_numpy()
+                offsets = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset : ids.offset + len(ids) + 1]
+                data, sizes = memoryview(ids.buffers()[2]), np.diff(offsets) // ID.itemsize
+                for queue, source in enumerate(sources):
+                    mask = pc.is_null(some["source"]) if source is None else pc.equal(some["source"], source)
+                    rows = np.flatnonzero(pc.fill_null(mask, False))
+                    if not len(rows):
+                        continue
+                    row, token, size, place = cut_pieces(first[rows], sizes[rows], queue, dealer, length)
+                    row = rows[row]
+                    start = token - first[row]
+                    at = offsets[row] + start * ID.itemsize
+                    to = at + size * ID.itemsize
+                    checks = [zlib.crc32(data[a:b]) for a, b in zip(at.tolist(), to.tolist(), strict=True)]
+                    columns = (start, size, checks, sizes[row], place // length, place % length)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            some["doc_id"].take(pa.array(row)),
+                            *(pa.array(column, pa.int64()) for column in columns),
+                            pa.array([source] * len(row), pa.string()),
+                        ],
+                        names,
+                    )
 
     return run
 
@@ -256,6 +278,7 @@ def pack(
     weights: Mapping[str | None, float] | None = None,
     length: int = 1024,
     quantum: int = 128,
+    read_special: bool = True,
 ) -> DataFrame:
     """Pack every document's ids, each followed by id 0, into full sequences.
 
@@ -263,6 +286,7 @@ def pack(
     packed last.  By default each source gets its share of all tokens, so all
     queues end together.  Only the last sequence can be short.  ``quantum``
     must divide ``length``: proportions hold to within one quantum a source.
+    ``read_special`` says whether special tokens that a text spells out become their ids.
 
     A null or empty text is the single id 0, a null source is a queue of its
     own, repeated rows are packed as often as they occur, and other columns are
@@ -282,7 +306,7 @@ def pack(
             docs["source"].cast("string").alias("source"),
             whole_text(docs).alias("text"),
         ).mapInArrow(
-            _tokenised(definition), "doc_id bigint, source string, part int, ahead bigint, ids binary"
+            _tokenised(definition, read_special), "doc_id bigint, source string, part int, ahead bigint, ids binary"
         )
     )
     # One row for each source and input partition.

@@ -22,7 +22,6 @@ def plain_ids():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
 
 
@@ -34,14 +33,17 @@ def encode():
 
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(alphabet=st.sampled_from(" \n\t ab'sé1,.<|>🙂end") | st.characters(exclude_categories=["Cs"])))
-def test_cached_words_give_the_tokenizers_ids(encode, plain_ids, text):
+def test_ids_are_the_tokenizers(encode, plain_ids, text):
     assert np.frombuffer(encode(text), "<u4").tolist() == plain_ids(text)
 
 
-def test_special_token_strings_are_ordinary_text(encode, plain_ids):
+def test_special_tokens_that_a_text_spells_out(encode, plain_ids):
     text = "a <|endoftext|> b"
     assert np.frombuffer(encode(text), "<u4").tolist() == plain_ids(text)
-    assert 50256 not in plain_ids(text)
+    assert 50256 in plain_ids(text)
+    with open(FILE, encoding="utf-8") as file:
+        ordinary = np.frombuffer(encoder(file.read(), read_special=False)(text), "<u4").tolist()
+    assert 50256 not in ordinary and len(ordinary) > len(plain_ids(text))
 
 
 @given(st.lists(st.integers(0, 50), min_size=1, max_size=6), st.data())
@@ -71,7 +73,7 @@ def test_proportions_hold_in_every_sequence():
 
 @pytest.mark.parametrize("weights", [None, {"a": 3.0, "b": 1.0}])
 def test_every_id_lies_in_exactly_one_piece(spark, plain_ids, weights):
-    texts = {1: "one two " * 400, 2: None, 3: "", 4: "x", 5: "word  two\n\nthree " * 90, 6: "é" * 999}
+    texts = {1: "one two " * 400, 2: None, 3: "", 4: "x", 5: "word  two\n\nthree " * 90, 6: "é" * 999, 7: "x <|endoftext|> y"}
     rows = [(i, t, [None, "a", "b"][i % 3], "clash") for i, t in texts.items()]
     pieces = pack(spark.createDataFrame(rows, SCHEMA).repartition(3), FILE, weights, 64, 16).collect()
     docs, sequences = defaultdict(list), defaultdict(list)
