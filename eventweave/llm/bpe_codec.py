@@ -12,11 +12,12 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,22 @@ KNOWN_STRETCHES = 600_000
 LONGEST_KNOWN = 64
 
 
+class Words(dict):
+    """Ids of pre-split words, filled as they are asked for."""
+
+    def __init__(self, automaton: MergeAutomaton):
+        super().__init__()
+        self.automaton = automaton
+
+    def __missing__(self, word: str) -> list[int]:
+        ids = self.automaton.encode(word)
+        if len(word) <= LONGEST_KNOWN:
+            if len(self) >= KNOWN_STRETCHES:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class Stretches(dict):
     """Ids of stretches of text without white space, as bytes, filled as they are asked for."""
 
@@ -36,16 +53,19 @@ class Stretches(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
-        tokenizer = Tokenizer.from_str(definition)
-        self.automaton = automaton
+        tokenizer, layout = Tokenizer.from_str(definition), json.loads(definition)
+        self.words = Words(automaton)
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self.added = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
+        self.added = {t["content"]: t["id"] for t in layout["added_tokens"]}
         self.cut = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
+        self.ascii_words = ascii_splitter(layout)
 
     def _ids(self, plain: str) -> list[int]:
+        if self.ascii_words and plain.isascii() and plain.isprintable():
+            return [i for word in self.ascii_words(plain.lower()) for i in self.words[word]]
         if self.normalizer:
             plain = self.normalizer.normalize_str(plain)
-        return [i for word, _ in self.splitter.pre_tokenize_str(plain) for i in self.automaton.encode(word)]
+        return [i for word, _ in self.splitter.pre_tokenize_str(plain) for i in self.words[word]]
 
     def __missing__(self, stretch: bytes) -> bytes:
         text, ids, at = stretch.decode("utf-8", "replace"), [], 0
@@ -62,6 +82,19 @@ class Stretches(dict):
         return packed
 
 
+def ascii_splitter(layout: dict) -> Callable[[str], list[str]] | None:
+    """A quick way to split lower-case printable ASCII, for files that only lower-case and match a pattern."""
+    steps = [step["type"] for step in (layout["normalizer"] or {}).get("normalizers", ())]
+    splits = (layout["pre_tokenizer"] or {}).get("pretokenizers", ())
+    if steps != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in splits] != ["Split", "ByteLevel"]:
+        return None
+    split, byte_level = splits
+    # Bytes of such characters stand for themselves in a byte-level vocabulary.
+    if split["behavior"] != "Removed" or not split["invert"] or byte_level["use_regex"] or byte_level["add_prefix_space"]:
+        return None
+    return regex.compile(split["pattern"]["Regex"]).findall
+
+
 def compile_automaton(definition: str) -> MergeAutomaton:
     """The automaton of a ``tokenizers`` file's content.
 

@@ -13,7 +13,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from eventweave.llm.bpe_codec import compile_automaton, decode_documents, document_token_digests, encode_documents
+from eventweave.llm.bpe_codec import (
+    Stretches,
+    compile_automaton,
+    decode_documents,
+    document_token_digests,
+    encode_documents,
+)
 from eventweave.llm.merge_automaton import MergeAutomaton
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -21,6 +27,7 @@ with open(FILE, encoding="utf-8") as source:
     DEFINITION = source.read()
 LIBRARY = Tokenizer.from_file(FILE)
 AUTOMATON = compile_automaton(DEFINITION)
+STRETCHES = Stretches(DEFINITION, AUTOMATON)
 
 
 @settings(deadline=None, max_examples=300)
@@ -45,6 +52,13 @@ def test_any_list_of_merges(picks, word):
     assert MergeAutomaton(vocabulary, merges).encode(word) == expected
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.text(alphabet=st.sampled_from("aB's'tll 12!?<|>\t\n\x7f") | st.characters(exclude_categories=["Cs"])))
+def test_stretches_equal_the_library(text):
+    found = b"".join(map(STRETCHES.__getitem__, text.encode().split()))
+    assert np.frombuffer(found, "<u4").tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_equal_the_library_both_ways(spark):
     texts = [
         None, "", " \n\t ", "Hello  WORLD!! it's 12,5", "a<|endoftext|>B<|startoftext|>", "<|endoftext", "ΑΣ Σ İ ß ﬁ",
