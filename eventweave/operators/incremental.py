@@ -4,7 +4,7 @@ All tables live in one :class:`eventweave.sources.run_tables.RunTables`, and a
 run changes all of them or none:
 
 * ``valid``: distinct valid events, partitioned by event day.  New rows are
-  compared only with the days from their first to their last.
+  compared only with the days that they fall on.
 * ``quarantine``: every invalid line, typed and with its raw text.
 * ``repaired``: the raw text of lines that a repair moved out of quarantine.
 * ``activity``: per run, events and purchases of each user and day among the
@@ -46,13 +46,13 @@ def _time(value: dt.datetime):
 
 
 def touched_days(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Rows of a day-partitioned table from the first to the last day of ``incoming``.
+    """Rows of a day-partitioned table on the days that occur in ``incoming``.
 
-    The two days are a literal filter, which prunes partitions at planning
-    time.
+    The days are a literal filter, which prunes partitions at planning time.  There are
+    no more of them than the calendar has, however many events there are.
     """
-    first, last = incoming.agg(F.min(C.DAY), F.max(C.DAY)).first()
-    return existing.filter(F.col(C.DAY).between(F.lit(first), F.lit(last)))
+    days = [row[0] for row in incoming.select(C.DAY).distinct().collect()]
+    return existing.filter(F.col(C.DAY).isin(days))
 
 
 def _add_valid(tables: RunTables, run: str, rows: DataFrame) -> DataFrame:

@@ -3,13 +3,8 @@
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``): a
   fixed-size register array per group, merged in the partial aggregation,
   so the shuffle carries sketches rather than distinct values.
-* Heavy hitters run two passes over one column.  The first finds
-  candidates with Spark's frequent-items summary (a mergeable counter
-  table of size ``1/support`` per task, combined by tree aggregation;
-  never more than ``1/support`` candidates, never a shuffle of all keys).
-  The second counts only the candidates exactly, through a broadcast
-  semi-join whose build side is that bounded candidate list, and keeps
-  those above the threshold.  Counts reported are therefore exact.
+* Heavy hitters are counted exactly.  Counts are pre-aggregated in each task, so
+  the shuffle carries at most one row per task and key.
 """
 
 from __future__ import annotations

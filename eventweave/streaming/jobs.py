@@ -7,9 +7,8 @@ it left off, without losing or repeating input.  Outputs are exactly-once:
 
 * appends go to Parquet file sinks, whose commit log makes every
   micro-batch's files visible once even if the batch is retried;
-* running counts are stateful aggregations whose complete result replaces
-  the output table on every micro-batch, so a replayed batch rewrites the
-  same rows;
+* running counts are stateful aggregations whose complete result goes to a
+  ``batch=<id>`` partition of its own, replaced on replay; the latest counts;
 * event-id deduplication keeps, per micro-batch, the earliest-received
   copy of each id and drops ids already emitted by earlier batches; the
   micro-batch's rows go to their own ``batch=<id>`` partition, replaced on
@@ -34,6 +33,7 @@ from eventweave.operators.dimensions import earliest_per_key
 from eventweave.operators.joins import enrich
 from eventweave.operators.layout import reused
 from eventweave.sources.tables import SCHEMAS
+from eventweave.sources.workspace import stored
 
 BATCH_COLUMN = "batch"
 
@@ -86,22 +86,6 @@ def _write_batch(rows: DataFrame, uri: str, batch_id: int) -> None:
     )
 
 
-def _replace_each_batch(
-    df: DataFrame, path: str, checkpoint: str, name: str, available_now: bool, interval: str
-) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    writer = (
-        df.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-    )
-    if name:
-        writer = writer.queryName(name)
-    return _start(writer, available_now, interval)
-
-
 def start_clean_events(
     spark: SparkSession,
     landing_uri: str,
@@ -151,12 +135,31 @@ def start_type_counts(
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep events-per-type counts current in ``output_uri``."""
+    """Keep events-per-type counts current.
+
+    Each micro-batch writes all counts to its own ``batch=<id>`` partition of
+    ``output_uri``, as one file, so readers always find whole counts.
+    :func:`read_type_counts` reads the latest.
+    """
     events = read_landing(spark, landing_uri, "app_events", max_files_per_trigger)
-    counts = count_by(events, ["event_type"])
-    return _replace_each_batch(
-        counts, output_uri, checkpoint_uri, None, available_now, interval
+
+    def write(counts: DataFrame, batch_id: int) -> None:
+        _write_batch(counts.coalesce(1), output_uri, batch_id)
+
+    writer = (
+        count_by(events, ["event_type"])
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint_uri)
+        .foreachBatch(write)
     )
+    return _start(writer, available_now, interval)
+
+
+def read_type_counts(spark: SparkSession, output_uri: str) -> DataFrame:
+    """Events per type as of the latest micro-batch."""
+    counts = spark.read.parquet(output_uri)
+    latest = counts.agg(F.max(BATCH_COLUMN)).first()[0]
+    return counts.where(F.col(BATCH_COLUMN) == F.lit(latest)).drop(BATCH_COLUMN)
 
 
 def start_country_type_counts(
@@ -171,14 +174,14 @@ def start_country_type_counts(
 ) -> StreamingQuery:
     """Keep joined-event counts per (market id, type) current.
 
-    Each event counts once per row of its user in ``users``, as read when the
-    job starts.  A micro-batch is counted per user before the join, so a very
+    Each event counts once per row of its user in ``users``, which is copied when
+    the job starts, so that a later export can replace it.  A micro-batch is counted per user before the join, so a very
     active user joins as a few rows, and writes its counts to its own
     ``batch=<id>`` partition, which a replay replaces.
     :func:`read_country_type_counts` sums the partitions.
     """
     events = read_landing(spark, landing_uri, "app_events", max_files_per_trigger)
-    markets = users.select("user_id", "country_id")
+    markets = stored(users.select("user_id", "country_id"), "stream-users")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         joins = [(markets, "user_id", "inner", False)]
@@ -205,10 +208,13 @@ def start_enrich_events(
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each arriving event left-joined to the ``users`` table."""
+    """Append each arriving event left-joined to the ``users`` table.
+
+    The table is copied when the job starts, so that a later export can replace it.
+    """
     events = read_landing(spark, landing_uri, "app_events", max_files_per_trigger)
     return _append_parquet(
-        enrich(events, users, "user_id", "left"),
+        enrich(events, stored(users, "stream-users"), "user_id", "left"),
         output_uri,
         checkpoint_uri,
         None,

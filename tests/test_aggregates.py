@@ -10,17 +10,17 @@ from eventweave.operators.aggregates import count_by, distinct_groups, row_count
 from eventweave.operators.dimensions import earliest_per_key, latest_profiles
 from tests.conftest import rows_of
 
-# Made-up events for the test.
-EVENTS = [(1, "click"), (1, "view"), (2, "click"), (1, "click")]
+# Made-up events for the test: user 7 searches often, user 4 leaves at once, one user is unknown.
+EVENTS = [(7, "search")] * 3 + [(7, "purchase"), (4, "logout"), (None, "search"), (12, "purchase")]
 
 
 def test_counts(spark):
     df = spark.createDataFrame(EVENTS, "user_id bigint, event_type string")
     by_both = count_by(df, ["user_id", "event_type"]).orderBy(F.col("cnt").desc()).collect()
-    assert tuple(by_both[0]) == (1, "click", 2)
-    assert rows_of(count_by(df, ["event_type"])) == [((1, "click"), (1, 3)), ((1, "view"), (1, 1))]
-    assert row_count(df).first().cnt == 4
-    assert distinct_groups(df, ["user_id", "event_type"]).first().groups == 3
+    assert tuple(by_both[0]) == (7, "search", 3)
+    assert {tuple(r) for r in count_by(df, ["event_type"]).collect()} == {("search", 4), ("purchase", 2), ("logout", 1)}
+    assert row_count(df).first().cnt == 7
+    assert distinct_groups(df, ["user_id", "event_type"]).first().groups == 5
 
 
 def test_null_is_a_group(spark):

@@ -94,7 +94,7 @@ def test_count_and_enrich_streams(spark, scratch):
         run(jobs.start_enrich_events(spark, landing, users, f"{scratch}/enriched",
                                      f"{scratch}/_e", available_now=True))
     events = spark.createDataFrame(all_rows, StructType.fromDDL(SCHEMAS["app_events"]))
-    types = {r.event_type: r.cnt for r in spark.read.parquet(f"{scratch}/types").collect()}
+    types = {r.event_type: r.cnt for r in jobs.read_type_counts(spark, f"{scratch}/types").collect()}
     assert types == {r.event_type: r["count"] for r in events.groupBy("event_type").count().collect()}
     joined = events.join(users, "user_id", "inner")
     expected = {(r.country_id, r.event_type): r["count"]
@@ -104,6 +104,28 @@ def test_count_and_enrich_streams(spark, scratch):
     assert spark.read.parquet(f"{scratch}/enriched").count() == events.join(users, "user_id", "left").count()
 
 
+def test_users_can_be_replaced_while_streams_run(spark, scratch):
+    landing, export = f"{scratch}/landing", f"{scratch}/users"
+    schema = StructType.fromDDL(SCHEMAS["users"])
+    spark.createDataFrame([(1, "DE", 3, T0, T0), (2, "PL", 7, T0, T0)], schema).write.parquet(export)
+    land(spark, event_rows(0), "app_events", landing)
+    users = spark.read.schema(schema).parquet(export)
+    queries = [
+        start(spark, landing, users, f"{scratch}/{name}", f"{scratch}/_{name}", interval="1 second")
+        for name, start in (("enriched", jobs.start_enrich_events), ("counts", jobs.start_country_type_counts))
+    ]
+    for q in queries:
+        q.processAllAvailable()
+    # A made-up later export, with other markets, in place of the first one.
+    spark.createDataFrame([(1, "FR", 4, T0, T0)], schema).write.mode("overwrite").parquet(export)
+    land(spark, event_rows(1), "app_events", landing)
+    for q in queries:
+        q.processAllAvailable()
+        q.stop()
+    assert {r.country_id for r in spark.read.parquet(f"{scratch}/enriched").collect()} == {3, 7, None}
+    assert {r.country_id for r in jobs.read_country_type_counts(spark, f"{scratch}/counts").collect()} == {3, 7}
+
+
 def test_clean_stream_stopped_midway_resumes_exactly_once(spark, scratch):
     import time
 
