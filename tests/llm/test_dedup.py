@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from eventweave.llm.components import component_roots
-from eventweave.llm.passage_dedup import remove_repeated_passages, repeated_windows
+from eventweave.llm.passage_dedup import FACTOR, _powers, parted, remove_repeated_passages, repeated_windows
 from eventweave.llm.radix_dedup import exact_groups
 from eventweave.llm.scratch import Scratch, one_of_each
 from eventweave.llm.simhash_dedup import codeword_indices, fingerprint, fuzzy_keys, golay_tables, near_duplicates
@@ -113,7 +113,8 @@ def test_repeated_windows_equal_counting():
 
 
 @pytest.mark.parametrize("window", [3, 12])
-def test_passage_removal_equals_brute_force(spark, window):
+@pytest.mark.parametrize("crowd", [500, 1])
+def test_passage_removal_equals_brute_force(spark, window, crowd):
     draw = random.Random(window)
     common = [str(draw.random()) for _ in range(40)]
     rows = [(0, None), (1, ""), (2, "a"), (3, "same again " * 50), (4, "x y z"), (4, "x y z"), (None, "x y z")]
@@ -135,5 +136,20 @@ def test_passage_removal_equals_brute_force(spark, window):
         }
         kept = " ".join(w for k, w in enumerate(words) if k not in gone)
         expected.append((i is None, i, len(words), len(gone), kept))
-    found = remove_repeated_passages(frame(spark, rows), window).collect()
+    found = remove_repeated_passages(frame(spark, rows), window, crowd).collect()
     assert sorted((r.doc_id is None, r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in found) == sorted(expected)
+
+
+def test_contexts_of_a_common_line_part():
+    draw = random.Random(9)
+    line = [b"common%d" % i for i in range(12)]
+    powers, inverse = _powers(FACTOR, 1 << 10), _powers(pow(FACTOR, -1, 1 << 64), 1 << 10)
+    routes = Counter()
+    for _ in range(2000):
+        around = [b"w%d" % draw.randrange(10**9) for _ in range(68)]
+        text = around[:34] + line + around[34:]
+        for begin, windows, route, _ in zip(*parted(text, 35, powers, inverse), strict=True):
+            routes[route] += 1
+            assert 0 <= begin < begin + windows <= len(text) - 34
+    # All windows with the line would meet at the anchor that lies in it; now few do.
+    assert max(routes.values()) < 0.2 * 2000
