@@ -5,8 +5,11 @@ the same payload is already archived), its request, and metadata.  Request and
 metadata name the response's record in ``WARC-Concurrent-To``; reading joins the
 records through it and gives one nested row per capture.
 
-Archives are gzip files in any location Spark can write.  Spark's text writer
-makes them, with the two line breaks that close every record as its separator.
+Archives are gzip files in any location Spark can write, with a member for each
+record, so that a record can be read alone from its member's offset.  Spark's text
+writer makes them: a row holds many members and a file holds as many rows as its size
+allows.  The writer ends each row with a separator.  A member ends with its
+length, whose last byte is zero below 16 MB, so that byte is left to the writer.
 """
 
 from __future__ import annotations
@@ -14,8 +17,10 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +30,10 @@ from eventweave.llm.scratch import Scratch
 from eventweave.sources.tables import read_table
 
 LINE = "\r\n"
+ROW_BYTES = 16 << 20
 RECORDS = (
-    "warc_type string, record_id string, concurrent_to string, refers_to string, "
-    "target_uri string, payload_digest string, payload_bytes bigint, payload binary"
+    "file string, warc_type string, record_id string, concurrent_to string, refers_to string, "
+    "target_uri string, payload_digest string, payload_bytes bigint, payload binary, offset bigint"
 )
 
 
@@ -46,15 +52,36 @@ def _record(headers: list[tuple[str, Column | str]], block: Column) -> Column:
     return F.concat(*lines, F.lit(LINE), block)
 
 
+def member(record: bytes) -> bytes:
+    """A gzip member that ends with a zero byte, followed by an empty one if the record is too long for that."""
+    packed = gzip.compress(record, 6, mtime=0)
+    return packed if packed[-1] == 0 else packed + gzip.compress(b"", mtime=0)
+
+
+def _members(row_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records as gzip members, many in a row, without the last byte of each row."""
+    held, size = [], 0
+    for batch in batches:
+        for record in batch["value"]:
+            held.append(member(record.as_buffer().to_pybytes() + b"\r\n\r\n"))
+            size += len(held[-1])
+            if size >= row_bytes:
+                yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)[:-1]], pa.binary())], ["value"])
+                held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)[:-1]], pa.binary())], ["value"])
+
+
 def write_archives(
-    pages: DataFrame, path: str, scratch: Scratch, smallest: int = 100, captures_per_file: int = 5000
+    pages: DataFrame, path: str, scratch: Scratch, smallest: int = 100, file_bytes: int = 64 << 20
 ) -> None:
     """Write each row of ``page_id, url, html`` as a capture below ``path``.
 
     Of equal payloads with at least ``smallest`` bytes the one with the least
     ``page_id`` is a response and the others revisit it; if that id repeats, the
     first of its rows is the response.  Null html is an empty payload, a null
-    url becomes ``about:blank``, other columns are ignored.
+    url becomes ``about:blank``, other columns are ignored.  A file has about
+    ``file_bytes`` at most, or a single capture above that.
     """
     html = F.coalesce(pages["html"], F.lit(""))
     captures = scratch.keep(
@@ -124,22 +151,59 @@ def write_archives(
         ],
         F.coalesce(F.concat(F.lit("page_id: "), F.col("page_id").cast("string"), F.lit(LINE)), F.lit("")),
     )
+    row_bytes = min(ROW_BYTES, file_bytes)
     (
         rows.select(F.explode(F.array(answer, request, metadata)).alias("value"))
-        .write.option("lineSep", LINE * 2)
-        .option("compression", "gzip")
-        .option("maxRecordsPerFile", 3 * captures_per_file)
+        .mapInArrow(partial(_members, row_bytes), "value binary")
+        .select(F.col("value").cast("string"))
+        .write.option("lineSep", "\0")
+        .option("maxRecordsPerFile", file_bytes // row_bytes)
         .text(path)
     )
 
 
+class Members(io.RawIOBase):
+    """The content of a gzip file; a read never goes past the end of a member."""
+
+    def __init__(self, archive: bytes):
+        self.archive, self.at, self.start, self.open = memoryview(archive), 0, 0, None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target) -> int:
+        while self.at < len(self.archive) or self.open:
+            if not self.open:
+                self.open, self.start = zlib.decompressobj(31), self.at
+            some = self.open.unconsumed_tail or self.archive[self.at : self.at + (64 << 10)]
+            if not some:
+                raise EOFError("the archive ends within a record")
+            if not self.open.unconsumed_tail:
+                self.at += len(some)
+            data = self.open.decompress(some, len(target))
+            if self.open.eof:
+                self.at -= len(self.open.unused_data)
+                self.open = None
+            if data:
+                target[: len(data)] = data
+                return len(data)
+        return 0
+
+
 def parse_records(archive: bytes) -> Iterator[dict]:
-    """The records of one archive, gzip or plain, in order."""
-    plain = io.BytesIO(archive)
-    stream = gzip.GzipFile(fileobj=plain) if archive[:2] == b"\x1f\x8b" else plain
-    while line := stream.readline():
+    """The records of one archive, gzip or plain, in order.
+
+    ``offset`` is where a record starts, or the gzip member that it is in.
+    """
+    members = Members(archive) if archive[:2] == b"\x1f\x8b" else None
+    stream = io.BufferedReader(members) if members else io.BytesIO(archive)
+    while True:
+        offset = stream.tell() if members is None else None
+        if not (line := stream.readline()):
+            return
         if not line.startswith(b"WARC/"):
             continue  # the empty lines after a record
+        offset = members.start if members else offset
         headers = {}
         while (line := stream.readline().rstrip(b"\r\n")) != b"":
             name, _, value = line.decode("utf-8", "replace").partition(":")
@@ -160,6 +224,7 @@ def parse_records(archive: bytes) -> Iterator[dict]:
             "payload_digest": digest,
             "payload_bytes": len(block),
             "payload": block,
+            "offset": offset,
         }
 
 
@@ -171,10 +236,10 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ]
     )
     for batch in batches:
-        for archive in batch["content"]:
+        for file, archive in zip(batch["path"].to_pylist(), batch["content"], strict=True):
             held = []
             for record in parse_records(archive.as_py()):
-                held.append(record)
+                held.append({"file": file} | record)
                 if len(held) == 1000:
                     yield pa.RecordBatch.from_pylist(held, schema)
                     held = []
@@ -183,9 +248,9 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the archives below ``path``; an archive is one task's work."""
+    """Every record of the archives below ``path`` with its file; an archive is one task's work."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("content").mapInArrow(_records, RECORDS)
+    return files.select("path", "content").mapInArrow(_records, RECORDS)
 
 
 def assemble(records: DataFrame) -> DataFrame:
@@ -222,7 +287,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     # Page ids are in the metadata's text; other payloads are not needed past their digests.
     note = F.when(F.col("warc_type") == "metadata", F.col("payload").cast("string"))
     captures = scratch.keep(
-        assemble(records.withColumn("note", note).drop("payload", "target_uri")).select(
+        assemble(records.withColumn("note", note).drop("payload", "target_uri", "file", "offset")).select(
             F.regexp_extract("metadata.note", "page_id: (-?[0-9]+)", 1).alias("page"),
             "response.*",
         )

@@ -44,7 +44,7 @@ def test_archives_give_back_every_page(spark):
     table = spark.createDataFrame([(*p, 1) for p in pages], "page_id bigint, url string, html string, digest int")
     scratch = Scratch(spark, "test")
     path = scratch.path()
-    write_archives(table, path, scratch, captures_per_file=2)
+    write_archives(table, path, scratch, file_bytes=600)
     captures = assemble(read_records(spark, path)).collect()
     assert len(captures) == len(pages)
     payload = {c.response.record_id: bytes(c.response.payload) for c in captures}
@@ -60,6 +60,25 @@ def test_archives_give_back_every_page(spark):
     )
 
 
+def test_archives_are_cut_by_bytes_and_records_read_by_offset(spark):
+    texts = [str(i) * 20_000_000 if i == 3 else "".join(map(str, range(i, 9000 + i))) for i in range(20)]
+    pages = spark.createDataFrame(list(enumerate(texts)), "page_id bigint, html string").selectExpr("*", "'http://a' AS url")
+    scratch = Scratch(spark, "test")
+    path = scratch.path()
+    write_archives(pages.coalesce(1), path, scratch, file_bytes=50_000)
+    files = spark.read.format("binaryFile").load(path).collect()
+    assert len(files) > 3 and max(f.length for f in files) < 50_000 + 25_000
+    archives = {f.path: bytes(f.content) for f in files}
+    found = read_records(spark, path).collect()
+    assert len(found) == 3 * len(texts) and len({(r.file, r.offset) for r in found}) == len(found)
+    for r in found:
+        alone = next(parse_records(archives[r.file][r.offset :]))
+        assert (alone["record_id"], alone["payload"]) == (r.record_id, bytes(r.payload))
+    assert sorted(r.payload_bytes for r in found if r.warc_type == "response") == sorted(map(len, texts))
+    write_archives(pages.limit(0), path + "-none", scratch)
+    assert read_records(spark, path + "-none").count() == 0
+
+
 def test_plain_archives_are_read(spark):
     record = b"WARC/1.0\r\nWARC-Type: metadata\r\nWARC-Record-ID: <a>\r\nContent-Length: 3\r\n\r\na\r\n\r\n\r\n"
     assert [r["payload"] for r in parse_records(record * 2)] == [b"a\r\n", b"a\r\n"]
