@@ -194,3 +194,32 @@ def repair_quarantine(tables: RunTables) -> DataFrame:
     added = _add_valid(tables, run, repaired.select(*C.TYPED_FIELDS))
     tables.commit(run, ["valid", "quarantine", "repaired", "activity"], replaced=["quarantine"])
     return added
+
+
+def compact(tables: RunTables, file_bytes: int = 128 << 20) -> DataFrame:
+    """Rewrite what many runs left in small files as few files of about ``file_bytes``.
+
+    No row changes.  Readers see the old files until all tables are rewritten, and a run
+    that fails on the way can be repeated.  The replaced files stay;
+    ``tables.replaced_folders()`` names them, to be removed when no reader needs them.
+
+    Returns ``table_name, rows, files``.
+    """
+    run = tables.new_run(rewrite=True)
+    activity = tables.read("activity", ACTIVITY).groupBy("user_id", "event_day")
+    sums = [F.sum(c).alias(c) for c in ("events", "purchases", "purchase_amount")]
+    rewritten = [
+        ("valid_events", "valid", tables.read("valid", VALID), [C.DAY], VALID),
+        ("quarantine", "quarantine", tables.read("quarantine", QUARANTINE), ["ingested_at"], QUARANTINE),
+        ("current_profiles", "profiles", read_profiles(tables), ["user_id"], SCHEMAS["users"]),
+        ("market_report", "market_report", tables.read("market_report", REPORT), ["event_day"], REPORT),
+        ("user_activity", "activity", activity.agg(*sums), ["user_id"], ACTIVITY),
+    ]
+    files = [tables.rewrite(df, table, run, order, file_bytes) for _, table, df, order, _ in rewritten]
+    names = [table for _, table, *_ in rewritten]
+    tables.commit(run, names, replaced=names)
+    found = [
+        (name, tables.read(table, schema).count(), count)
+        for (name, table, _, _, schema), count in zip(rewritten, files, strict=True)
+    ]
+    return tables.spark.createDataFrame(found, "table_name string, rows bigint, files bigint")

@@ -63,6 +63,29 @@ SELECT CAST(event_ts AS DATE) AS event_day, country_id, count(*) AS events,
 FROM clean LEFT JOIN latest ON clean.user_id = latest.user_id GROUP BY ALL"""
 
 
+def compact_market_tables(
+    spark: SparkSession,
+    data_dir: str,
+    file_bytes: int = 128 << 20,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Rewrite the small files of many runs of the market report as few large ones.
+
+    ``data_dir`` is the location of the maintained tables.  Returns ``table_name, rows,
+    files`` for the four tables that the report is made of.
+    """
+    done = I.compact(RunTables(spark, data_dir, dict(options or {})), file_bytes)
+    return done.where("table_name <> 'user_activity'")
+
+
+COMPACTED_TABLES_SQL = f"""WITH {TYPED_RAW_CTE}, {LATEST_PROFILE_CTE}
+SELECT 'valid_events' AS table_name, count(*) AS rows, 1 AS files FROM clean
+UNION ALL SELECT 'quarantine', count(*), 1 FROM flagged WHERE NOT is_valid
+UNION ALL SELECT 'current_profiles', count(*), 1 FROM latest
+UNION ALL SELECT 'market_report', count(*), 1 FROM (
+  SELECT DISTINCT CAST(event_ts AS DATE), country_id FROM clean LEFT JOIN latest ON clean.user_id = latest.user_id)"""
+
+
 def repair_quarantined_events(
     spark: SparkSession,
     data_dir: str,

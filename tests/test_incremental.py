@@ -12,7 +12,7 @@ from eventweave.operators import cleaning as C
 from eventweave.operators import incremental as I
 from eventweave.operators.dimensions import latest_profiles
 from eventweave.plans import maintenance
-from eventweave.sources.run_tables import RunTables
+from eventweave.sources.run_tables import RunTables, _file_sizes
 from eventweave.sources.tables import SCHEMAS, read_table
 from tests.conftest import rows_of
 
@@ -137,3 +137,41 @@ def test_repair_reads_odd_times(spark):
     }
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", reread_timestamp("t").alias("r"))
     assert {r.t: r.r and str(r.r) for r in df.collect()} == texts
+
+
+def test_compaction_changes_no_row_and_runs_go_on(spark, sf0001, scratch):
+    raw, users = (read_table(spark, sf0001, t) for t in ("raw_events", "users"))
+    tables, since = RunTables(spark, scratch), None
+    for until in (dt.datetime(2026, 3, 8), CUTOFF):
+        I.refresh_market_report(tables, raw, users, since, until)
+        since = until
+
+    def state():
+        report = tables.read("market_report", I.REPORT)
+        return [rows_of(df) for df in (I.read_valid(tables), I.read_quarantine(tables), I.read_profiles(tables), report)]
+
+    before, old = state(), I.read_valid(tables)
+    for _ in range(2):
+        done = {r.table_name: (r.rows, r.files) for r in I.compact(tables).collect()}
+        assert state() == before
+        names = ("valid_events", "quarantine", "current_profiles", "market_report")
+        assert [done[name] for name in names] == [(len(rows), 1) for rows in before]
+    run = tables.commits()[-1].run
+    # A reader from before the compaction still finds its files, and none in use is named for removal.
+    assert rows_of(old) == before[0]
+    assert tables.replaced_folders() and not any(run in folder for folder in tables.replaced_folders())
+    I.refresh_market_report(tables, raw, users, since)
+    fresh = RunTables(spark, f"{scratch}/fresh")
+    report = I.refresh_market_report(fresh, raw, users)
+    assert rows_of(tables.read("market_report", I.REPORT)) == rows_of(report)
+    assert rows_of(I.read_valid(tables)) == rows_of(I.read_valid(fresh))
+
+
+def test_rewritten_files_have_the_wanted_size(spark, scratch):
+    tables = RunTables(spark, scratch)
+    rows = spark.range(300_000).selectExpr("id % 7 AS day", "id", "repeat(string(id), int(id % 5)) AS note").repartition(20)
+    count = tables.rewrite(rows, "numbers", "c1", ["day"], 400_000)
+    sizes = _file_sizes(spark, f"{scratch}/numbers/run=c1")
+    assert len(sizes) == count > 3
+    assert max(sizes) <= 2 * 400_000 and sum(size < 200_000 for size in sizes) <= 1
+    assert spark.read.parquet(f"{scratch}/numbers/run=c1").exceptAll(rows).count() == 0
