@@ -18,7 +18,6 @@ from functools import reduce
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventweave.llm.scratch import Scratch, text_key, whole_text
 from eventweave.sources.tables import read_table
