@@ -3,9 +3,11 @@
 Groups that must stay together (equal texts) are taken from the largest to the
 smallest, each going to the shard with the least bytes so far.  Groups of the
 same size are interchangeable, so the schedule is made over sizes and their
-counts: there are at most about the square root of twice the total bytes of
-them, however many groups there are.  Which group takes which place follows
-from its position in a distributed sort.
+counts.  Sizes from 4096 bytes up count as equal when their twelve leading bits
+are, so there are at most 2048 of them for each doubling, however large the data
+is.  What these groups really weigh is then summed up for each shard, and the
+smaller ones, whose sizes are exact, even out the loads.  Which group takes which
+place follows from its position in a distributed sort.
 """
 
 from __future__ import annotations
@@ -20,6 +22,13 @@ from pyspark.sql import functions as F
 from eventweave.llm.scratch import Scratch, whole_text
 from eventweave.sources.tables import read_table
 
+# Sizes below this are scheduled exactly.
+EXACT_BELOW = 4096
+# ``bytes`` without the bits after its twelve leading ones.
+SIZE_LEVEL = (
+    "shiftleft(shiftright(bytes, greatest(length(bin(bytes)) - 12, 0)), greatest(length(bin(bytes)) - 12, 0))"
+)
+
 
 def positions(df: DataFrame, order: list, scratch: Scratch) -> DataFrame:
     """``df`` with ``position``, gapless from 0 in the given order.
@@ -43,14 +52,14 @@ def positions(df: DataFrame, order: list, scratch: Scratch) -> DataFrame:
     )
 
 
-def longest_first(sizes: list[int], counts: list[int], shards: int) -> list[list[int]]:
-    """How many groups of each size every shard takes; sizes come in falling order.
+def longest_first(sizes: list[int], counts: list[int], loads: list[int]) -> list[list[int]]:
+    """How many groups of each size every shard takes on top of its load; sizes come in falling order.
 
     A heap yields the least-loaded shard for each group.  Of many groups with
     one size, those that fill all shards up to a common level go at once; this
     gives what placing them singly would.
     """
-    loads, out = [0] * shards, []
+    shards, loads, out = len(loads), list(loads), []
     for size, count in zip(sizes, counts, strict=True):
         taken = [0] * shards
         if count > shards:
@@ -74,6 +83,24 @@ def longest_first(sizes: list[int], counts: list[int], shards: int) -> list[list
     return out
 
 
+def scheduled(groups: DataFrame, levels: pd.DataFrame, loads: list[int]) -> DataFrame:
+    """The ``groups`` of the given size levels with their ``shard``.
+
+    ``levels`` has ``level, groups, bytes, first`` in falling order; ``first`` is the
+    position of a level's first group.
+    """
+    sizes = (levels["bytes"] / levels["groups"]).round().astype("int64").tolist()
+    taken = longest_first(sizes, levels["groups"].tolist(), loads)
+    # By level: the places up to which each shard takes groups.
+    places = [
+        (int(level), int(first), np.cumsum(x).tolist())
+        for level, first, x in zip(levels["level"], levels["first"], taken, strict=True)
+    ]
+    plan = groups.sparkSession.createDataFrame(places, "level bigint, first bigint, upto array<bigint>")
+    shard = F.expr("size(filter(upto, x -> x <= position - first))").cast("int")
+    return groups.join(F.broadcast(plan), "level").select("text_key", "bytes", shard.alias("shard"))
+
+
 def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Assign each row to one of ``shards`` shards; equal texts share a shard.
 
@@ -96,25 +123,22 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
             F.unhex(F.sha2(text, 256)).alias("text_key"),
         ).withColumn("row", F.monotonically_increasing_id())
     )
-    groups = scratch.keep(rows.groupBy("text_key").agg(F.sum("size").alias("bytes")))
-    sizes = groups.groupBy("bytes").agg(F.count(F.lit(1)).alias("groups")).toPandas()
-    sizes = sizes.sort_values("bytes", ascending=False, ignore_index=True)
-    taken = longest_first(sizes["bytes"].tolist(), sizes["groups"].tolist(), shards)
-    sizes["first"] = sizes["groups"].cumsum() - sizes["groups"]
-    # By size: the places up to which each shard takes groups.
-    sizes["upto"] = [np.cumsum(x).tolist() for x in taken]
-    plan = docs.sparkSession.createDataFrame(
-        sizes[["bytes", "first", "upto"]] if len(sizes) else pd.DataFrame({"bytes": [], "first": [], "upto": []}),
-        "bytes bigint, first bigint, upto array<bigint>",
+    groups = scratch.keep(
+        rows.groupBy("text_key").agg(F.sum("size").alias("bytes")).withColumn("level", F.expr(SIZE_LEVEL))
     )
-    placed = scratch.keep(
-        positions(groups, [F.desc("bytes"), "text_key"], scratch)
-        .join(plan, "bytes")
-        .select(
-            "text_key",
-            F.expr("size(filter(upto, x -> x <= position - first))").cast("int").alias("shard"),
-        )
+    levels = groups.groupBy("level").agg(F.count(F.lit(1)).alias("groups"), F.sum("bytes").alias("bytes"))
+    levels = levels.toPandas().sort_values("level", ascending=False, ignore_index=True)
+    levels["first"] = levels["groups"].cumsum() - levels["groups"]
+    numbered = positions(groups, [F.desc("level"), "text_key"], scratch)
+    is_large = levels["level"] >= EXACT_BELOW
+    large = scratch.keep(
+        scheduled(numbered.where(F.col("level") >= EXACT_BELOW), levels[is_large], [0] * shards)
     )
+    loads = [0] * shards
+    for row in large.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect():
+        loads[row.shard] = row.bytes
+    small = scheduled(numbered.where(F.col("level") < EXACT_BELOW), levels[~is_large], loads)
+    placed = large.unionByName(small).select("text_key", "shard")
     ordered = positions(rows.join(placed, "text_key"), ["shard", "text_key", "row"], scratch)
     starts = ordered.groupBy("shard").agg(F.min("position").alias("start"))
     return ordered.join(F.broadcast(starts), "shard").select(

@@ -9,26 +9,30 @@ from collections import defaultdict
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventweave.llm import toxicity
 from eventweave.llm.decontamination import _automaton, benchmark_matches, best_match, find_items
-from eventweave.llm.sharding import balanced_shards, longest_first
+from eventweave.llm.sharding import EXACT_BELOW, SIZE_LEVEL, balanced_shards, longest_first
 from eventweave.llm.toxicity import document_toxicity, fit, toxicity_scores
 from eventweave.sources.tables import read_table
 
 
-@given(st.lists(st.tuples(st.integers(1, 60), st.integers(1, 40)), min_size=1), st.integers(1, 7))
-def test_schedule_over_sizes_equals_placing_groups_singly(classes, shards):
+@given(
+    st.lists(st.tuples(st.integers(1, 60), st.integers(1, 40)), min_size=1),
+    st.lists(st.integers(0, 900), min_size=1, max_size=7),
+)
+def test_schedule_over_sizes_equals_placing_groups_singly(classes, before):
     classes = sorted(dict(classes).items(), reverse=True)
-    heap = [0] * shards
+    heap = sorted(before)
     for size, count in classes:
         for _ in range(count):
             heapq.heapreplace(heap, heap[0] + size)
     sizes, counts = zip(*classes, strict=True)
-    taken = longest_first(list(sizes), list(counts), shards)
+    taken = longest_first(list(sizes), list(counts), before)
     assert [sum(t) for t in taken] == list(counts)
-    loads = [sum(s * t[i] for s, t in zip(sizes, taken, strict=True)) for i in range(shards)]
+    loads = [x + sum(s * t[i] for s, t in zip(sizes, taken, strict=True)) for i, x in enumerate(before)]
     assert sorted(loads) == sorted(heap)
 
 
@@ -47,6 +51,26 @@ def test_shards_keep_equal_texts_together(spark):
     assert balanced_shards(spark.createDataFrame(rows, "doc_id bigint, text string, x int").limit(0)).count() == 0
 
 
+def test_short_texts_even_out_long_ones(spark):
+    draw = random.Random(6)
+    sizes = [draw.randint(4000, 200_000) for _ in range(150)] + [draw.randint(1, 300) for _ in range(3000)]
+    rows = [(i, str(i).ljust(n, "x")) for i, n in enumerate(sizes)]
+    loads = defaultdict(int)
+    for r in balanced_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), 4).collect():
+        loads[r.shard] += r["size"]
+    assert len(loads) == 4 and max(loads.values()) - min(loads.values()) <= 301
+
+
+def test_size_levels_are_few(spark):
+    sizes = spark.range(1, 2_000_000, 3).select(F.col("id").alias("bytes")).withColumn("level", F.expr(SIZE_LEVEL))
+    found = sizes.agg(
+        F.countDistinct("level").alias("levels"),
+        F.max((F.col("bytes") - F.col("level")) / F.col("bytes")).alias("off"),
+        F.max(F.when(F.col("bytes") < EXACT_BELOW, F.col("bytes") - F.col("level"))).alias("small_off"),
+    ).first()
+    assert found.levels < 4096 + 9 * 2048 and found.off < 1 / 2048 and found.small_off == 0
+
+
 @given(st.text("abc", min_size=1, max_size=12), st.text("abc", max_size=30))
 def test_bit_parallel_distance_equals_the_table(item, text):
     column = list(range(len(item) + 1))
