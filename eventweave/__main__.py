@@ -6,7 +6,10 @@ r"""Run a named job from the command line.
     python -m eventweave refresh_market_report s3a://bucket/tables \
         --tables s3a://bucket/maintained --since 2026-03-16
 
-Without ``--out`` the first rows are printed.  The job runs in the session
+    python -m eventweave audit_tables s3a://bucket/tables --out s3a://bucket/audit --gate
+
+With ``--gate`` the command ends with an error if the report holds a check that did
+not pass, after writing it.  Without ``--out`` the first rows are printed.  The job runs in the session
 that ``spark-submit`` or the environment configures; jobs that write or
 checkpoint need ``spark.checkpoint.dir`` set to shared storage.
 """
@@ -18,9 +21,9 @@ import datetime as dt
 import inspect
 import sys
 
-from eventweave.plans import cleaning, counts, enrichment, layout, maintenance, revenue, timelines, usage
+from eventweave.plans import audit, cleaning, counts, enrichment, layout, maintenance, revenue, timelines, usage
 
-MODULES = (cleaning, counts, enrichment, layout, maintenance, revenue, timelines, usage)
+MODULES = (audit, cleaning, counts, enrichment, layout, maintenance, revenue, timelines, usage)
 
 
 def jobs() -> dict:
@@ -46,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--since", type=dt.datetime.fromisoformat, help="take rows new since this time")
     parser.add_argument("--until", type=dt.datetime.fromisoformat, help="take rows before this time")
     parser.add_argument("--option", action="append", metavar="NAME=VALUE", help="store setting")
+    parser.add_argument("--gate", action="store_true", help="fail if a check of audit_tables did not pass")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -62,6 +66,8 @@ def main(argv: list[str] | None = None) -> int:
         "options": dict(o.split("=", 1) for o in args.option or []),
     }
     given = {name: value for name, value in given.items() if value}
+    if args.gate and args.job != "audit_tables":
+        parser.error("only audit_tables takes --gate")
     unknown = set(given) - set(inspect.signature(registry[args.job]).parameters)
     if unknown:
         parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
@@ -71,8 +77,11 @@ def main(argv: list[str] | None = None) -> int:
     result = registry[args.job](spark, args.data_dir, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
+        result = spark.read.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if args.gate:
+        audit.require_passed(result)
     return 0
 
 

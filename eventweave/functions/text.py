@@ -29,3 +29,10 @@ def lower_full(c: str | Column) -> Column:
 def normalize_text(c: str | Column) -> Column:
     """Trim surrounding spaces, then lower-case.  Blank text becomes empty."""
     return lower_full(trim_spaces(c))
+
+
+def json_text(document: str | Column, field: str) -> Column:
+    """The non-empty text under ``field`` of a JSON object, else NULL; numbers aren't text."""
+    value = F.try_variant_get(F.try_parse_json(_col(document)), f"$.{field}", "variant")
+    text = F.try_variant_get(value, "$", "string")
+    return F.when((F.schema_of_variant(value) == "STRING") & (text != ""), text)

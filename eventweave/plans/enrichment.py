@@ -12,7 +12,7 @@ skew splitting for the very active account).  ``countries`` is a fixed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweave.operators.aggregates import (
@@ -21,8 +21,9 @@ from eventweave.operators.aggregates import (
     top_k,
     top_per_group,
 )
-from eventweave.operators.dimensions import earliest_per_key, latest_profiles
+from eventweave.operators.dimensions import PROFILE_ORDER, earliest_per_key, latest_per_key, latest_profiles
 from eventweave.operators.joins import enrich, keys_without_facts, orphans
+from eventweave.operators.prefix import last_known
 from eventweave.plans.counts import grouped_total_and_top
 from eventweave.plans.sql_fragments import LATEST_PROFILE_CTE
 from eventweave.sources.tables import read_table
@@ -257,3 +258,69 @@ DAILY_ACTIVE_USERS_BY_COUNTRY_SQL = f"""WITH {LATEST_PROFILE_CTE}
 SELECT CAST(e.event_ts AS DATE) AS event_day, l.country_id, count(DISTINCT e.user_id) AS users
 FROM app_events e LEFT JOIN latest l ON e.user_id = l.user_id
 WHERE e.user_id IS NOT NULL AND e.event_ts IS NOT NULL GROUP BY ALL"""
+
+
+def user_market_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's periods in a market, with the events and purchases of that time.
+
+    A later profile with the same market continues a period.  Events before a user's first
+    profile count for the first period.  Periods and events form one history per user, in
+    which every event takes the latest period before it; it is cut by position, so a very
+    active user doesn't fill one task.
+    """
+    versions = latest_per_key(
+        read_table(spark, data_dir, "users"), ["user_id", "updated_at"], PROFILE_ORDER[1:]
+    )
+    w = Window.partitionBy("user_id").orderBy("updated_at")
+    moved = (F.row_number().over(w) == 1) | ~F.col("country_id").eqNullSafe(F.lag("country_id").over(w))
+    periods = versions.withColumn("_moved", moved).filter("_moved").select(
+        "user_id",
+        # The first period also takes what was before it.
+        F.when(F.row_number().over(w) > 1, F.col("updated_at")).alias("ts"),
+        F.lit(0).alias("kind"),
+        F.col("updated_at").alias("started"),
+        F.lead("updated_at").over(w).alias("valid_to"),
+        "country_id",
+        F.lit(None).cast("bigint").alias("purchase_amount"),
+    )
+    events = read_table(spark, data_dir, "app_events").select(
+        "event_id", "received_at", "user_id", "event_ts", "event_type", "amount"
+    )
+    events = earliest_per_key(events, ["event_id"], ["received_at"]).dropna(subset=["user_id", "event_ts"])
+    events = events.select(
+        "user_id",
+        F.col("event_ts").alias("ts"),
+        F.lit(1).alias("kind"),
+        F.when(F.lower("event_type") == "purchase", F.col("amount")).alias("purchase_amount"),
+    )
+    history = periods.unionByName(events, allowMissingColumns=True)
+    return (
+        last_known(history, ["user_id"], ["ts", "kind"], "started", "valid_from")
+        .filter(F.col("valid_from").isNotNull())
+        .groupBy("user_id", "valid_from")
+        .agg(
+            F.max("country_id").alias("country_id"),
+            F.max("valid_to").alias("valid_to"),
+            F.count_if(F.col("kind") == 1).alias("events"),
+            F.coalesce(F.sum("purchase_amount"), F.lit(0)).alias("purchase_amount"),
+        )
+        .select("user_id", "country_id", "valid_from", "valid_to", "events", "purchase_amount")
+    )
+
+
+USER_MARKET_HISTORY_SQL = f"""WITH versions AS (
+  SELECT * FROM users QUALIFY row_number() OVER (PARTITION BY user_id, updated_at ORDER BY
+    country_id DESC NULLS LAST, country DESC NULLS LAST, signup_ts DESC) = 1
+), marked AS (
+  SELECT *, row_number() OVER w = 1 OR lag(country_id) OVER w IS DISTINCT FROM country_id AS moved
+  FROM versions WINDOW w AS (PARTITION BY user_id ORDER BY updated_at)
+), periods AS (
+  SELECT user_id, country_id, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to,
+    row_number() OVER w = 1 AS is_first
+  FROM marked WHERE moved WINDOW w AS (PARTITION BY user_id ORDER BY updated_at)
+)
+SELECT p.user_id, p.country_id, valid_from, valid_to, count(e.event_id) AS events,
+  CAST(coalesce(sum(e.amount) FILTER (WHERE lower(e.event_type) = 'purchase'), 0) AS BIGINT) AS purchase_amount
+FROM periods p LEFT JOIN ({DEDUPE_APP_EVENTS_SQL}) e ON e.user_id = p.user_id
+  AND (e.event_ts >= valid_from OR is_first AND e.event_ts IS NOT NULL) AND (valid_to IS NULL OR e.event_ts < valid_to)
+GROUP BY ALL"""

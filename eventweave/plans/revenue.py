@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventweave.functions import json_text
 from eventweave.operators.dimensions import earliest_per_key, latest_profiles
 from eventweave.operators.prefix import last_known, ordered_running
 from eventweave.plans.enrichment import DEDUPE_APP_EVENTS_SQL
@@ -53,13 +54,6 @@ FROM (SELECT DISTINCT * FROM payments) p LEFT JOIN latest ON p.user_id = latest.
 GROUP BY ALL"""
 
 
-def campaign_of(props: Column) -> Column:
-    """Non-empty text under ``ref`` of a JSON object, else NULL."""
-    ref = F.try_variant_get(F.try_parse_json(props), "$.ref", "variant")
-    text = F.try_variant_get(ref, "$", "string")
-    return F.when((F.schema_of_variant(ref) == "STRING") & (text != ""), text)
-
-
 def campaign_payment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each payment to the campaign its payer last came through before paying.
 
@@ -71,7 +65,7 @@ def campaign_payment_attribution(spark: SparkSession, data_dir: str) -> DataFram
     )
     touches = earliest_per_key(events, ["event_id"], ["received_at"]).select(
         "user_id", F.col("event_ts").alias("ts"), F.lit(0).alias("kind"), F.col("event_id").alias("id"),
-        campaign_of(F.col("props")).alias("touch"), F.lit(None).cast("bigint").alias("amount"),
+        json_text("props", "ref").alias("touch"), F.lit(None).cast("bigint").alias("amount"),
     )
     touches = touches.filter(
         F.col("touch").isNotNull() & F.col("user_id").isNotNull() & F.col("ts").isNotNull()

@@ -12,10 +12,10 @@ import os
 
 import pytest
 
-from eventweave.plans import cleaning, counts, enrichment, layout, maintenance, revenue, timelines, usage
+from eventweave.plans import audit, cleaning, counts, enrichment, layout, maintenance, revenue, timelines, usage
 from tests.conftest import assert_matches_sql, data_root, duck
 
-MODULES = (cleaning, counts, enrichment, layout, maintenance, revenue, timelines, usage)
+MODULES = (audit, cleaning, counts, enrichment, layout, maintenance, revenue, timelines, usage)
 
 
 def jobs_with_sql():
