@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--tables", help="location of the maintained tables")
+    parser.add_argument("--users", help="Parquet table whose user_id column names the users to erase")
     parser.add_argument("--since", type=dt.datetime.fromisoformat, help="take rows new since this time")
     parser.add_argument("--until", type=dt.datetime.fromisoformat, help="take rows before this time")
     parser.add_argument("--option", action="append", metavar="NAME=VALUE", help="store setting")
@@ -63,6 +64,7 @@ def main(argv: list[str] | None = None) -> int:
         "tables": args.tables,
         "since": args.since,
         "until": args.until,
+        "user_ids": args.users,
         "options": dict(o.split("=", 1) for o in args.option or []),
     }
     given = {name: value for name, value in given.items() if value}
@@ -71,9 +73,13 @@ def main(argv: list[str] | None = None) -> int:
     unknown = set(given) - set(inspect.signature(registry[args.job]).parameters)
     if unknown:
         parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    if args.job == "erase_users" and not args.users:
+        parser.error("erase_users needs --users")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"eventweave-{args.job}").getOrCreate()
+    if args.users:
+        given["user_ids"] = spark.read.parquet(args.users)
     result = registry[args.job](spark, args.data_dir, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventweave.operators import erasure
 from eventweave.operators import incremental as I
 from eventweave.plans.sql_fragments import LATEST_PROFILE_CTE, TYPED_RAW_CTE
 from eventweave.sources.run_tables import RunTables
@@ -99,6 +100,8 @@ def repair_quarantined_events(
 
 
 _WHITE = "' ' || chr(9) || chr(10) || chr(13) || chr(160)"
+_USER_OF_U = """CASE WHEN regexp_full_match(u, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+      THEN try_cast(trunc(try_cast(u AS DECIMAL(38, 9))) AS INTEGER) END"""
 _DAY_TIME = "[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}([.][0-9]+)?"
 REPAIR_QUARANTINED_EVENTS_SQL = f"""WITH {TYPED_RAW_CTE}, stripped AS (
   SELECT event_type, amount, trim(user_id_raw, {_WHITE}) AS u,
@@ -107,8 +110,7 @@ REPAIR_QUARANTINED_EVENTS_SQL = f"""WITH {TYPED_RAW_CTE}, stripped AS (
 ), parts AS (
   SELECT *, string_split_regex(split_part(t, '.', 1), '[-/ T:]') AS p FROM stripped
 ), reread AS (
-  SELECT CASE WHEN regexp_full_match(u, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
-      THEN try_cast(trunc(try_cast(u AS DECIMAL(38, 9))) AS INTEGER) END AS user_id,
+  SELECT {_USER_OF_U} AS user_id,
     event_type,
     CASE WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{1,2}}-{_DAY_TIME}|[0-9]{{4}}/[0-9]{{1,2}}/{_DAY_TIME}')
            AND CAST(p[4] AS INTEGER) < 24 AND CAST(p[5] AS INTEGER) < 60 AND CAST(p[6] AS INTEGER) < 60
@@ -121,3 +123,36 @@ REPAIR_QUARANTINED_EVENTS_SQL = f"""WITH {TYPED_RAW_CTE}, stripped AS (
 )
 SELECT * FROM reread WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND event_ts IS NOT NULL
 EXCEPT SELECT user_id, event_type, event_ts, amount FROM clean"""
+
+
+def erase_users(
+    spark: SparkSession,
+    data_dir: str,
+    user_ids: DataFrame,
+    tables: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Write all stored tables anew without the given users; report rows removed and kept.
+
+    ``user_ids`` has a column ``user_id``.  The new tables go to ``tables``.
+    """
+    stored = {n: read_table(spark, data_dir, n, options) for n in ("raw_events", "app_events", "payments", "users")}
+    return erasure.erase_users(_tables(spark, tables, options), stored, user_ids)
+
+
+# Expected report when all users whose id ends in 42 are erased.
+USERS_ENDING_IN_42_ERASED_SQL = f"""WITH {TYPED_RAW_CTE}, erased AS (SELECT user_id FROM users WHERE user_id % 100 = 42),
+lines AS (
+  SELECT *, coalesce({_USER_OF_U} IN (SELECT user_id FROM erased), false) AS gone
+  FROM (SELECT *, trim(user_id_raw, {_WHITE}) AS u FROM flagged)
+), rows AS (
+  SELECT 'raw_events' AS table_name, gone FROM lines
+  UNION ALL SELECT 'valid_events', gone FROM (
+    SELECT DISTINCT user_id, event_type, event_ts, amount, gone FROM lines WHERE is_valid)
+  UNION ALL SELECT 'quarantine', gone FROM lines WHERE NOT is_valid
+  UNION ALL SELECT 'app_events', coalesce(user_id IN (SELECT user_id FROM erased), false) FROM app_events
+  UNION ALL SELECT 'payments', coalesce(user_id IN (SELECT user_id FROM erased), false) FROM payments
+  UNION ALL SELECT 'users', user_id % 100 = 42 FROM users
+)
+SELECT table_name, count(*) FILTER (WHERE gone) AS removed, count(*) FILTER (WHERE NOT gone) AS kept
+FROM rows GROUP BY table_name"""

@@ -65,6 +65,10 @@ class RunTables:
                 found.append(reader.parquet(*some).drop("run"))
         return reduce(DataFrame.unionByName, found)
 
+    def read_run(self, table: str, schema: str, run: str) -> DataFrame:
+        """The rows that ``run`` wrote to ``table``, before or after its commit."""
+        return self.spark.read.options(**self.options).schema(schema).parquet(f"{self.root}/{table}/run={run}")
+
     @staticmethod
     def _runs(commits: Sequence[Row]) -> dict[str, list[str]]:
         """By table, the runs that hold its rows."""

@@ -14,13 +14,17 @@ import sys
 from pyspark.sql import SparkSession
 
 from eventweave.sources.tables import read_table
-from eventweave.streaming import jobs
+from eventweave.streaming import alerts, jobs
 
 WITH_USERS = {
     "country_type_counts": jobs.start_country_type_counts,
     "enrich_events": jobs.start_enrich_events,
 }
-PLAIN = {"type_counts": jobs.start_type_counts, "dedupe_events": jobs.start_dedupe_events}
+PLAIN = {
+    "type_counts": jobs.start_type_counts,
+    "dedupe_events": jobs.start_dedupe_events,
+    "payment_alerts": alerts.start_payment_alerts,
+}
 
 
 def main(argv: list[str] | None = None) -> int:

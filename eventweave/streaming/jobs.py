@@ -22,6 +22,8 @@ with the RocksDB state store provider.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,7 +56,8 @@ def read_landing(
     return reader.parquet(uri)
 
 
-def _start(writer, available_now: bool, interval: str) -> StreamingQuery:
+def start_writer(writer, available_now: bool, interval: str) -> StreamingQuery:
+    """Start a stream that stops after what has landed, or goes on at the interval."""
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval
     )
@@ -72,16 +75,16 @@ def _append_parquet(
     )
     if name:
         writer = writer.queryName(name)
-    return _start(writer, available_now, interval)
+    return start_writer(writer, available_now, interval)
 
 
-def _write_batch(rows: DataFrame, uri: str, batch_id: int) -> None:
-    """Write a micro-batch's rows as its own partition, replacing an earlier try."""
+def write_batch(rows: DataFrame, uri: str, batch_id: int, within: Sequence[str] = ()) -> None:
+    """Write a micro-batch's rows as partitions of its own, replacing an earlier try."""
     (
         rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(*within, BATCH_COLUMN)
         .parquet(uri)
     )
 
@@ -144,7 +147,7 @@ def start_type_counts(
     events = read_landing(spark, landing_uri, "app_events", max_files_per_trigger)
 
     def write(counts: DataFrame, batch_id: int) -> None:
-        _write_batch(counts.coalesce(1), output_uri, batch_id)
+        write_batch(counts.coalesce(1), output_uri, batch_id)
 
     writer = (
         count_by(events, ["event_type"])
@@ -152,7 +155,7 @@ def start_type_counts(
         .option("checkpointLocation", checkpoint_uri)
         .foreachBatch(write)
     )
-    return _start(writer, available_now, interval)
+    return start_writer(writer, available_now, interval)
 
 
 def read_type_counts(spark: SparkSession, output_uri: str) -> DataFrame:
@@ -186,10 +189,10 @@ def start_country_type_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         joins = [(markets, "user_id", "inner", False)]
         keys = ["country_id", "event_type"]
-        _write_batch(count_through_join(batch, ["event_type"], joins, keys), output_uri, batch_id)
+        write_batch(count_through_join(batch, ["event_type"], joins, keys), output_uri, batch_id)
 
     writer = events.writeStream.option("checkpointLocation", checkpoint_uri).foreachBatch(write)
-    return _start(writer, available_now, interval)
+    return start_writer(writer, available_now, interval)
 
 
 def read_country_type_counts(spark: SparkSession, output_uri: str) -> DataFrame:
@@ -266,12 +269,12 @@ def start_dedupe_events(
             emitted = None
         with reused(earliest_per_key(batch, ["event_id"], ["received_at"])) as firsts:
             new = firsts if emitted is None else not_emitted(firsts, emitted)
-            _write_batch(new.select(*columns), output_uri, batch_id)
+            write_batch(new.select(*columns), output_uri, batch_id)
 
     writer = (
         events.writeStream.option("checkpointLocation", checkpoint_uri).foreachBatch(write)
     )
-    return _start(writer, available_now, interval)
+    return start_writer(writer, available_now, interval)
 
 
 def read_deduped(spark: SparkSession, output_uri: str) -> DataFrame:

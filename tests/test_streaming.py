@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql.types import StructType
 
 from eventweave.operators import cleaning as C
 from eventweave.sources.tables import SCHEMAS
-from eventweave.streaming import jobs
+from eventweave.streaming import alerts, jobs
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
 
@@ -172,3 +173,27 @@ def test_dedupe_replayed_batch_replaces_its_partial_output(spark, scratch):
     assert got.count() == got.select("event_id").distinct().count() == 8
     first = {r.event_id: r.received_at for r in got.collect()}
     assert first[100] == T0 and first[101] == T0  # not the bogus later copies
+
+
+def test_payment_alerts_do_not_depend_on_the_cut(spark, scratch):
+    # Made-up payments: user 1 pays often, times tie, some are exactly one hour apart.
+    draw = random.Random(3)
+    payments = [
+        (i, draw.choice([1, 1, 1, 2, 3, None]), T0 + dt.timedelta(minutes=20 * draw.randrange(30)), draw.choice([5, -5, None]))
+        for i in range(60)
+    ]
+    payments.sort(key=lambda p: (p[2], p[0]))
+    hour, expected = dt.timedelta(hours=1), []
+    for at, (number, user, ts, _) in enumerate(payments):
+        recent = [p for p in payments[: at + 1] if p[1] == user and ts - p[2] < hour]
+        if user is not None and len(recent) >= 3:
+            expected.append((number, user, ts, len(recent), sum(p[3] or 0 for p in recent)))
+    assert expected
+    rows = [*payments[:20], payments[19], *payments[19:41], *payments[39:], (99, 1, None, 5)]
+    for cuts in ([], [20, 21, 42]):
+        out = f"{scratch}/{len(cuts)}"
+        for begin, end in zip([0, *cuts], [*cuts, len(rows)], strict=True):
+            land(spark, rows[begin:end], "payments", f"{out}/landing")
+            run(alerts.start_payment_alerts(
+                spark, f"{out}/landing", f"{out}/rows", f"{out}/progress", available_now=True))
+        assert sorted(tuple(r) for r in alerts.read_payment_alerts(spark, f"{out}/rows").collect()) == sorted(expected)
