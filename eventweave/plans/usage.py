@@ -1,18 +1,20 @@
-"""How users move through the application: visits, purchase funnel, carts, retention."""
+"""How users move through the application: visits, purchase funnel, carts, retention, returns."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweave.functions import json_text
 from eventweave.operators.dimensions import earliest_per_key, latest_profiles
+from eventweave.operators.returning import learn_return_model, predict_returns
 from eventweave.plans.enrichment import DEDUPE_APP_EVENTS_SQL
 from eventweave.plans.sql_fragments import LATEST_PROFILE_CTE
 from eventweave.sources.tables import read_table
-from eventweave.sources.workspace import stored
+from eventweave.sources.workspace import new_run_dir, stored
 
 
 def _timed_events(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
@@ -263,3 +265,22 @@ sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM c GROUP BY cohort_we
 SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS week_no, count(*) AS active_users,
   max(cohort_users) AS cohort_users, count(*) / max(cohort_users) AS retention
 FROM w JOIN c USING (user_id) JOIN sizes USING (cohort_week) GROUP BY 1, 2"""
+
+
+def predict_returning_users(
+    spark: SparkSession,
+    data_dir: str,
+    at: dt.datetime = dt.datetime(2026, 3, 25),
+    model_uri: str | None = None,
+) -> DataFrame:
+    """How likely each user seen before ``at`` is to come back within a week, and whether they did.
+
+    Uses the model stored in ``model_uri``.  Without it, learns one from the events before
+    ``at`` and stores that in the shared folder.
+    """
+    events = stored(_timed_events(spark, data_dir).select("user_id", "event_ts"), "event-times")
+    if model_uri:
+        model = PipelineModel.load(model_uri)
+    else:
+        model = learn_return_model(events, at, new_run_dir(spark, "return-model"))
+    return predict_returns(events, at, model)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from eventweave.__main__ import main
 from eventweave.operators.erasure import erase_users
+from eventweave.operators.returning import learn_return_model, predict_returns
 from eventweave.plans import audit, enrichment, maintenance, usage
 from eventweave.sources.run_tables import RunTables
 from eventweave.sources.tables import SCHEMAS
@@ -139,3 +140,27 @@ def test_erasing_twice_removes_nothing_more(spark, tables, scratch):
     assert {r.table_name: (r.removed, r.kept) for r in again.collect()} == {
         r.table_name: (0, r.kept) for r in report.collect()
     }
+
+
+def test_return_predictions_rank_users(spark, sf001):
+    found = usage.predict_returning_users(spark, sf001).toPandas()
+    came, stayed_away = found[found.returned], found[~found.returned]
+    rank = found.return_probability.rank()
+    pairs = len(came) * len(stayed_away)
+    assert (rank[found.returned].sum() - len(came) * (len(came) + 1) / 2) / pairs >= 0.6
+    assert found.user_id.is_unique and found.return_probability.between(0, 1).all()
+    assert abs(found.return_probability.mean() - found.returned.mean()) < 0.05
+
+
+def test_return_predictions_do_not_look_ahead(spark, sf0001, tables, scratch):
+    at = dt.datetime(2026, 3, 25)
+    events = enrichment.dedupe_app_events(spark, sf0001).select("user_id", "event_ts").dropna()
+    earlier = events.filter("event_ts < '2026-03-25'")
+    model = learn_return_model(events, at, f"{scratch}/model")
+    chances = {r.user_id: r.return_probability for r in predict_returns(events, at, model).collect()}
+    again = learn_return_model(earlier, at, f"{scratch}/again")
+    for row in predict_returns(earlier, at, again).collect():
+        assert not row.returned and abs(row.return_probability - chances[row.user_id]) < 1e-6
+    for row in usage.predict_returning_users(spark, sf0001, at, f"{scratch}/model").collect():
+        assert abs(row.return_probability - chances[row.user_id]) < 1e-9
+    assert usage.predict_returning_users(spark, tables()).count() == 0
