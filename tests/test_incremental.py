@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweave.operators import cleaning as C
@@ -174,3 +176,22 @@ def test_rewritten_files_have_the_wanted_size(spark, scratch):
     assert len(sizes) == count > 3
     assert max(sizes) <= 2 * 400_000 and sum(size < 200_000 for size in sizes) <= 1
     assert spark.read.parquet(f"{scratch}/numbers/run=c1").exceptAll(rows).count() == 0
+
+
+def test_rewriting_sorts_no_whole_file(spark, scratch, monkeypatch):
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def planned(self, path, *args, **kwargs):
+        plans[path] = self._df._jdf.queryExecution().executedPlan().toString()
+        parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", planned)
+    rows = spark.range(300_000).selectExpr("id % 70 AS day", "id").repartition(20)
+    target = f"{scratch}/numbers/run=c1"
+    assert RunTables(spark, scratch).rewrite(rows, "numbers", "c1", ["day"], 400_000) > 3
+    assert "Sort" not in plans.pop(target)
+    assert all("Sort" in plan for plan in plans.values())
+    # Each file still holds a range of days.
+    days = spark.read.parquet(target).groupBy(F.input_file_name()).agg(F.min("day").alias("a"), F.max("day").alias("z"))
+    ranges = sorted((r.a, r.z) for r in days.collect())
+    assert all(z <= a for (_, z), (a, _) in zip(ranges, ranges[1:], strict=False))
