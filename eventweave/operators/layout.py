@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from eventweave.sources.workspace import ensure_checkpoint_dir
 
 
-def cluster_by(df: DataFrame, n: int, keys: Sequence[str]) -> DataFrame:
+def cluster_by(df: DataFrame, n: int, keys: Sequence[str], ranges: bool = False) -> DataFrame:
     """Hash-partition into exactly ``n`` partitions so equal keys share one.
 
     NULL keys hash like any value.  Some partitions may be empty.  The
     explicit count is kept by adaptive execution.
+
+    Hashes can put most of a few keys into one partition.  With ``ranges`` the
+    partitions, at most ``n``, hold ranges of the keys with about as many rows each.
     """
-    return df.repartition(n, *keys)
+    return df.repartitionByRange(n, *keys) if ranges else df.repartition(n, *keys)
 
 
 def compact(df: DataFrame, n: int) -> DataFrame:

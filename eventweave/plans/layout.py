@@ -51,18 +51,22 @@ def keyed_layout_write(
 ) -> DataFrame:
     """Lay events out by ``event_id % modulus`` in 4 partitions, then merge to 2.
 
-    Dataset A: hash-partitioned on the key into 4 partitions, so each key
-    sits in one file.  Dataset B: the same partitions merged into 2 without
-    regrouping, so each key still sits in one file.  Returns rows per key in B.
+    Dataset A: partitioned by ranges of the key into 4 partitions of about equal
+    size, so each key sits in one file.  Dataset B: the stored partitions merged
+    into 2 without regrouping, so each key still sits in one file.  Returns rows
+    per key in B.
     """
     if uri_a is None or uri_b is None:
         run = new_run_dir(spark, "keyed_layout")
         uri_a, uri_b = uri_a or f"{run}/by_key_4", uri_b or f"{run}/merged_2"
     key = modulo_key("event_id", modulus)
     events = _events(spark, data_dir)
-    by_key = cluster_by(events, 4, [key])
-    write_parquet(by_key, uri_a, options={"maxRecordsPerFile": "0"})
-    write_parquet(compact(by_key, 2), uri_b, options={"maxRecordsPerFile": "0"})
+    options = {"maxRecordsPerFile": "0", "compression": "zstd"}
+    write_parquet(cluster_by(events, 4, [key], ranges=True), uri_a, options=options)
+    # Files are named after their partition; merging them needs no second shuffle.
+    for pair, mode in (("01", "overwrite"), ("23", "append")):
+        stored = spark.read.schema(events.schema).option("pathGlobFilter", f"part-0000[{pair}]-*").parquet(uri_a)
+        write_parquet(compact(stored, 1), uri_b, mode=mode, options=options)
     back = spark.read.schema(events.schema).parquet(uri_b)
     return count_by(back, [key.alias("k")])
 

@@ -60,6 +60,27 @@ def test_keyed_layout_bounds(spark, sf001, scratch):
     assert per_key.filter("files > 1").count() == 0
 
 
+def test_keyed_layout_spreads_keys_evenly(spark, sf001, scratch):
+    for _ in range(2):
+        layout.keyed_layout_write(spark, sf001, f"{scratch}/a", f"{scratch}/b").collect()
+    total = read_table(spark, sf001, "app_events").count()
+    # Ten keys of about equal size: at best three share one of four files, and five one of two.
+    for name, most in (("a", 0.35), ("b", 0.65)):
+        stored = spark.read.parquet(f"{scratch}/{name}").select((F.col("event_id") % 10).alias("k"), F.input_file_name().alias("f"))
+        sizes = [r["count"] for r in stored.groupBy("f").count().collect()]
+        assert sum(sizes) == total and max(sizes) <= most * total
+        assert stored.distinct().groupBy("k").count().filter("count > 1").count() == 0
+
+
+def test_keyed_layout_of_no_or_few_events(spark, sf001, scratch):
+    events = read_table(spark, sf001, "app_events")
+    for n in (0, 1):
+        events.limit(n).write.parquet(f"{scratch}/{n}/app_events.parquet")
+        rows = layout.keyed_layout_write(spark, f"{scratch}/{n}", f"{scratch}/a", f"{scratch}/b").collect()
+        assert sum(r.cnt for r in rows) == n
+        assert count_data_files(spark, f"{scratch}/b") <= 2
+
+
 def test_reused_results_do_not_recompute(spark, sf001):
     top = counts.user_type_counts_top5(spark, sf001)
     grouped = enrichment.country_type_counts(spark, sf001)
